@@ -1,0 +1,24 @@
+"""Epoch arithmetic for epoch-aligned windows, in exact 64-bit integers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def epoch_millis(ts: Column) -> Column:
+    """Milliseconds since the epoch of a timestamp column."""
+    return F.unix_millis(ts)
+
+
+def window_start_millis(t: Column, size: int) -> Column:
+    """Start of the epoch-aligned tumbling window of ``size`` units holding ``t``.
+
+    ``t - pmod(t, size)`` is a floor, so times before the epoch land right too.
+    """
+    return t - F.pmod(t, F.lit(size).cast("bigint"))
+
+
+def window_index(t: Column, size: int) -> Column:
+    """Index of the epoch-aligned tumbling window of ``size`` units that holds ``t``."""
+    return ((t - F.pmod(t, F.lit(size).cast("bigint"))) / F.lit(size)).cast("bigint")
