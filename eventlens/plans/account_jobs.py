@@ -49,5 +49,7 @@ def user_buffered_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 USER_TABLE_SCAN_SQL = "SELECT CAST(id AS INTEGER) AS id, name FROM user_accounts"
 USER_BUFFERED_UPSERT_SQL = """
-SELECT id, arg_max(name, (changed_at, change_no)) AS name FROM (
-  SELECT * FROM user_accounts WHERE name IS NULL OR length(name) <= 45) GROUP BY id"""
+SELECT id, name FROM (
+  SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_no DESC) AS rn
+  FROM user_accounts WHERE name IS NULL OR length(name) <= 45)
+WHERE rn = 1"""
