@@ -171,7 +171,7 @@ def test_channel_counts_use_panes(spark):
 
 def test_tokens_and_word_counts(spark):
     # made-up lines for the test
-    text = ["hello world", "hello flink", "hello scala", "how are you", "fine thank you", "and you",
+    text = ["hello world", "hello spark", "hello scala", "how are you", "fine thank you", "and you",
             "", "  \t ", "a b  c"]
     df = _lines(spark, text)
     tokens = tx.tokenize(df, keep=("line_no", "arrival_ts"))
