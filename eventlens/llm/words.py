@@ -53,6 +53,19 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``: a polynomial, read off running sums."""
+    power = np.full(len(data) + 1, _FACTOR, np.uint64)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
+    power = np.full(len(data) + 1, _INVERSE, np.uint64)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    return mix((total[end] - total[start]) * power[start])
+
+
 @dataclass
 class Words:
     """Words of a batch: byte ranges, 64-bit hashes, and where each text's words begin."""
@@ -82,16 +95,7 @@ def words(texts: pa.Array) -> Words:
     fresh[edge] = inside[edge]
     last[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(fresh), np.flatnonzero(last) + 1
-    # A word's hash is a polynomial in its bytes, read off running sums over the batch.
-    power = np.full(len(data) + 1, _FACTOR, np.uint64)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
-    back = np.full(len(data) + 1, _INVERSE, np.uint64)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    return Words(data, start, end, mix((total[end] - total[start]) * back[start]), np.searchsorted(start, at))
+    return Words(data, start, end, span_hashes(data, start, end), np.searchsorted(start, at))
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
