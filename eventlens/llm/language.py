@@ -116,7 +116,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
                 totals[str(lang)] = totals.get(str(lang), 0) + seen
         for lang, seen in totals.items():
             slot = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot)), pa.array(slot), pa.array(seen[slot])],
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot), pa.string()), pa.array(slot), pa.array(seen[slot])],
                                              names=["lang", "slot", "n"])
 
     counts = (documents.filter("lang is not null").select("text", "lang").mapInArrow(count, "lang string, slot long, n long")
