@@ -34,31 +34,24 @@ def drop_behavior(df: DataFrame, value: str = "UNINSTALL", col: str = "behavior"
     return df.filter(~F.col(col).eqNullSafe(F.lit(value)))
 
 
-def event_seconds(df: DataFrame, ts: str = "ts") -> Column:
-    return F.unix_seconds(F.col(ts))
+def pane_start(t: Column, slide: int) -> Column:
+    """Start of the epoch-aligned stretch of ``slide`` seconds that holds ``t``."""
+    return t - F.pmod(t, F.lit(slide).cast("bigint"))
 
 
-def sliding_window_ends(t: Column, size: int, slide: int) -> Column:
-    """Ends of the epoch-aligned sliding windows ``[end - size, end)`` holding ``t``.
-
-    A row at ``t`` is in every window with ``t < end <= t + size``; with
-    ``size = k * slide`` that is ``k`` windows.
-    """
+def pane_window_ends(pane: Column, size: int, slide: int, missed: Column | None = None) -> Column:
+    """Ends of the sliding windows ``[end - size, end)`` that hold a pane, but the first ``missed``."""
     if size % slide:
         raise ValueError("size must be a multiple of slide")
-    first = t - F.pmod(t, F.lit(slide).cast("bigint")) + F.lit(slide).cast("bigint")
-    return F.sequence(first, first + F.lit(size - slide).cast("bigint"), F.lit(slide).cast("bigint"))
-
-
-def tumbling_window_end(t: Column, size: int) -> Column:
-    return t - F.pmod(t, F.lit(size).cast("bigint")) + F.lit(size).cast("bigint")
+    ends = F.sequence(pane + F.lit(slide).cast("bigint"), pane + F.lit(size).cast("bigint"), F.lit(slide).cast("bigint"))
+    return ends if missed is None else F.slice(ends, missed + 1, size // slide)
 
 
 def _position(arrival: str, seq: str) -> Column:
     return F.struct(F.col(arrival).alias("a"), F.col(seq).alias("s"))
 
 
-def admitted_windows(
+def with_missed_windows(
     rows: DataFrame,
     valid: DataFrame,
     size: int,
@@ -67,35 +60,34 @@ def admitted_windows(
     seq: str = "line_no",
     ts: str = "ts",
 ) -> DataFrame:
-    """``rows`` exploded into the windows they are admitted to, as column ``window_end``
-    (epoch seconds).
+    """``rows`` with ``pane`` (epoch seconds) and ``missed``: how many of the ``size / slide``
+    windows around it had closed when the row arrived.
 
-    ``valid`` are all valid rows of the feed (any behaviour): they define the
-    watermark. A row is admitted to a window when no earlier valid row has an
-    event time at or beyond the window's end.
+    ``valid`` are all valid rows of the feed (any behaviour): they define the watermark. A
+    window is closed to a row once an earlier valid row has an event time at or beyond the
+    window's end. Those are the first of the row's windows, so their number is enough.
     """
-    t_valid = F.unix_seconds(F.col(ts))
-    close = wm.close_table(valid, t_valid, _position(arrival, seq), grid=slide, offset=0, ahead=size // slide)
     t = F.unix_seconds(F.col(ts))
-    ends = sliding_window_ends(t, size, slide) if size != slide else F.array(tumbling_window_end(t, size))
-    exploded = rows.withColumn("window_end", F.explode(ends)).withColumn(wm.IDX, (F.col("window_end") / slide).cast("bigint"))
-    return exploded.join(close, wm.IDX, "left").filter(wm.in_time(_position(arrival, seq))).drop(wm.IDX, wm.CLOSE)
+    close = wm.close_table(valid, t, _position(arrival, seq), grid=slide, ahead=size // slide)
+    joined = rows.withColumn("pane", pane_start(t, slide)).withColumn(wm.IDX, wm.grid_index(t, slide)).join(close, wm.IDX, "left")
+    return joined.withColumn("missed", wm.missed(_position(arrival, seq))).drop(wm.IDX, wm.CLOSES)
+
+
+def window_item_counts(panes: DataFrame, size: int = HOUR, slide: int = 300) -> DataFrame:
+    """``(window_end, item_id, pv)`` from counts ``(item_id, pane, missed, n)``, ends in epoch seconds."""
+    ends = F.explode(pane_window_ends(F.col("pane"), size, slide, F.col("missed"))).alias("window_end")
+    return panes.select("item_id", "n", ends).groupBy("window_end", "item_id").agg(F.sum("n").alias("pv"))
 
 
 def item_view_counts(pv_rows: DataFrame, size: int = HOUR, slide: int = 300, item: str = "item_id",
                      ts: str = "ts") -> DataFrame:
     """Views per item and sliding window, every row counted: ``(item_id, window_end, pv)``.
 
-    Each row is copied into ``size / slide`` windows before a partial (map-side)
-    count, so the shuffle carries one row per item, window and task.
+    Rows are counted per item and pane first; only those counts go to the windows.
     """
-    t = F.unix_seconds(F.col(ts))
-    return (
-        pv_rows.select(F.col(item), F.explode(sliding_window_ends(t, size, slide)).alias("_end"))
-        .groupBy(item, "_end")
-        .agg(F.count(F.lit(1)).alias("pv"))
-        .select(F.col(item).alias("item_id"), F.timestamp_seconds("_end").alias("window_end"), "pv")
-    )
+    pane = pane_start(F.unix_seconds(F.col(ts)), slide).alias("pane")
+    panes = pv_rows.groupBy(F.col(item).alias("item_id"), pane).agg(F.count(F.lit(1)).alias("n")).withColumn("missed", F.lit(0))
+    return window_item_counts(panes, size, slide).select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "pv")
 
 
 def top_items(counts: DataFrame, n: int = 5, window: str = "window_end", item: str = "item_id",
@@ -119,13 +111,22 @@ def hot_items(valid: DataFrame, n: int = 5, size: int = HOUR, slide: int = 300,
 
     Returns ``(window_end timestamp, rank int, item_id bigint, pv bigint)``.
     """
-    pv = keep_behavior(valid.select("recv_ts", "line_no", "ts", "item_id", "behavior"), behavior)
-    admitted = admitted_windows(pv, valid.select("recv_ts", "line_no", "ts"), size, slide)
-    counts = admitted.groupBy("window_end", "item_id").agg(F.count(F.lit(1)).alias("pv"))
-    ranked = top_items(counts, n)
+    ranked = top_items(window_item_counts(admitted_item_panes(valid, size, slide, behavior), size, slide), n)
     return ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "item_id", "pv")
 
 
+def admitted_item_panes(valid: DataFrame, size: int = HOUR, slide: int = 300, behavior: str = "pv",
+                        watermark_rows: DataFrame | None = None) -> DataFrame:
+    """Views per item, pane and number of windows missed: ``(item_id, pane, missed, n)``.
+
+    ``watermark_rows`` (default: ``valid``) are the rows that move the watermark.
+    """
+    pv = keep_behavior(valid.select("recv_ts", "line_no", "ts", "item_id", "behavior"), behavior)
+    moves = valid if watermark_rows is None else watermark_rows
+    found = with_missed_windows(pv, moves.select("recv_ts", "line_no", "ts"), size, slide)
+    return found.filter(F.col("missed") < size // slide).groupBy("item_id", "pane", "missed").agg(F.count(F.lit(1)).alias("n"))
+
+
 def hot_items_report(ranked: DataFrame) -> DataFrame:
     """One text report per window from ranked rows ``(window_end, rank, item_id, pv)``.
 
@@ -150,10 +151,16 @@ def _hour_text(end_seconds: Column) -> Column:
     return F.date_format(F.timestamp_seconds(end_seconds), "yyyy-MM-dd HH:mm:ss")
 
 
-def admitted_hourly_pv(valid: DataFrame, behavior: str = "pv", size: int = HOUR) -> DataFrame:
-    """Admitted ``pv`` rows with their tumbling window end (epoch seconds)."""
+def admitted_hourly_pv(valid: DataFrame, behavior: str = "pv", size: int = HOUR,
+                       watermark_rows: DataFrame | None = None) -> DataFrame:
+    """Admitted ``pv`` rows with their tumbling window end (epoch seconds).
+
+    ``watermark_rows`` (default: ``valid``) are the rows that move the watermark.
+    """
     pv = keep_behavior(valid.select("recv_ts", "line_no", "ts", "user_id", "behavior"), behavior)
-    return admitted_windows(pv, valid.select("recv_ts", "line_no", "ts"), size, size)
+    moves = valid if watermark_rows is None else watermark_rows
+    found = with_missed_windows(pv, moves.select("recv_ts", "line_no", "ts"), size, size)
+    return found.filter("missed = 0").withColumn("window_end", F.col("pane") + size).drop("pane", "missed")
 
 
 def distinct_per_window(rows: DataFrame, value: Column, out: str) -> DataFrame:

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a derived lookup table is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A derived lookup table beyond either bound is joined by shuffle instead of broadcast.
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` as a table to broadcast if it keeps within the bounds, else as it is.
 
-    The table is persisted and counted first (one job over an already-aggregated
-    table), so the check is exact and the join reuses the cached rows. Beyond the
-    bound the table is returned as is and Spark plans a shuffle join, which adaptive
-    execution can still split when keys are skewed.
+    No more than ``max_rows`` rows are fetched to find out, and what was fetched is what is
+    broadcast, so a small table is computed once and nothing stays cached. Spark plans a
+    shuffle join for a larger one, which adaptive execution can split where keys are skewed.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    head = df.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > max_bytes:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(head.to_pylist() if not head.num_rows else head, df.schema))

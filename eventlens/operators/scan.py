@@ -1,20 +1,12 @@
 """Running (prefix) aggregates in arrival order that stay parallel under skew.
 
-``Window.partitionBy(key).orderBy(order)`` sends every row of a key to one task,
-and an unkeyed running total sends the whole table to one task. Here the rows
-are instead range-partitioned on ``(keys, order)``: Spark samples the data and
-cuts it into ``num_ranges`` contiguous, balanced ranges, so a key holding a
-third of all rows is spread over a third of the tasks.
-
-Each range is sorted and scanned locally (one vectorised pandas pass per range).
-A key that crosses range boundaries needs the aggregate of its earlier ranges,
-the *carry*. Only the first key of a range can have earlier rows, so the carry
-table has at most one row per range: its size is bounded by ``num_ranges``,
-never by the data, and it is broadcast to finish the scan without a shuffle.
-
-The ranged rows are persisted (memory, spilling to disk) so that the summary
-and the scan read the same ranges; the cache lives as long as the session
-unless the caller unpersists the source.
+``Window.partitionBy(key).orderBy(order)`` sends every row of a key to one task, and an
+unkeyed running total sends the whole table to one task. Here a key with many rows is cut
+into stretches of its order first. The cut points come from one sample of fixed size, so
+every part of the plan sees the same stretches and nothing has to be cached. Each stretch
+is aggregated by a window of its own; what earlier stretches of the key contribute, the
+carry, comes from a grouped aggregate per stretch. There are at most ``num_ranges`` cut
+points, so the carry table is small whatever the number of rows, and it is broadcast.
 
 Supported operations (``op``):
 
@@ -22,27 +14,23 @@ Supported operations (``op``):
 ``sum``     running total; nulls add nothing
 ``max``     running maximum, NaN above every number
 ``min``     running minimum, NaN above every number
-
-Floating-point inputs of ``max`` and ``min`` must not be null (pandas cannot tell
-a null from NaN); integer inputs may not be null either.
 ``first``   the value at the key's first row
 ``prev``    the value at the key's previous row (null on its first row)
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PID = "_scan_pid"
-_LRN = "_scan_lrn"
+# Sampled rows per range: a key is cut after every so many of its own.
+SAMPLE_PER_RANGE = 50
 _OPS = ("count", "sum", "max", "min", "first", "prev")
+_CUTS, _PART, _SOME = "_scan_cuts", "_scan_part", "_scan_some"
 
 
 @dataclass(frozen=True)
@@ -59,255 +47,86 @@ class Agg:
 def _out_type(agg: Agg, schema: T.StructType) -> T.DataType:
     if agg.op == "count":
         return T.LongType()
-    src = schema[agg.col].dataType
+    source = schema[agg.col].dataType
     if agg.op == "sum":
-        if isinstance(src, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-            return T.LongType()
-        return T.DoubleType()
-    return src
-
-
-def _nan_max(s: pd.Series, g) -> pd.Series:
-    """Running max with NaN ranking highest (once seen, it stays)."""
-    is_nan = s.isna()
-    seen_nan = is_nan.groupby(g, sort=False).cummax() if g is not None else is_nan.cummax()
-    filled = s.fillna(-np.inf)
-    run = filled.groupby(g, sort=False).cummax() if g is not None else filled.cummax()
-    return run.where(~seen_nan, np.nan)
-
-
-def _nan_min(s: pd.Series, g) -> pd.Series:
-    """Running min with NaN ranking highest: NaN only until a number is seen."""
-    filled = s.fillna(np.inf)
-    run = filled.groupby(g, sort=False).cummin() if g is not None else filled.cummin()
-    return run.where(run != np.inf, np.nan) if s.isna().any() else run
-
-
-def _scan_frame(pdf: pd.DataFrame, keys: list[str], aggs: list[Agg]) -> pd.DataFrame:
-    """Running aggregates per key inside one sorted batch."""
-    g = [pdf[k] for k in keys] if keys else None
-    if g is not None:
-        pdf[_LRN] = pdf.groupby(g, sort=False, dropna=False).cumcount().to_numpy() + 1
-    else:
-        pdf[_LRN] = np.arange(1, len(pdf) + 1)
-    for a in aggs:
-        if a.op == "count":
-            pdf[a.out] = pdf[_LRN].astype("int64")
-            continue
-        s = pdf[a.col]
-        grp = (lambda x: x.groupby(g, sort=False)) if g is not None else (lambda x: x)
-        if a.op == "sum":
-            pdf[a.out] = grp(s.fillna(0)).cumsum()
-        elif a.op == "max":
-            pdf[a.out] = _nan_max(s.astype("float64"), g) if s.dtype.kind == "f" else grp(s).cummax()
-        elif a.op == "min":
-            pdf[a.out] = _nan_min(s.astype("float64"), g) if s.dtype.kind == "f" else grp(s).cummin()
-        elif a.op == "first":
-            pdf[a.out] = grp(s).transform("first") if g is not None else s.iloc[0]
-        else:
-            pdf[a.out] = grp(s).shift(1) if g is not None else s.shift(1)
-    return pdf
-
-
-def _nan_pair(op: str, carry, local: pd.Series) -> pd.Series:
-    """max / min of a scalar carry and a series, NaN ranking highest."""
-    if carry is None:
-        return local
-    if isinstance(carry, float) and np.isnan(carry):
-        # NaN ranks highest: it wins a max and loses a min to any number.
-        return pd.Series(np.nan, index=local.index) if op == "max" else local
-    if op == "max":
-        return local.where(local.isna() | (local >= carry), carry)
-    return local.where(local <= carry, carry)
-
+        return T.LongType() if isinstance(source, T.IntegralType) else T.DoubleType()
+    return source
 
-def _local_scan_fn(keys: list[str], aggs: list[Agg]):
-    """Scan one sorted range batch by batch; only the last key's state crosses batches."""
 
-    def scan(batches):
-        state = None  # (key tuple, lrn, {out: value}, {col: last raw value})
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = _scan_frame(pdf.reset_index(drop=True), keys, aggs)
-            first_key = tuple(pdf[k].iloc[0] for k in keys)
-            if state is not None and state[0] == first_key:
-                if keys:
-                    same = np.ones(len(pdf), dtype=bool)
-                    for k, v in zip(keys, first_key):
-                        same &= (pdf[k] == v).to_numpy()
-                else:
-                    same = np.ones(len(pdf), dtype=bool)
-                idx = pdf.index[same]
-                _, lrn, vals, raws = state
-                first_row = idx[pdf.loc[idx, _LRN] == 1]
-                for a in aggs:
-                    col = pdf.loc[idx, a.out]
-                    if a.op in ("count", "sum"):
-                        pdf.loc[idx, a.out] = col + vals[a.out]
-                    elif a.op in ("max", "min"):
-                        pdf.loc[idx, a.out] = _nan_pair(a.op, vals[a.out], col.astype("float64")) \
-                            if pdf[a.out].dtype.kind == "f" else (
-                                np.maximum(col, vals[a.out]) if a.op == "max" else np.minimum(col, vals[a.out]))
-                    elif a.op == "first":
-                        pdf.loc[idx, a.out] = vals[a.out]
-                    else:
-                        pdf.loc[first_row, a.out] = raws[a.col]
-                pdf.loc[idx, _LRN] = pdf.loc[idx, _LRN] + lrn
-            last = pdf.iloc[-1]
-            state = (
-                tuple(last[k] for k in keys),
-                int(last[_LRN]),
-                {a.out: last[a.out] for a in aggs},
-                {a.col: last[a.col] for a in aggs if a.op == "prev"},
-            )
-            yield pdf
+def _cut_points(df: DataFrame, keys: list[str], order: list[str], place: Column, ranges: int) -> dict[tuple, list]:
+    """Where to cut each key that has more than one range's share of the rows."""
+    drawn = df.select(*keys, place.alias("_place")).filter("_place is not null") if len(order) == 1 else df.select(
+        *keys, place.alias("_place"), *[F.col(o).alias(f"_order{i}") for i, o in enumerate(order)]).filter("_place is not null")
+    sample = drawn.orderBy(F.xxhash64(*drawn.columns)).limit(ranges * SAMPLE_PER_RANGE).select(*keys, "_place").collect()
+    places = defaultdict(list)
+    for row in sample:
+        places[tuple(row)[:-1]].append(row[-1])
+    cuts = {key: sorted(set(sorted(found)[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE])) for key, found in places.items()}
+    return {key: found for key, found in cuts.items() if found}
 
-    return scan
 
+def _segment(agg: Agg, order: list[str]) -> Column:
+    """What one stretch of a key contributes to the rows after it."""
+    position = F.struct(*order)
+    found = {
+        "count": lambda: F.count(F.lit(1)), "sum": lambda: F.sum(agg.col), "max": lambda: F.max(agg.col),
+        "min": lambda: F.min(agg.col), "first": lambda: F.min_by(agg.col, position), "prev": lambda: F.max_by(agg.col, position),
+    }[agg.op]()
+    return found.alias(f"_seg_{agg.out}")
 
-def _nan_flag(c: str) -> str:
-    return f"_scan_nan_{c}"
 
+def _over(op: str, value: Column, window) -> Column:
+    chain = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min, "first": F.first, "prev": F.last}
+    return chain[op](value).over(window)
 
-def _key_struct(keys: list[str]) -> Column:
-    return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_k"))
 
-
-def _segment_aggs(aggs: list[Agg], order: list[str]) -> list[Column]:
-    """Aggregates of one key's rows inside one range (its segment)."""
-    ordering = F.struct(*[F.col(o) for o in order])
-    out = []
-    for a in aggs:
-        if a.op == "count":
-            e = F.count(F.lit(1))
-        elif a.op == "sum":
-            e = F.coalesce(F.sum(a.col), F.lit(0))
-        elif a.op == "max":
-            e = F.max(a.col)
-        elif a.op == "min":
-            e = F.min(a.col)
-        elif a.op == "first":
-            e = F.min_by(F.col(a.col), ordering)
-        else:  # prev: the segment's last value carries into the next range
-            e = F.max_by(F.col(a.col), ordering)
-        out.append(e.alias(f"_seg_{a.out}"))
-    return out
-
-
-def _chain_combine(a: Agg, w) -> Column:
-    seg = F.col(f"_seg_{a.out}")
-    if a.op in ("count", "sum"):
-        return F.sum(seg).over(w)
-    if a.op == "max":
-        return F.max(seg).over(w)
-    if a.op == "min":
-        return F.min(seg).over(w)
-    if a.op == "first":
-        return F.first(seg).over(w)
-    return F.last(seg).over(w)
-
-
-def _finish(a: Agg) -> Column:
-    """Combine a row's local value with the carry of earlier ranges."""
-    local = F.col(a.out)
-    carry = F.col(f"_carry_{a.out}")
-    if a.op in ("count", "sum"):
-        return local + F.coalesce(carry, F.lit(0))
-    if a.op == "max":
-        return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(F.greatest(carry, local))
-    if a.op == "min":
-        return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(F.least(carry, local))
-    if a.op == "first":
-        return carry
-    return F.when(F.col(_LRN) == 1, carry).otherwise(local)
+def _total(agg: Agg, ordered, row: Column) -> Column:
+    """A row's aggregate: its own stretch up to it, and the carry of those before."""
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carry = F.col(f"_carry_{agg.out}")
+    if agg.op == "count":
+        return row + F.coalesce(carry, F.lit(0))
+    if agg.op == "sum":
+        return F.coalesce(F.sum(agg.col).over(so_far), F.lit(0)) + F.coalesce(carry, F.lit(0))
+    if agg.op in ("max", "min"):
+        return (F.greatest if agg.op == "max" else F.least)(_over(agg.op, F.col(agg.col), so_far), carry)
+    earlier = F.col(_SOME).isNotNull()
+    if agg.op == "first":
+        return F.when(earlier, carry).otherwise(F.first(agg.col).over(so_far))
+    return F.when(earlier & (row == 1), carry).otherwise(F.lag(agg.col).over(ordered))
 
 
-def running(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    aggs: list[Agg],
-    num_ranges: int | None = None,
-) -> DataFrame:
+def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], num_ranges: int | None = None) -> DataFrame:
     """Add inclusive running aggregates per key in ``order`` (which must be unique per key).
 
-    ``keys`` may be empty for one running aggregate over the whole table. Key
-    columns must not be null. Timestamp columns travel to the local scan as
-    epoch microseconds and come back unchanged.
+    ``keys`` may be empty for one running aggregate over the whole table. Null keys are a
+    key of their own.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = df.schema
-    ts_cols = [f.name for f in schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
-    # pandas cannot tell NaN from null and Arrow turns NaN into null on the way
-    # back, so NaN travels as a separate flag and is restored afterwards.
-    fp_cols = [f.name for f in schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
-    enc = df.select(
-        *[F.unix_micros(F.col(c)).alias(c) if c in ts_cols else F.col(c) for c in df.columns],
-        *[F.isnan(F.col(c)).alias(_nan_flag(c)) for c in fp_cols],
-    )
-
-    # The summary and the scan must see the same ranges. Range boundaries come
-    # from sampling seeded per shuffle, so two exchanges could cut differently:
-    # persist the ranged rows once and let every branch read them. A lost block
-    # is recomputed from the same shuffle, hence with the same boundaries.
-    ranged = (
-        enc.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
-        .withColumn(PID, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-
-    # Per range: its first and last key, and the segment aggregates of the last key.
-    kstruct = _key_struct(keys)
-    bounds = ranged.groupBy(PID).agg(F.min(kstruct).alias("_first_key"), F.max(kstruct).alias("_last_key"))
-    last_rows = ranged.join(F.broadcast(bounds.select(PID, "_last_key")), PID).filter(
-        kstruct == F.col("_last_key")
-    )
-    segs = last_rows.groupBy(PID).agg(*_segment_aggs(aggs, order))
-    summary = bounds.join(segs, PID)
-
-    # Chains of ranges that continue one key; at most one row per range, so these
-    # windows run over a table bounded by ``num_ranges``.
-    by_pid = Window.orderBy(PID)
-    summary = summary.withColumn("_prev_last", F.lag("_last_key").over(by_pid)).withColumn(
-        "_cont",
-        (F.col("_first_key") == F.col("_last_key")) & (F.col("_first_key") == F.col("_prev_last")),
-    )
-    summary = summary.withColumn(
-        "_chain", F.sum(F.when(F.coalesce(F.col("_cont"), F.lit(False)), 0).otherwise(1)).over(by_pid)
-    )
-    in_chain = Window.partitionBy("_chain").orderBy(PID).rowsBetween(Window.unboundedPreceding, 0)
-    summary = summary.select(
-        PID, "_first_key", "_last_key", *[_chain_combine(a, in_chain).alias(f"_cum_{a.out}") for a in aggs]
-    )
-    carry = summary.select(
-        PID,
-        "_first_key",
-        F.lag("_last_key").over(by_pid).alias("_lag_last"),
-        *[F.lag(f"_cum_{a.out}").over(by_pid).alias(f"_carry_{a.out}") for a in aggs],
-    ).filter(F.col("_lag_last") == F.col("_first_key"))
-
-    out_fields = list(enc.schema.fields) + [T.StructField(PID, T.IntegerType()), T.StructField(_LRN, T.LongType())]
-    out_fields += [T.StructField(a.out, _out_type(a, schema)) for a in aggs]
-    flag_aggs = [Agg(_nan_flag(a.out), a.op, _nan_flag(a.col)) for a in aggs if a.op in ("first", "prev") and a.col in fp_cols]
-    out_fields += [T.StructField(f.out, T.BooleanType()) for f in flag_aggs]
-    local = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order]).mapInPandas(
-        _local_scan_fn(keys, aggs + flag_aggs), T.StructType(out_fields)
-    )
-    nan = F.lit(float("nan"))
-    fixes = {c: F.when(F.col(_nan_flag(c)), nan).otherwise(F.col(c)) for c in fp_cols}
-    for a in aggs:
-        if a.col in fp_cols and a.op in ("max", "min"):
-            fixes[a.out] = F.coalesce(F.col(a.out), nan)
-        elif a.col in fp_cols:
-            fixes[a.out] = F.when(F.coalesce(F.col(_nan_flag(a.out)), F.lit(False)), nan).otherwise(F.col(a.out))
-    local = local.withColumns(fixes)
-
-    joined = local.join(F.broadcast(carry), PID, "left")
-    is_first_key = F.coalesce(kstruct == F.col("_first_key"), F.lit(False))
-    finals = []
-    for a in aggs:
-        finals.append(F.when(is_first_key, _finish(a)).otherwise(F.col(a.out)).cast(_out_type(a, schema)).alias(a.out))
-    restored = [F.timestamp_micros(F.col(c)).alias(c) if c in ts_cols else F.col(c) for c in df.columns]
-    return joined.select(*restored, *finals)
+    spark, schema = df.sparkSession, df.schema
+    ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col(order[0])
+    place = F.unix_micros(first) if isinstance(schema[order[0]].dataType, T.TimestampType) else first
+    place_type = T.LongType() if isinstance(schema[order[0]].dataType, T.TimestampType) else schema[order[0]].dataType
+    cuts = _cut_points(df, keys, order, place, ranges)
+    names = [f"_scan_key{i}" for i in range(len(keys))]
+    same = F.lit(True)
+    for key, name in zip(keys, names):
+        same = same & F.col(key).eqNullSafe(F.col(name))
+    types = [T.StructField(n, schema[k].dataType) for n, k in zip(names, keys)] + [T.StructField(_CUTS, T.ArrayType(place_type))]
+    if keys:
+        # At most one row per cut point, since only keys with one are listed.
+        hot = spark.createDataFrame([(*key, found) for key, found in cuts.items()], T.StructType(types))
+        marked = df.join(F.broadcast(hot), same, "left").drop(*names)
+    else:
+        marked = df.withColumn(_CUTS, F.lit(cuts.get((), [])).cast(T.ArrayType(place_type)))
+    parted = marked.withColumn(
+        _PART, F.when(F.col(_CUTS).isNotNull(), F.size(F.filter(_CUTS, lambda cut: cut <= place))).otherwise(0))
+    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        parted.filter(F.col(_CUTS).isNotNull()).groupBy(*keys, _PART).agg(*[_segment(a, order) for a in aggs])
+        .select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(_PART).alias("_carry_part"), F.max(F.lit(True)).over(before).alias(_SOME),
+                *[_over(a.op, F.col(f"_seg_{a.out}"), before).alias(f"_carry_{a.out}") for a in aggs]))
+    joined = parted.join(F.broadcast(carry), same & (F.col(_PART) == F.col("_carry_part")), "left")
+    ordered = Window.partitionBy(*keys, _PART).orderBy(*order)
+    row = F.row_number().over(ordered).cast("long")
+    return joined.select(*df.columns, *[_total(a, ordered, row).cast(_out_type(a, schema)).alias(a.out) for a in aggs])

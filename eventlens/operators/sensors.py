@@ -15,6 +15,8 @@ from eventlens.functions.render import java_double_text, sensor_reading_text
 from eventlens.operators import watermark as wm
 from eventlens.operators.scan import Agg, running
 
+# The furthest second whose milliseconds, and those of the windows after it, fit 64 bits.
+LAST_SECOND = 9_000_000_000_000_000
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
 
 
@@ -99,25 +101,20 @@ def lateness_classes(readings: DataFrame, size_ms: int, delay_ms: int, lateness_
     The watermark at a reading is the highest event time among earlier readings
     (all sensors) less ``delay_ms``; ``last = window_end - 1 ms``. The class is
     ``on_time`` (no watermark yet, or below ``last``), ``late_update`` (below
-    ``last + lateness``) or ``too_late``. Adds ``t_ms``, ``window_start`` (epoch ms)
+    ``last + lateness``) or ``too_late``. Event times beyond ``LAST_SECOND`` count as that
+    second. Adds ``t_ms``, ``window_start`` (epoch ms)
     and ``class``.
     """
-    t = F.col("ts") * F.lit(1000).cast("bigint")
+    t = F.greatest(F.least("ts", F.lit(LAST_SECOND)), F.lit(-LAST_SECOND)) * F.lit(1000).cast("bigint")
     base = readings.withColumn("t_ms", t)
-    pos_rows = base.select("t_ms", "arrival_ts", "line_no")
-    c_on = wm.close_table(pos_rows, F.col("t_ms"), arrival(), size_ms, offset=delay_ms - 1, ahead=1)
-    c_late = wm.close_table(pos_rows, F.col("t_ms"), arrival(), size_ms, offset=delay_ms + lateness_ms - 1, ahead=1)
-    start = F.col("t_ms") - F.pmod(F.col("t_ms"), F.lit(size_ms).cast("bigint"))
-    idx = (start / F.lit(size_ms)).cast("bigint") + 1
-    tagged = base.withColumn("window_start", start).withColumn(wm.IDX, idx)
-    tagged = tagged.join(c_on.withColumnRenamed(wm.CLOSE, "_c_on"), wm.IDX, "left").join(
-        c_late.withColumnRenamed(wm.CLOSE, "_c_late"), wm.IDX, "left"
-    )
-    pos = arrival()
-    on_time = F.col("_c_on").isNull() | (pos <= F.col("_c_on"))
-    in_lateness = F.col("_c_late").isNull() | (pos <= F.col("_c_late"))
-    cls = F.when(on_time, ON_TIME).when(in_lateness, LATE_UPDATE).otherwise(TOO_LATE)
-    return tagged.withColumn("class", cls).drop(wm.IDX, "_c_on", "_c_late")
+    rows = base.select("t_ms", "arrival_ts", "line_no")
+    delays = {"_on": delay_ms - 1, "_late": delay_ms + lateness_ms - 1}
+    tagged = base.withColumn(wm.IDX, wm.grid_index(F.col("t_ms"), size_ms)).withColumn("window_start", F.col(wm.IDX) * size_ms)
+    for name, offset in delays.items():
+        close = wm.close_table(rows, F.col("t_ms"), arrival(), size_ms, offset=offset)
+        tagged = tagged.join(close.withColumnRenamed(wm.CLOSES, name), wm.IDX, "left")
+    found = F.when(wm.missed(arrival(), "_on") == 0, ON_TIME).when(wm.missed(arrival(), "_late") == 0, LATE_UPDATE).otherwise(TOO_LATE)
+    return tagged.withColumn("class", found).drop(wm.IDX, *delays)
 
 
 def window_count_report(classified: DataFrame, size_ms: int) -> DataFrame:

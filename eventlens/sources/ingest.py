@@ -48,7 +48,7 @@ def parse_user_behavior(lines: DataFrame, line: str = "line") -> DataFrame:
     parts = split_fields(F.col(line), ",")
     f = [strip_control(field(parts, i)) for i in range(5)]
     ts_s = parse_long(f[4])
-    ts_ok = F.abs(ts_s) <= F.lit(_MAX_EPOCH_SECONDS)
+    ts_ok = ts_s.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     out = lines.select(
         "*",
         parse_long(f[0]).alias("user_id"),

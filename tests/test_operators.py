@@ -170,16 +170,14 @@ def test_channel_counts_use_panes(spark):
 
 
 def test_tokens_and_word_counts(spark):
-    # made-up lines for the test
-    text = ["hello world", "hello spark", "hello scala", "how are you", "fine thank you", "and you",
-            "", "  \t ", "a b  c"]
+    text = ["red kite over red hills", "a kite", "", "  \t ", "hills\tand a\u00a0b  kite", "Kite, kite"]
     df = _lines(spark, text)
     tokens = tx.tokenize(df, keep=("line_no", "arrival_ts"))
-    assert tokens.filter("line_no <= 6").count() == 14
+    assert tokens.filter("line_no <= 2").count() == 7
     totals = {r.word: r["count"] for r in tx.word_totals(tokens).collect()}
-    assert totals["hello"] == 3 and totals["you"] == 3 and totals["a b"] == 1
-    run = tx.running_word_count(tokens, ["arrival_ts", "line_no", "pos"]).filter("word = 'you'")
-    assert sorted(r["count"] for r in run.collect()) == [1, 2, 3]
+    assert totals == {"red": 2, "kite": 4, "over": 1, "hills": 2, "a": 1, "and": 1, "a\u00a0b": 1, "Kite,": 1}
+    run = tx.running_word_count(tokens, ["arrival_ts", "line_no", "pos"]).filter("word = 'kite'")
+    assert [(r.line_no, r["count"]) for r in run.orderBy("line_no").collect()] == [(1, 1), (2, 2), (5, 3), (6, 4)]
 
 
 def test_repeat_runs_and_alerts(spark):
