@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators: parsing, rendering, hashing and time."""
+"""Column expressions shared by the operators: parsing, rendering and hashing."""
 
 from eventlens.functions.parse import (
     field,
@@ -12,11 +12,9 @@ from eventlens.functions.parse import (
 )
 from eventlens.functions.render import java_double_text, java_timestamp_text, sensor_reading_text
 from eventlens.functions.hashing import bitmap_offset
-from eventlens.functions.time import epoch_millis, window_index, window_start_millis
 
 __all__ = [
     "bitmap_offset",
-    "epoch_millis",
     "field",
     "is_decimal_number",
     "is_integer_text",
@@ -28,6 +26,4 @@ __all__ = [
     "sensor_reading_text",
     "split_fields",
     "strip_control",
-    "window_index",
-    "window_start_millis",
 ]

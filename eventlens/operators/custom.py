@@ -1,19 +1,45 @@
 """Caller-supplied functions per key and per window.
 
-These are the escape hatch for logic that built-in expressions cannot state;
-the built-in operators never use them. Each runs through Arrow batches
-(pandas), never row-at-a-time UDFs.
+These are the escape hatch for logic that built-in expressions cannot state; the built-in
+operators never use them. Rows reach the functions as dictionaries, in order, one after the
+other: a key or window is never held in memory as a whole, however many rows it has.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from eventlens.operators.clickstream import pane_start, pane_window_ends
+
+# Rows in a batch handed back to Spark; accumulators that a task keeps before passing them on.
+BATCH_ROWS = 10_000
+TASK_ACCUMULATORS = 100_000
+
+
+def _map_rows(df: DataFrame, fn: Callable[[Iterator[dict]], Iterable[dict]], schema: T.StructType) -> DataFrame:
+    """Apply ``fn`` to the stream of each partition's rows. Null and NaN stay apart."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches):
+        rows = iter(fn(row for batch in batches for row in batch.to_pylist()))
+        while chunk := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(chunk, schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def _together(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key's rows in one partition, one after the other in ``order``."""
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 def keyed_reduce(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[dict, dict], dict],
@@ -21,27 +47,23 @@ def keyed_reduce(df: DataFrame, keys: list[str], order: list[str], fn: Callable[
     """Apply ``fn(accumulator, row) -> accumulator`` per key in ``order``, emitting the
     accumulator after every row (the first row is the first accumulator).
 
-    ``fn`` need not be associative, so a key's rows are reduced in one ordered
-    pass: each key is one group of ``applyInPandas``. Keys are spread over all
-    tasks; a single key's rows are necessarily processed in sequence.
+    ``fn`` need not be associative, so a single key's rows are necessarily processed in
+    sequence; keys are spread over all tasks.
     """
     names = schema.fieldNames()
 
-    def reduce_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        out, acc = [], None
-        for row in pdf.to_dict("records"):
-            acc = dict(row) if acc is None else fn(acc, row)
-            out.append({k: acc.get(k) for k in names})
-        return pd.DataFrame(out, columns=names)
+    def reduce_rows(rows):
+        for _, own in groupby(rows, itemgetter(*keys)):
+            found = None
+            for row in own:
+                found = row if found is None else fn(found, row)
+                yield {name: found.get(name) for name in names}
 
-    return df.groupBy(*keys).applyInPandas(reduce_group, schema)
+    return _map_rows(_together(df, keys, order), reduce_rows, schema)
 
 
-def _window_ends(df: DataFrame, ts: str, size: int, slide: int) -> DataFrame:
-    t = F.col(ts).cast("bigint")
-    first = t - F.pmod(t, F.lit(slide).cast("bigint")) + F.lit(slide).cast("bigint")
-    ends = F.sequence(first, first + F.lit(size - slide).cast("bigint"), F.lit(slide).cast("bigint"))
+def _in_windows(df: DataFrame, ts: str, size: int, slide: int) -> DataFrame:
+    ends = pane_window_ends(pane_start(F.col(ts).cast("bigint"), slide), size, slide)
     return df.withColumn("window_end", F.explode(ends))
 
 
@@ -51,65 +73,51 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide:
                      result_type: T.DataType) -> DataFrame:
     """A caller-defined mergeable aggregate per key and sliding event-time window.
 
-    ``ts`` is in epoch units (``size`` and ``slide`` in the same units). Each task
-    folds its rows into one accumulator per (key, window) with ``create``/``add``
-    (the map-side partial); the partials are shuffled and combined with
-    ``merge`` in one sorted pass per task, so a group of the final stage holds at
-    most one partial per task.
+    ``ts`` is in epoch units (``size`` and ``slide`` in the same units). Each task folds its
+    rows into one accumulator per (key, window) with ``create``/``add`` and passes them on
+    whenever ``TASK_ACCUMULATORS`` have gathered; ``merge`` combines them after the shuffle.
     Returns ``(*keys, window_end, value)``.
     """
-    exploded = _window_ends(df, ts, size, slide)
-    group_cols = keys + ["window_end"]
-    partial_schema = T.StructType([exploded.schema[c] for c in group_cols] + [T.StructField("_acc", T.BinaryType())])
-
-    def partials(batches):
-        accs: dict = {}
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                k = tuple(row[c] for c in group_cols)
-                accs[k] = add(accs[k] if k in accs else create(), row)
-        if accs:
-            yield pd.DataFrame([list(k) + [pickle.dumps(a)] for k, a in accs.items()],
-                               columns=group_cols + ["_acc"])
-
-    out_schema = T.StructType([exploded.schema[c] for c in group_cols] + [T.StructField("value", result_type)])
-    width = len(group_cols)
-
-    def finish(batches):
-        # Partials arrive hash-partitioned and sorted by group: merge runs of equal keys.
-        rows, key, acc = [], None, None
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False, name=None):
-                k, a = rec[:width], pickle.loads(rec[width])
-                if k == key:
-                    acc = merge(acc, a)
-                    continue
-                if key is not None:
-                    rows.append(list(key) + [result(acc)])
-                key, acc = k, a
-            if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=group_cols + ["value"])
-                rows = []
-        if key is not None:
-            rows.append(list(key) + [result(acc)])
-        if rows:
-            yield pd.DataFrame(rows, columns=group_cols + ["value"])
-
-    merged = exploded.mapInPandas(partials, partial_schema).repartition(*group_cols).sortWithinPartitions(*group_cols)
-    return merged.mapInPandas(finish, out_schema)
+    windows = _in_windows(df, ts, size, slide)
+    group = [*keys, "window_end"]
+    fields = [windows.schema[c] for c in group]
+
+    def fold(rows):
+        held: dict = {}
+        for row in rows:
+            key = tuple(row[c] for c in group)
+            held[key] = add(held[key] if key in held else create(), row)
+            if len(held) >= TASK_ACCUMULATORS:
+                yield from packed(held)
+                held = {}
+        yield from packed(held)
+
+    def packed(held):
+        for key, found in held.items():
+            yield {**dict(zip(group, key)), "_acc": pickle.dumps(found)}
+
+    def combine(rows):
+        for key, parts in groupby(rows, lambda row: tuple(row[c] for c in group)):
+            found = pickle.loads(next(parts)["_acc"])
+            for part in parts:
+                found = merge(found, pickle.loads(part["_acc"]))
+            yield {**dict(zip(group, key)), "value": result(found)}
+
+    partial = _map_rows(windows, fold, T.StructType([*fields, T.StructField("_acc", T.BinaryType())]))
+    return _map_rows(_together(partial, group, []), combine, T.StructType([*fields, T.StructField("value", result_type)]))
 
 
 def window_process(df: DataFrame, keys: list[str], ts: str, size: int, slide: int,
-                   fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
-    """Hand all rows of each key and window to ``fn(key, start, end, rows)``, which
-    returns any number of rows of ``schema`` (a grouped table function).
+                   fn: Callable[[tuple, int, int, Iterator[dict]], Iterable[dict]], schema: T.StructType) -> DataFrame:
+    """Hand the rows of each key and window to ``fn(key, start, end, rows)``, in event-time
+    order; it returns or yields any number of rows of ``schema``.
 
-    Windows are epoch-aligned in ``ts``'s units; each (key, window) is one group.
+    Windows are epoch-aligned in ``ts``'s units.
     """
-    exploded = _window_ends(df, ts, size, slide)
+    group = [*keys, "window_end"]
 
-    def process(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        end = int(key[-1])
-        return fn(tuple(key[:-1]), end - size, end, pdf.drop(columns=["window_end"]))
+    def process(rows):
+        for key, own in groupby(rows, lambda row: tuple(row[c] for c in group)):
+            yield from fn(key[:-1], key[-1] - size, key[-1], own)
 
-    return exploded.groupBy(*keys, "window_end").applyInPandas(process, schema)
+    return _map_rows(_together(_in_windows(df, ts, size, slide), group, [ts]), process, schema)

@@ -15,29 +15,29 @@ from eventlens.functions.hashing import DEFAULT_BITMAP_BITS
 from eventlens.operators import clickstream as cs
 from eventlens.plans.parsing_sql import BEHAVIOR_VALID_SQL
 from eventlens.session import ensure_utc
-from eventlens.sources.ingest import BEHAVIOR_COLUMNS, parse_user_behavior, rejected_rows, valid_rows
+from eventlens.sinks.files import written
+from eventlens.sources.ingest import BEHAVIOR_COLUMNS, ingest, parse_user_behavior
 from eventlens.sources.tables import read_table
 
 
-def behavior_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed user-behaviour rows of ``behavior_log``; rejected lines are left out."""
+def behavior_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed user-behaviour rows of ``behavior_log``, written to ``out`` beside a quarantine
+    of the lines that do not parse (by default in the shared checkpoint folder)."""
     ensure_utc(spark)
-    return valid_rows(parse_user_behavior(read_table(spark, folder, "behavior_log")), BEHAVIOR_COLUMNS)
+    return ingest(parse_user_behavior(read_table(spark, folder, "behavior_log")), BEHAVIOR_COLUMNS, out)
 
 
-def behavior_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine: ``(line_no, line)`` of lines that do not parse."""
-    return rejected_rows(parse_user_behavior(read_table(spark, folder, "behavior_log")))
+def ingest_user_behavior(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return behavior_rows(spark, folder, out)
 
 
-def ingest_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return behavior_rows(spark, folder)
-
-
-def hot_items_job(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def hot_items_job(spark: SparkSession, folder: str, n: int = 5, out: str | None = None) -> DataFrame:
     """The five most viewed items per sliding hour (every five minutes), late rows
-    kept out of windows that had already closed at their arrival."""
-    return cs.hot_items(behavior_rows(spark, folder), n=n)
+    kept out of windows that had already closed at their arrival.
+
+    The ranked table is written to ``out`` and read back.
+    """
+    return written(cs.hot_items(behavior_rows(spark, folder), n=n), out, "hot-items")
 
 
 def hot_items_report_job(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

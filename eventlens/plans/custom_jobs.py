@@ -1,13 +1,13 @@
 """The user-function operators applied to this project's feeds.
 
-Each reproduces a built-in job through the general API, which is how they are
-checked: the keyed reduce gives the sensor running reduce, the mergeable window
+Each reproduces a built-in job through the general API and is tested against it: the keyed reduce gives the sensor running reduce, the mergeable window
 aggregate the item view counts, and the window process the grade lists.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +40,8 @@ def window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("item_id", F.timestamp_seconds("window_end").alias("window_end"), F.col("value").alias("pv"))
 
 
-def _sorted_grades(key: tuple, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"user_id": [key[0]], "window_start_us": [start], "window_end_us": [end],
-                         "grade_list": [sorted(int(g) for g in rows["grade"])]})
+def _sorted_grades(key: tuple, start: int, end: int, rows: Iterator[dict]) -> Iterator[dict]:
+    yield {"user_id": key[0], "window_start_us": start, "window_end_us": end, "grade_list": sorted(r["grade"] for r in rows)}
 
 
 def window_process(spark: SparkSession, folder: str) -> DataFrame:

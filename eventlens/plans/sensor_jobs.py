@@ -9,30 +9,33 @@ lines count again. Arrival order is ``(arrival_ts, line_no)``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import sensors as so
 from eventlens.plans.parsing_sql import sensor_valid_sql
-from eventlens.session import ensure_utc
-from eventlens.sources.ingest import SENSOR_COLUMNS, parse_sensor_readings, rejected_rows, valid_rows
+from eventlens.session import ensure_utc, scratch_path
+from eventlens.sinks.files import write_text_lines, written
+from eventlens.sinks.keyvalue import hash_sink
+from eventlens.sources.ingest import SENSOR_COLUMNS, ingest, parse_sensor_readings
 from eventlens.sources.tables import read_table
 
 SECOND = 1000
+# Hands a job's rows to a system outside Spark.
+Deliver = Callable[[DataFrame], None]
 
 
-def readings(spark: SparkSession, folder: str, trim: bool = True) -> DataFrame:
-    """Typed readings ``(line_no, arrival_ts, id, ts, temperature)``; bad lines left out."""
+def readings(spark: SparkSession, folder: str, trim: bool = True, out: str | None = None) -> DataFrame:
+    """Typed readings ``(line_no, arrival_ts, id, ts, temperature)``, written to ``out`` beside
+    a quarantine of the lines that do not parse (by default in the shared checkpoint folder)."""
     ensure_utc(spark)
-    return valid_rows(parse_sensor_readings(read_table(spark, folder, "sensor_log"), trim=trim), SENSOR_COLUMNS)
-
+    return ingest(parse_sensor_readings(read_table(spark, folder, "sensor_log"), trim=trim), SENSOR_COLUMNS, out)
 
-def reading_rejects(spark: SparkSession, folder: str, trim: bool = True) -> DataFrame:
-    return rejected_rows(parse_sensor_readings(read_table(spark, folder, "sensor_log"), trim=trim))
 
-
-def ingest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return readings(spark, folder, trim=True)
+def ingest_sensor_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return readings(spark, folder, trim=True, out=out)
 
 
 def sensor_series_export(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
@@ -40,26 +43,47 @@ def sensor_series_export(spark: SparkSession, folder: str, sensor: str = "sensor
     return readings(spark, folder).filter(F.col("id") == sensor).select("line_no", "id", "temperature")
 
 
-def sensor_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    return so.csv_lines(readings(spark, folder))
+def sensor_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the readings to ``out`` as headerless CSV files, and list the lines written."""
+    lines = so.csv_lines(readings(spark, folder))
+    write_text_lines(lines, "csv_line", out or scratch_path(spark, "sensor-csv"))
+    return lines
+
 
+def sensor_kafka_publish_job(spark: SparkSession, folder: str, publish: Deliver | None = None) -> DataFrame:
+    """Every reading as a record text. ``publish`` sends them, for example
+    ``lambda df: kafka_sink(df, servers)``; without it they are only returned."""
+    messages = so.reading_messages(readings(spark, folder, trim=False))
+    if publish:
+        publish(messages)
+    return messages
 
-def sensor_kafka_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    return so.reading_messages(readings(spark, folder, trim=False))
 
+def sensor_redis_hash_job(spark: SparkSession, folder: str, client_factory: Callable | None = None) -> DataFrame:
+    """Each sensor's latest reading as a hash entry, written through the clients that
+    ``client_factory`` makes, one per task; without it they are only returned."""
+    entries = so.latest_hash_entries(readings(spark, folder, trim=False))
+    if client_factory:
+        hash_sink(entries, client_factory)
+    return entries
 
-def sensor_redis_hash_job(spark: SparkSession, folder: str) -> DataFrame:
-    return so.latest_hash_entries(readings(spark, folder, trim=False))
 
+def sensor_jdbc_upsert_job(spark: SparkSession, folder: str, upsert: Deliver | None = None) -> DataFrame:
+    """The temperatures table after upserting each sensor's latest reading.
 
-def sensor_jdbc_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The temperatures table after upserting each sensor's latest reading."""
-    return so.upsert_latest(read_table(spark, folder, "sensor_temps"), readings(spark, folder, trim=True))
+    ``upsert`` applies the changed rows ``(sensor, temp)`` to the database, for example
+    ``lambda df: jdbc_upsert(df, url, "temperatures", ["sensor"], ["temp"], execute)``.
+    """
+    found = readings(spark, folder, trim=True)
+    if upsert:
+        upsert(so.latest_per_sensor(found).select(F.col("id").alias("sensor"), F.col("temperature").alias("temp")))
+    return so.upsert_latest(read_table(spark, folder, "sensor_temps"), found)
 
 
-def sensor_alarm_split_job(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_alarm_split_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Alarm and normal readings as two outputs, ``route=alarm`` and ``route=normal`` in ``out``."""
     r = readings(spark, folder, trim=False).select("line_no", "id", "ts", "temperature")
-    return so.threshold_route(r)
+    return written(so.threshold_route(r), out, "sensor-routes", partition_by="route")
 
 
 def sensor_alarm_union_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +142,8 @@ def sensor_window_min_by(spark: SparkSession, folder: str) -> DataFrame:
     return so.window_min_by(_classified(spark, folder, False, 15, 3, 60))
 
 
-def sensor_labelled_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Results and late readings of the 15 s minimum job in one labelled table."""
+def sensor_labelled_outputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Results and late readings of the 15 s minimum job in one table partitioned by label."""
     classified = _classified(spark, folder, False, 15, 3, 60)
     result = so.window_min_last(classified).select(
         F.lit("result").alias("label"), "id", "window_start", F.lit(None).cast("bigint").alias("line_no"),
@@ -127,7 +151,7 @@ def sensor_labelled_outputs(spark: SparkSession, folder: str) -> DataFrame:
     late = so.too_late_rows(classified).select(
         F.lit("late").alias("label"), "id", F.lit(None).cast("bigint").alias("window_start"), "line_no",
         "temperature", "ts")
-    return result.unionByName(late)
+    return written(result.unionByName(late), out, "sensor-labels", partition_by="label")
 
 
 def sensor_arrival_sliding_min(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; the session setting wins.
-    Only when it is unset (a local session, a test) is a fresh folder under the
-    system temporary directory taken and registered on the session.
+    Only a local session may leave it unset; it gets a fresh folder under the system's
+    temporary directory. On a cluster no machine could read what another wrote there, so
+    that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="eventlens-ckpt-")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.parse import (
     field,
@@ -23,6 +24,7 @@ from eventlens.functions.parse import (
     split_fields,
     strip_control,
 )
+from eventlens.session import scratch_path
 
 VALID = "_valid"
 
@@ -128,25 +130,38 @@ def rejected_rows(parsed: DataFrame, id_col: str = "line_no", line: str = "line"
     return parsed.filter(~F.col(VALID)).select(id_col, line)
 
 
-def write_ingest(parsed: DataFrame, columns: list[str], path: str, mode: str = "overwrite",
+def write_ingest(parsed: DataFrame, columns: list[str], path: str, mode: str = "errorifexists",
                  id_col: str = "line_no", line: str = "line") -> None:
     """Write the typed table and the quarantine in one pass over the input.
 
-    The result is one Parquet folder partitioned by ``status``: ``status=valid``
-    holds the typed columns, ``status=rejected`` the raw line. Read them back with
-    ``read_valid`` and ``read_rejected``.
+    The result is one Parquet folder partitioned by ``status``: ``status=valid`` holds the
+    typed columns, ``status=rejected`` the raw line. Read them back with ``read_valid`` and
+    ``read_rejected``.
     """
-    keep = list(dict.fromkeys([id_col, *columns, line]))
+    valid = F.col(VALID)
+    keep = [F.col(c) for c in dict.fromkeys([id_col, *columns])]
     (
-        parsed.select(*keep, F.when(F.col(VALID), "valid").otherwise("rejected").alias("status"))
+        parsed.select(*keep, F.when(~valid, F.col(line)).alias(line), F.when(valid, "valid").otherwise("rejected").alias("status"))
         .write.mode(mode)
         .partitionBy("status")
         .parquet(path)
     )
 
 
-def read_valid(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("status") == "valid").select(*columns)
+def ingest(parsed: DataFrame, columns: list[str], path: str | None = None) -> DataFrame:
+    """The typed table of ``parsed`` lines, written with its quarantine and read back.
+
+    Lines are parsed once however often the table is read afterwards. ``path`` defaults to a
+    new folder in the shared checkpoint folder.
+    """
+    path = path or scratch_path(parsed.sparkSession, "ingest")
+    write_ingest(parsed, columns, path)
+    return read_valid(parsed.sparkSession, path, columns, parsed.select(*columns).schema)
+
+
+def read_valid(spark, path: str, columns: list[str], schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, T.StructField("status", T.StringType())]))
+    return reader.parquet(path).filter(F.col("status") == "valid").select(*columns)
 
 
 def read_rejected(spark, path: str, id_col: str = "line_no", line: str = "line") -> DataFrame:
