@@ -147,7 +147,7 @@ def hot_items_report(ranked: DataFrame) -> DataFrame:
     return per_window.select("window_end", F.concat(header, body).alias("report"))
 
 
-def _hour_text(end_seconds: Column) -> Column:
+def hour_text(end_seconds: Column) -> Column:
     return F.date_format(F.timestamp_seconds(end_seconds), "yyyy-MM-dd HH:mm:ss")
 
 
@@ -179,7 +179,7 @@ def unique_visitors(valid: DataFrame, size: int = HOUR) -> DataFrame:
     """Exact distinct users with an admitted ``pv`` per hour: ``(window_end text, uv_count)``."""
     rows = admitted_hourly_pv(valid, size=size)
     uv = distinct_per_window(rows, F.col("user_id"), "uv_count")
-    return uv.select(_hour_text(F.col("window_end")).alias("window_end"), "uv_count")
+    return uv.select(hour_text(F.col("window_end")).alias("window_end"), "uv_count")
 
 
 def bitmap_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, size: int = HOUR) -> DataFrame:
@@ -190,7 +190,7 @@ def bitmap_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, si
     """
     rows = admitted_hourly_pv(valid, size=size)
     uv = distinct_per_window(rows, bitmap_offset(F.col("user_id"), bits), "uv_count")
-    return uv.select(_hour_text(F.col("window_end")).alias("window_end"), "uv_count")
+    return uv.select(hour_text(F.col("window_end")).alias("window_end"), "uv_count")
 
 
 def running_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, size: int = HOUR,
@@ -206,15 +206,21 @@ def running_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, s
     rows = admitted_hourly_pv(valid, size=size).select(
         "window_end", "recv_ts", "line_no", bitmap_offset(F.col("user_id"), bits).alias("offset")
     )
+    return running_distinct(rows, None, num_ranges).select("line_no", hour_text(F.col("window_end")).alias("window_end"), "uv_count")
+
+
+def running_distinct(rows: DataFrame, seen: DataFrame | None = None, num_ranges: int | None = None) -> DataFrame:
+    """``(line_no, window_end, uv_count)``: distinct offsets per window so far, without those
+    of ``seen (window_end, offset)``."""
     firsts = rows.groupBy("window_end", "offset").agg(F.min(F.struct("recv_ts", "line_no")).alias("p"))
+    if seen is not None:
+        firsts = firsts.join(seen, ["window_end", "offset"], "left_anti")
     markers = firsts.select("window_end", F.col("p.recv_ts").alias("recv_ts"), F.col("p.line_no").alias("line_no"),
                             F.lit(0).alias("kind"), F.lit(1).alias("w"))
     views = rows.select("window_end", "recv_ts", "line_no", F.lit(1).alias("kind"), F.lit(0).alias("w"))
     scanned = running(markers.unionByName(views), ["window_end"], ["recv_ts", "line_no", "kind"],
                       [Agg("uv_count", "sum", "w")], num_ranges)
-    return scanned.filter(F.col("kind") == 1).select(
-        "line_no", _hour_text(F.col("window_end")).alias("window_end"), F.col("uv_count").cast("bigint")
-    )
+    return scanned.filter(F.col("kind") == 1).select("line_no", "window_end", F.col("uv_count").cast("bigint"))
 
 
 def unique_visitors_sketch(valid: DataFrame, lg_config_k: int = 16, size: int = HOUR) -> DataFrame:
@@ -228,7 +234,7 @@ def unique_visitors_sketch(valid: DataFrame, lg_config_k: int = 16, size: int =
     est = rows.groupBy("window_end").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).alias("uv_estimate")
     )
-    return est.select(_hour_text(F.col("window_end")).alias("window_end"), F.col("uv_estimate").cast("bigint"))
+    return est.select(hour_text(F.col("window_end")).alias("window_end"), F.col("uv_estimate").cast("bigint"))
 
 
 def channel_behavior_counts(events: DataFrame, size_ms: int = 3_600_000, slide_ms: int = 10_000,

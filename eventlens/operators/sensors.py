@@ -117,18 +117,26 @@ def lateness_classes(readings: DataFrame, size_ms: int, delay_ms: int, lateness_
     return tagged.withColumn("class", found).drop(wm.IDX, *delays)
 
 
-def window_count_report(classified: DataFrame, size_ms: int) -> DataFrame:
-    """On-time readings per sensor and window, with the text report line."""
-    counted = classified.filter(F.col("class") == ON_TIME)
-    agg = counted.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("size"))
+def window_sizes(classified: DataFrame) -> DataFrame:
+    """On-time readings per sensor and window: ``(id, window_start, size)``."""
+    return classified.filter(F.col("class") == ON_TIME).groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("size"))
+
+
+def window_size_report(sizes: DataFrame, size_ms: int) -> DataFrame:
+    """Window sizes with their bounds and the text report line."""
     end = F.col("window_start") + F.lit(size_ms).cast("bigint")
-    return agg.select(
+    return sizes.select(
         "id", "window_start", end.alias("window_end"), "size",
         F.concat(F.col("id"), F.lit(", size"), F.col("size").cast("string"), F.lit(",start:"),
                  F.col("window_start").cast("string"), F.lit(",end:"), end.cast("string")).alias("report"),
     )
 
 
+def window_count_report(classified: DataFrame, size_ms: int) -> DataFrame:
+    """On-time readings per sensor and window, with the text report line."""
+    return window_size_report(window_sizes(classified), size_ms)
+
+
 def window_max_first(classified: DataFrame) -> DataFrame:
     """Highest on-time temperature per sensor and window, stamped with the ts of the
     first-arrived on-time reading."""
@@ -173,21 +181,25 @@ def window_min_firings(classified: DataFrame, num_ranges: int | None = None) ->
     is its final result. Returns ``(id, window_start, line_no, temperature, ts)``,
     where ``line_no`` is the late row that caused the firing (null for the first).
     """
+    first = window_min_last(classified.filter(F.col("class") == ON_TIME)).select(
+        "id", "window_start", F.lit(None).cast("bigint").alias("line_no"), "temperature", "ts"
+    )
+    return first.unionByName(window_min_updates(classified, num_ranges))
+
+
+def window_min_updates(classified: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """The window's new minimum after each late update: ``(id, window_start, line_no, temperature, ts)``."""
     counted = counted_rows(classified).select(
         "line_no", "arrival_ts", "id", "window_start", "ts", "temperature", "class",
         F.isnan("temperature").cast("int").alias("_nan"),
     )
     scanned = running(counted, ["id", "window_start"], ["arrival_ts", "line_no"],
                       [Agg("_any_nan", "max", "_nan"), Agg("_min", "min", "temperature")], num_ranges)
-    updates = scanned.filter(F.col("class") == LATE_UPDATE).select(
+    return scanned.filter(F.col("class") == LATE_UPDATE).select(
         "id", "window_start", "line_no",
         F.when(F.col("_any_nan") == 1, F.lit(float("nan"))).otherwise(F.col("_min")).alias("temperature"),
         "ts",
     )
-    first = window_min_last(classified.filter(F.col("class") == ON_TIME)).select(
-        "id", "window_start", F.lit(None).cast("bigint").alias("line_no"), "temperature", "ts"
-    )
-    return first.unionByName(updates)
 
 
 # --- other windows ---------------------------------------------------------------

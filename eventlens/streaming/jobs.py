@@ -1,32 +1,33 @@
 """The jobs as Structured Streaming queries over a replayable source folder.
 
-Each function runs a bounded stream over ``source`` (files of raw rows, in
-arrival order), keeps its checkpoint and outputs under ``out``, and returns the
-final result as a DataFrame read back from its output tables. Results equal
-the table jobs' whatever the micro-batch boundaries:
-
-* per-row watermark rules carry the highest event time of earlier batches into
-  each batch as one extra "carry" row placed before all of the batch's rows, so
-  the table operators decide lateness exactly as a per-row replay would;
+Each function runs a bounded stream over ``source`` (files of raw rows, in arrival order),
+keeps its checkpoint and outputs under ``out``, and returns the final result as a DataFrame
+read back from its output tables. Results equal the table jobs' whatever the micro-batch
+boundaries:
+
+* per-row watermark rules carry the highest event time of earlier batches into each batch as
+  one extra "carry" row placed before all of the batch's rows, so the table operators decide
+  lateness exactly as a per-row replay would;
 * running aggregates carry per-key summaries of earlier batches;
-* windowed results are kept as mergeable per-batch partials (counts, distinct
-  pairs, minima with their arrival position) and merged when read, which also
-  flushes every window at the end of input.
+* windows are kept as mergeable summaries while they are open, emitted once when they close,
+  and then forgotten. The end of input closes all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.hashing import DEFAULT_BITMAP_BITS, bitmap_offset
 from eventlens.operators import clickstream as cs
 from eventlens.operators import feeds as fd
+from eventlens.operators import patterns as pt
 from eventlens.operators import sensors as so
 from eventlens.operators import text as tx
 from eventlens.operators.scan import Agg, running
 from eventlens.session import ensure_utc
+from eventlens.sinks.keyvalue import hash_sink
 from eventlens.sources.ingest import (
     BEHAVIOR_COLUMNS,
     GRADE_COLUMNS,
@@ -36,10 +37,11 @@ from eventlens.sources.ingest import (
     parse_keyed_ticks,
     parse_sensor_readings,
     parse_user_behavior,
+    read_valid,
     valid_rows,
     write_ingest,
 )
-from eventlens.streaming.runner import BatchTables, file_stream, run_batches
+from eventlens.streaming.runner import CLOCK, BatchTables, Windows, closing, file_stream, run_batches, run_windows
 
 LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("recv_ts", T.TimestampType()),
                             T.StructField("line", T.StringType())])
@@ -55,9 +57,16 @@ def _setup(spark: SparkSession, out: str):
     return BatchTables(spark, f"{out}/tables"), f"{out}/checkpoint"
 
 
-def _carry_max(tables: BatchTables, name: str, batch_id: int):
-    prev = tables.before(name, batch_id, T.StructType([T.StructField("m", T.LongType())]))
-    return prev.agg(F.max("m")).first()[0]
+def _ingested(tables: BatchTables, batch_id: int, parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """A batch's typed rows, written once beside the quarantine of its malformed lines."""
+    path = tables.path("ingest", batch_id)
+    write_ingest(parsed, columns, path, "overwrite")
+    return read_valid(tables.spark, path, columns, parsed.select(*columns).schema)
+
+
+def _later(clock: int | None, rows: DataFrame, time: Column) -> int | None:
+    """The clock after ``rows``: the highest time so far."""
+    return max((t for t in (clock, rows.agg(F.max(time)).first()[0]) if t is not None), default=None)
 
 
 # --- stateless ---------------------------------------------------------------------
@@ -67,8 +76,7 @@ def sensor_stream_ingest(spark: SparkSession, source: str, out: str, trim: bool
     tables, ckpt = _setup(spark, out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_ingest(parse_sensor_readings(batch, trim=trim), SENSOR_COLUMNS,
-                     f"{tables.path('ingest')}/batch_id={batch_id}")
+        _ingested(tables, batch_id, parse_sensor_readings(batch, trim=trim), SENSOR_COLUMNS)
 
     run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
     return spark.read.parquet(tables.path("ingest")).filter(F.col("status") == "valid").select(*SENSOR_COLUMNS)
@@ -78,7 +86,7 @@ def behavior_stream_ingest(spark: SparkSession, source: str, out: str) -> DataFr
     tables, ckpt = _setup(spark, out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_ingest(parse_user_behavior(batch), BEHAVIOR_COLUMNS, f"{tables.path('ingest')}/batch_id={batch_id}")
+        _ingested(tables, batch_id, parse_user_behavior(batch), BEHAVIOR_COLUMNS)
 
     run_batches(file_stream(spark, source, LINE_SCHEMA), process, ckpt)
     return spark.read.parquet(tables.path("ingest")).filter(F.col("status") == "valid").select(*BEHAVIOR_COLUMNS)
@@ -135,12 +143,12 @@ def running_sum_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("x", T.IntegerType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.latest_before("totals", batch_id, T.StructType([T.StructField("m", T.LongType())]))
-        carry = (prev.first()[0] if prev is not None else None) or 0
+        before = tables.previous("total", batch_id, CLOCK).first()
+        carry = before.m if before else 0
         summed = fd.running_total(batch, "x", "seq").withColumn("sum", F.col("sum") + F.lit(carry))
         tables.write("rows", batch_id, summed.select("seq", "x", "sum"))
-        total = tables.spark.read.parquet(f"{tables.path('rows')}/batch_id={batch_id}").agg(F.max("sum").alias("m"))
-        tables.write("totals", batch_id, total.select(F.coalesce("m", F.lit(carry)).cast("bigint").alias("m")))
+        total = carry + (batch.agg(F.sum(F.col("x").cast("bigint"))).first()[0] or 0)
+        tables.snapshot("total", batch_id, batch.sparkSession.createDataFrame([(total,)], CLOCK))
 
     run_batches(file_stream(spark, source, schema), process, ckpt)
     return spark.read.parquet(tables.path("rows")).select("seq", "x", "sum")
@@ -157,9 +165,9 @@ def _rolling_stream(spark: SparkSession, source: str, out: str, shape) -> DataFr
         r = valid_rows(parse_sensor_readings(batch, trim=False), SENSOR_COLUMNS)
         local = running(r, ["id"], ["arrival_ts", "line_no"],
                         [Agg("l_max", "max", "temperature"), Agg("l_first", "first", "ts"), Agg("l_n", "count")])
-        prev = tables.latest_before("keys", batch_id, _KEY_STATE)
-        joined = local.join(F.broadcast(prev), "id", "left") if prev is not None else local.select(
-            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _KEY_STATE.fields if f.name != "id"])
+        # One row per sensor so far; Spark sends it to all tasks only if its files are small.
+        prev = tables.previous("keys", batch_id, _KEY_STATE)
+        joined = local.join(prev, "id", "left")
         merged = joined.select(
             "line_no", "arrival_ts", "id", "ts", "temperature",
             F.when(F.col("c_max").isNull(), F.col("l_max")).otherwise(F.greatest("c_max", "l_max")).alias("max_temp"),
@@ -171,9 +179,7 @@ def _rolling_stream(spark: SparkSession, source: str, out: str, shape) -> DataFr
                                                         F.struct("arrival_ts", "line_no")).alias("s"))
         new_state = batch_state.select("id", F.col("s.max_temp").alias("c_max"), F.col("s.first_ts").alias("c_first"),
                                        F.col("s.n").alias("c_n"))
-        if prev is not None:
-            new_state = prev.join(new_state.select("id"), "id", "left_anti").unionByName(new_state)
-        tables.write("keys", batch_id, new_state)
+        tables.snapshot("keys", batch_id, prev.join(new_state.select("id"), "id", "left_anti").unionByName(new_state))
 
     run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
     return spark.read.parquet(tables.path("rows")).drop("batch_id")
@@ -194,35 +200,43 @@ def sensor_rolling_reduce_stream(spark: SparkSession, source: str, out: str) ->
         F.when(later, F.col("temperature") + 1.0).otherwise(F.col("temperature")).alias("temperature")))
 
 
-def _latest_stream(spark: SparkSession, source: str, out: str, trim: bool) -> DataFrame:
-    """Last reading per sensor by arrival, merged across batches (replay-safe)."""
+def _latest_stream(spark: SparkSession, source: str, out: str, trim: bool, deliver=None) -> DataFrame:
+    """Last reading per sensor by arrival, merged across batches (replay-safe).
+
+    ``deliver`` gets the sensors that a batch changed, with their latest reading. A replayed
+    batch delivers the same rows again, which changes nothing in a table keyed by sensor.
+    """
     tables, ckpt = _setup(spark, out)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("arrival_ts", T.TimestampType()),
                            T.StructField("line_no", T.LongType()), T.StructField("ts", T.LongType()),
                            T.StructField("temperature", T.DoubleType())])
+    position = F.struct("arrival_ts", "line_no")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        r = valid_rows(parse_sensor_readings(batch, trim=trim), SENSOR_COLUMNS).select(*schema.fieldNames())
-        prev = tables.latest_before("latest", batch_id, schema)
-        both = r if prev is None else r.unionByName(prev)
-        last = both.groupBy("id").agg(F.max_by(F.struct(*schema.fieldNames()), F.struct("arrival_ts", "line_no"))
-                                      .alias("r")).select("r.*")
-        tables.write("latest", batch_id, last)
+        r = _ingested(tables, batch_id, parse_sensor_readings(batch, trim=trim), SENSOR_COLUMNS).select(*schema.fieldNames())
+        both = r.unionByName(tables.previous("latest", batch_id, schema))
+        last = tables.snapshot("latest", batch_id, both.groupBy("id").agg(F.max_by(F.struct(*schema.fieldNames()), position).alias("r")).select("r.*"))
+        if deliver:
+            deliver(last.join(r.select("id").distinct(), "id", "left_semi"))
 
     run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
-    final = tables.read("latest", schema)
-    last_batch = final.agg(F.max("batch_id")).first()[0]
-    return final.filter(F.col("batch_id") == last_batch).drop("batch_id")
+    return tables.latest("latest")
 
 
-def sensor_upsert_stream(spark: SparkSession, source: str, out: str, target: DataFrame) -> DataFrame:
-    """The temperatures table after upserting each micro-batch's latest readings."""
-    latest = _latest_stream(spark, source, out, trim=True)
-    return so.upsert_latest(target, latest.withColumn("arrival_ts", F.col("arrival_ts")))
+def sensor_upsert_stream(spark: SparkSession, source: str, out: str, target: DataFrame, upsert=None) -> DataFrame:
+    """The temperatures table after upserting each micro-batch's latest readings.
 
+    ``upsert`` applies a batch's rows ``(sensor, temp)`` to the database.
+    """
+    changed = upsert and (lambda rows: upsert(rows.select(F.col("id").alias("sensor"), F.col("temperature").alias("temp"))))
+    return so.upsert_latest(target, _latest_stream(spark, source, out, True, changed))
 
-def sensor_redis_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    return so.latest_hash_entries(_latest_stream(spark, source, out, trim=False))
+
+def sensor_redis_stream(spark: SparkSession, source: str, out: str, client_factory=None) -> DataFrame:
+    """Each sensor's latest reading as a hash entry, written per micro-batch through the
+    clients that ``client_factory`` makes."""
+    changed = client_factory and (lambda rows: hash_sink(so.latest_hash_entries(rows), client_factory))
+    return so.latest_hash_entries(_latest_stream(spark, source, out, False, changed))
 
 
 # --- windows with a carried watermark -------------------------------------------------
@@ -237,45 +251,45 @@ def _with_carry_row(valid: DataFrame, carry_seconds, arrival: str, seq: str) ->
     return valid.select(arrival, seq, "ts").unionByName(row)
 
 
-def _behavior_batches(spark, source, out, partial):
+def _behavior_windows(spark: SparkSession, source: str, out: str, partial, windows: Windows) -> DataFrame:
     tables, ckpt = _setup(spark, out)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_rows(parse_user_behavior(batch), BEHAVIOR_COLUMNS)
-        carry = _carry_max(tables, "wm", batch_id)
-        wm_rows = _with_carry_row(valid, carry, "recv_ts", "line_no")
-        tables.write("partials", batch_id, partial(valid, wm_rows))
-        tables.write("wm", batch_id, valid.agg(F.max(F.unix_seconds("ts")).alias("m")).select(
-            F.coalesce("m", F.lit(carry).cast("bigint")).alias("m")))
+    def prepare(batch: DataFrame, batch_id: int, clock: int | None):
+        valid = _ingested(tables, batch_id, parse_user_behavior(batch), BEHAVIOR_COLUMNS)
+        return partial(valid, _with_carry_row(valid, clock, "recv_ts", "line_no")), _later(clock, valid, F.unix_seconds("ts"))
 
-    run_batches(file_stream(spark, source, LINE_SCHEMA), process, ckpt)
-    return tables
+    return run_windows(tables, file_stream(spark, source, LINE_SCHEMA), ckpt, prepare, windows)
 
 
-def _admitted(valid, wm_rows, size, slide):
-    pv = cs.keep_behavior(valid.select("recv_ts", "line_no", "ts", "item_id", "user_id", "behavior"))
-    return cs.admitted_windows(pv, wm_rows, size, slide)
+def hot_items_stream(spark: SparkSession, source: str, out: str, n: int = 5) -> DataFrame:
+    """The ranking of each sliding hour, appended to a table once the hour has closed."""
 
+    def rank(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        counts = cs.window_item_counts(state).filter(closing("window_end", low, high))
+        return cs.top_items(counts, n).select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "item_id", "pv")
 
-def hot_items_stream(spark: SparkSession, source: str, out: str, n: int = 5) -> DataFrame:
-    """Per-batch admitted view counts per (window, item), summed and ranked on read."""
-    tables = _behavior_batches(spark, source, out, lambda v, w: _admitted(v, w, 3600, 300).groupBy(
-        "window_end", "item_id").agg(F.count(F.lit(1)).alias("pv")))
-    counts = tables.read("partials").groupBy("window_end", "item_id").agg(F.sum("pv").alias("pv"))
-    return cs.top_items(counts, n).select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "item_id", "pv")
+    def panes(valid: DataFrame, moves: DataFrame) -> DataFrame:
+        return cs.admitted_item_panes(valid, watermark_rows=moves).withColumn("until", F.col("pane") + cs.HOUR)
+
+    return _behavior_windows(spark, source, out, panes, Windows(
+        ["item_id", "pane", "missed"], {"n": F.sum("n"), "until": F.max("until")}, rank))
 
 
 def hot_items_report_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     return cs.hot_items_report(hot_items_stream(spark, source, out))
 
 
-def _distinct_stream(spark, source, out, value):
-    tables = _behavior_batches(spark, source, out, lambda v, w: _admitted(v, w, 3600, 3600).select(
-        "window_end", value.alias("v")).distinct())
-    uv = tables.read("partials").groupBy("window_end", "v").agg(F.lit(1).alias("_")).groupBy("window_end").agg(
-        F.count(F.lit(1)).alias("uv_count"))
-    return uv.select(F.date_format(F.timestamp_seconds("window_end"), "yyyy-MM-dd HH:mm:ss").alias("window_end"),
-                     "uv_count")
+def _distinct_stream(spark: SparkSession, source: str, out: str, value: Column) -> DataFrame:
+    """Distinct values per hour; an open hour keeps its values, a closed one is counted and forgotten."""
+
+    def count(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return state.filter(closing("until", low, high)).groupBy("until").agg(F.count(F.lit(1)).alias("uv_count")).select(
+            F.date_format(F.timestamp_seconds("until"), "yyyy-MM-dd HH:mm:ss").alias("window_end"), "uv_count")
+
+    def values(valid: DataFrame, moves: DataFrame) -> DataFrame:
+        return cs.admitted_hourly_pv(valid, watermark_rows=moves).select(F.col("window_end").alias("until"), value.alias("v")).distinct()
+
+    return _behavior_windows(spark, source, out, values, Windows(["until", "v"], {}, count))
 
 
 def unique_visitors_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
@@ -287,6 +301,54 @@ def bitmap_unique_visitors_stream(spark: SparkSession, source: str, out: str,
     return _distinct_stream(spark, source, out, bitmap_offset(F.col("user_id"), bits))
 
 
+def running_unique_visitors_stream(spark: SparkSession, source: str, out: str, bits: int = DEFAULT_BITMAP_BITS) -> DataFrame:
+    """For every admitted page view, its hour's distinct offsets so far.
+
+    The offsets of open hours are carried over. A batch counts the offsets that are new to
+    it in arrival order, on top of how many its hour had before.
+    """
+    tables, ckpt = _setup(spark, out)
+    seen_schema = T.StructType([T.StructField("window_end", T.LongType()), T.StructField("offset", T.LongType())])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        clock = tables.previous("clock", batch_id, CLOCK).first()
+        low = clock and clock.m
+        valid = _ingested(tables, batch_id, parse_user_behavior(batch), BEHAVIOR_COLUMNS)
+        rows = cs.admitted_hourly_pv(valid, watermark_rows=_with_carry_row(valid, low, "recv_ts", "line_no")).select(
+            "window_end", "recv_ts", "line_no", bitmap_offset(F.col("user_id"), bits).cast("bigint").alias("offset"))
+        seen = tables.previous("seen", batch_id, seen_schema).filter(closing("window_end", low, None))
+        known = seen.groupBy("window_end").agg(F.count(F.lit(1)).alias("known"))
+        counted = cs.running_distinct(rows, seen).join(known, "window_end", "left")
+        tables.write("rows", batch_id, counted.select("line_no", cs.hour_text(F.col("window_end")).alias("window_end"),
+                                                      (F.col("uv_count") + F.coalesce("known", F.lit(0))).alias("uv_count")))
+        tables.snapshot("seen", batch_id, seen.unionByName(rows.select("window_end", "offset")).distinct())
+        tables.snapshot("clock", batch_id, spark.createDataFrame([(_later(low, valid, F.unix_seconds("ts")),)], CLOCK))
+
+    run_batches(file_stream(spark, source, LINE_SCHEMA), process, ckpt)
+    return tables.read("rows").drop("batch_id")
+
+
+def repeated_message_stream(spark: SparkSession, source: str, out: str, times: int = 5) -> DataFrame:
+    """Repeated-message alerts, each appended to a table by the batch that completes its run.
+
+    A run of ``times`` messages can reach back by ``times - 1``, so each user's last ones are
+    carried over. They alone are too few for a run, so none is found twice.
+    """
+    tables, ckpt = _setup(spark, out)
+    schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+                           T.StructField("user_id", T.StringType()), T.StructField("msg", T.StringType())])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(schema.fieldNames()).filter("msg is not null").unionByName(tables.previous("recent", batch_id, schema))
+        tables.write("alerts", batch_id, pt.repeated_message_alerts(pt.repeat_runs(rows, times)))
+        # Spark keeps only that many rows per user and task before it shuffles them.
+        newest = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("arrival_ts"), F.desc("msg_id")))
+        tables.snapshot("recent", batch_id, rows.withColumn("newest", newest).filter(F.col("newest") < times).drop("newest"))
+
+    run_batches(file_stream(spark, source, schema), process, ckpt)
+    return tables.read("alerts").drop("batch_id")
+
+
 def channel_counts_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Pane counts kept by Spark's streaming aggregation (update mode, checkpointed
     state); each trigger writes the changed panes and windows are summed from the
@@ -333,95 +395,121 @@ def word_count_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     return tables.read("totals").groupBy("word").agg(F.max("count").alias("count"))
 
 
-def _sensor_window_batches(spark, source, out, trim, size_s, delay_s, lateness_s, partial):
+def _sensor_windows(spark: SparkSession, source: str, out: str, trim: bool, size_s: int, delay_s: int, lateness_s: int,
+                    partial, windows: Windows, also=None) -> DataFrame:
+    """Sensor windows in milliseconds. ``partial`` summarises a batch's classified readings;
+    ``also(tables, batch_id, classified)`` writes what a job emits besides."""
     tables, ckpt = _setup(spark, out)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_rows(parse_sensor_readings(batch, trim=trim), SENSOR_COLUMNS)
-        carry = _carry_max(tables, "wm", batch_id)
+    def prepare(batch: DataFrame, batch_id: int, clock: int | None):
+        valid = _ingested(tables, batch_id, parse_sensor_readings(batch, trim=trim), SENSOR_COLUMNS)
         rows = valid.withColumn("_real", F.lit(True))
-        if carry is not None:
-            carry_row = valid.limit(1).select(
-                F.lit(-1).cast("bigint").alias("line_no"), F.to_timestamp(F.lit(_EARLIEST)).alias("arrival_ts"),
-                F.lit("").alias("id"), F.lit(carry).cast("bigint").alias("ts"), F.lit(0.0).alias("temperature"),
-                F.lit(False).alias("_real"))
-            rows = rows.unionByName(carry_row)
-        classified = so.lateness_classes(rows, size_s * 1000, delay_s * 1000, lateness_s * 1000).filter("_real")
-        partial(tables, batch_id, classified.drop("_real"))
-        tables.write("wm", batch_id, valid.agg(F.max("ts").alias("m")).select(
-            F.coalesce("m", F.lit(carry).cast("bigint")).alias("m")))
+        if clock is not None:
+            rows = rows.unionByName(valid.limit(1).select(
+                F.lit(-1).cast("bigint").alias("line_no"), F.to_timestamp(F.lit(_EARLIEST)).alias("arrival_ts"), F.lit("").alias("id"),
+                F.expr(f"bigint({clock}) div 1000").alias("ts"), F.lit(0.0).alias("temperature"), F.lit(False).alias("_real")))
+        classified = so.lateness_classes(rows, size_s * 1000, delay_s * 1000, lateness_s * 1000).filter("_real").drop("_real")
+        if also:
+            also(tables, batch_id, classified)
+        # A window's last reading may come until the watermark passes its end and the lateness.
+        until = F.col("window_start") + (size_s + delay_s + lateness_s) * 1000 - 1
+        return partial(classified).withColumn("until", until), _later(clock, classified, F.col("t_ms"))
+
+    return run_windows(tables, file_stream(spark, source, SENSOR_LINE_SCHEMA), ckpt, prepare, windows)
 
-    run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
-    return tables
+
+_SENSOR_WINDOW = ["id", "window_start"]
 
 
 def sensor_min_late_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """15 s minimums with late updates: counted rows are kept per batch with their
-    arrival position and merged on read; too-late rows go to the ``late`` table."""
+    """15 s minimums, final once no late reading can change them.
+
+    Until then each late reading appends the window's new value to the table ``updates``.
+    Readings too late even for that go to the table ``late``.
+    """
+    merge = {"nan": F.max("nan"), "low": F.min("low"), "last": F.max("last"), "until": F.max("until")}
+    position = F.struct("arrival_ts", "line_no", "ts")
 
-    def partial(tables, batch_id, classified):
-        counted = so.counted_rows(classified).select("id", "window_start", "arrival_ts", "line_no", "ts", "temperature")
-        tables.write("counted", batch_id, counted)
+    def partial(classified: DataFrame) -> DataFrame:
+        return so.counted_rows(classified).groupBy(*_SENSOR_WINDOW).agg(
+            F.max(F.isnan("temperature").cast("int")).alias("nan"), F.min("temperature").alias("low"), F.max(position).alias("last"))
+
+    def results(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        value = F.when(F.col("nan") == 1, float("nan")).otherwise(F.col("low"))
+        return state.filter(closing("until", low, high)).select("id", "window_start", value.alias("temperature"), F.col("last.ts").alias("ts"))
+
+    def also(tables: BatchTables, batch_id: int, classified: DataFrame) -> None:
         tables.write("late", batch_id, so.too_late_rows(classified))
+        before = T.StructType([T.StructField(n, t) for n, t in (
+            ("id", T.StringType()), ("window_start", T.LongType()), ("nan", T.IntegerType()), ("low", T.DoubleType()))])
+        # A window's earlier readings stand in as one that arrived first.
+        earlier = tables.previous("state", batch_id, before).select(
+            F.lit(-1).cast("bigint").alias("line_no"), F.to_timestamp(F.lit(_EARLIEST)).alias("arrival_ts"), "id", "window_start",
+            F.lit(None).cast("bigint").alias("ts"), F.when(F.col("nan") == 1, float("nan")).otherwise(F.col("low")).alias("temperature"),
+            F.lit(so.ON_TIME).alias("class"))
+        rows = classified.select(*earlier.columns).unionByName(earlier)
+        tables.write("updates", batch_id, so.window_min_updates(rows))
 
-    tables = _sensor_window_batches(spark, source, out, False, 15, 3, 60, partial)
-    counted = tables.read("counted").withColumn("class", F.lit(so.ON_TIME))
-    return so.window_min_last(counted).select("id", "window_start", "temperature", "ts")
+    return _sensor_windows(spark, source, out, False, 15, 3, 60, partial, Windows(_SENSOR_WINDOW, merge, results), also)
 
 
 def sensor_window_count_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    def partial(tables, batch_id, classified):
-        tables.write("counts", batch_id, classified.filter(F.col("class") == so.ON_TIME).groupBy(
-            "id", "window_start").agg(F.count(F.lit(1)).alias("n")))
+    def partial(classified: DataFrame) -> DataFrame:
+        return so.window_sizes(classified)
+
+    def report(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return so.window_size_report(state.filter(closing("until", low, high)), 5000)
 
-    tables = _sensor_window_batches(spark, source, out, True, 5, 1, 0, partial)
-    merged = tables.read("counts").groupBy("id", "window_start").agg(F.sum("n").alias("_n"))
-    rows = merged.select("id", "window_start", F.explode(F.array_repeat(F.lit(so.ON_TIME), F.col("_n").cast("int")))
-                         .alias("class"))
-    return so.window_count_report(rows, 5000)
+    return _sensor_windows(spark, source, out, True, 5, 1, 0, partial, Windows(
+        _SENSOR_WINDOW, {"size": F.sum("size"), "until": F.max("until")}, report))
 
 
 def sensor_window_max_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    def partial(tables, batch_id, classified):
-        tables.write("kept", batch_id, classified.filter(F.col("class") == so.ON_TIME).select(
-            "id", "window_start", "arrival_ts", "line_no", "ts", "temperature"))
+    def partial(classified: DataFrame) -> DataFrame:
+        return classified.filter(F.col("class") == so.ON_TIME).groupBy(*_SENSOR_WINDOW).agg(
+            F.min(F.struct("arrival_ts", "line_no", "ts")).alias("first"), F.max("temperature").alias("temperature"))
 
-    tables = _sensor_window_batches(spark, source, out, True, 5, 1, 0, partial)
-    kept = tables.read("kept").withColumn("class", F.lit(so.ON_TIME))
-    return so.window_max_first(kept).select("id", "window_start", "ts", "temperature")
+    def results(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return state.filter(closing("until", low, high)).select("id", "window_start", F.col("first.ts").alias("ts"), "temperature")
+
+    merge = {"first": F.min("first"), "temperature": F.max("temperature"), "until": F.max("until")}
+    return _sensor_windows(spark, source, out, True, 5, 1, 0, partial, Windows(_SENSOR_WINDOW, merge, results))
 
 
 def grade_lists_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Per-batch grade lists per user and processing-time window, merged on read."""
+    """Each user's grades per five-second window of arrival, emitted once the window is over."""
     tables, ckpt = _setup(spark, out)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        g = valid_rows(parse_grades(batch), GRADE_COLUMNS)
-        tables.write("lists", batch_id, fd.window_sorted_list(g, ["user_id"], "arrival_ts", "grade"))
+    def prepare(batch: DataFrame, batch_id: int, clock: int | None):
+        g = _ingested(tables, batch_id, parse_grades(batch), GRADE_COLUMNS)
+        lists = fd.window_sorted_list(g, ["user_id"], "arrival_ts", "grade")
+        return lists.withColumn("until", F.unix_micros("window_end")), _later(clock, g, F.unix_micros("arrival_ts"))
 
-    run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
-    parts = tables.read("lists")
-    return parts.groupBy("user_id", "window_start", "window_end").agg(
-        F.sort_array(F.flatten(F.collect_list("grade_list"))).alias("grade_list"))
+    def results(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return state.filter(closing("until", low, high)).drop("until")
+
+    merge = {"grade_list": F.sort_array(F.flatten(F.collect_list("grade_list"))), "until": F.max("until")}
+    return run_windows(tables, file_stream(spark, source, SENSOR_LINE_SCHEMA), ckpt, prepare,
+                       Windows(["user_id", "window_start", "window_end"], merge, results))
 
 
 def tick_distinct_sets_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Distinct tick times per key and 2 s window; the watermark carries across batches."""
     tables, ckpt = _setup(spark, out)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = valid_rows(parse_keyed_ticks(batch), TICK_COLUMNS)
-        carry = _carry_max(tables, "wm", batch_id)
-        wm_rows = ticks.select("millis", "arrival_ts", "line_no")
-        if carry is not None:
-            wm_rows = wm_rows.unionByName(ticks.limit(1).select(
-                F.lit(carry).cast("bigint").alias("millis"), F.to_timestamp(F.lit(_EARLIEST)).alias("arrival_ts"),
+    def prepare(batch: DataFrame, batch_id: int, clock: int | None):
+        ticks = _ingested(tables, batch_id, parse_keyed_ticks(batch), TICK_COLUMNS)
+        moves = ticks.select("millis", "arrival_ts", "line_no")
+        if clock is not None:
+            moves = moves.unionByName(ticks.limit(1).select(
+                F.lit(clock).cast("bigint").alias("millis"), F.to_timestamp(F.lit(_EARLIEST)).alias("arrival_ts"),
                 F.lit(-1).cast("bigint").alias("line_no")))
-        tables.write("sets", batch_id, fd.window_distinct_set(ticks, "key", "millis", 2000, 1000,
-                                                               watermark_rows=wm_rows))
-        tables.write("wm", batch_id, ticks.agg(F.max("millis").alias("m")).select(
-            F.coalesce("m", F.lit(carry).cast("bigint")).alias("m")))
+        sets = fd.window_distinct_set(ticks, "key", "millis", 2000, 1000, watermark_rows=moves)
+        return sets.withColumn("until", F.unix_millis("window_end") + 999), _later(clock, ticks, F.col("millis"))
 
-    run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
-    return tables.read("sets").groupBy("key", "window_start", "window_end").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("ts_set")))).alias("ts_set"))
+    def results(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return state.filter(closing("until", low, high)).drop("until")
+
+    merge = {"ts_set": F.sort_array(F.array_distinct(F.flatten(F.collect_list("ts_set")))), "until": F.max("until")}
+    return run_windows(tables, file_stream(spark, source, SENSOR_LINE_SCHEMA), ckpt, prepare,
+                       Windows(["key", "window_start", "window_end"], merge, results))
