@@ -1,23 +1,24 @@
 """Upserts into database tables.
 
-Two forms:
-
-* ``jdbc_upsert`` is for bulk loads: the rows (one per key, already reduced to
-  the last change) are written in parallel to a staging table with Spark's JDBC
-  writer, then one ``MERGE`` statement applies them. Replaying it is harmless.
-* ``buffered_upsert`` writes from each task through a DB-API connection with a
-  flush size, a flush interval and a bounded retry, for sinks that must apply
-  changes in order as they come (streams through ``foreachBatch``).
+* ``jdbc_upsert`` is for bulk loads: the rows (one per key) are written in parallel to a
+  staging table with Spark's JDBC writer, then one statement applies them to the target.
+* ``buffered_upsert`` writes from each task through a DB-API connection, for sinks that must
+  apply a key's changes in order. A few rows are flushed at a time.
+
+Replaying either is harmless: the last change of a key wins again.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FLUSH_ROWS = 10
+RETRIES = 2
+
 
 def last_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """The last row per key in ``order`` (a partial ``max_by`` per task, then one per key)."""
@@ -25,85 +26,77 @@ def last_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[
     return df.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
-def merge_sql(target: str, staging: str, keys: list[str], values: list[str]) -> str:
-    """Standard ``MERGE`` from a staging table: update matched keys, insert the rest."""
+def merge_sql(target: str, staging: str, keys: list[str], values: list[str], mysql: bool = False) -> str:
+    """One statement that applies a staging table: update the keys that exist, insert the rest.
+
+    MySQL has no ``MERGE``; there the target needs a unique index on the keys.
+    """
+    columns = ", ".join(keys + values)
+    if mysql:
+        sets = ", ".join(f"{v} = VALUES({v})" for v in values)
+        return f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{v} = s.{v}" for v in values)
-    cols = ", ".join(keys + values)
-    vals = ", ".join(f"s.{c}" for c in keys + values)
+    sets, found = ", ".join(f"{v} = s.{v}" for v in values), ", ".join(f"s.{c}" for c in keys + values)
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+            f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({found})")
+
+
+def row_upsert_sql(target: str, keys: list[str], values: list[str], mark: str = "%s") -> str:
+    """The statement that upserts one row in MySQL, with a place for each value."""
+    columns, places = ", ".join(keys + values), ", ".join(mark for _ in keys + values)
+    sets = ", ".join(f"{v} = VALUES({v})" for v in values)
+    return f"INSERT INTO {target} ({columns}) VALUES ({places}) ON DUPLICATE KEY UPDATE {sets}"
 
 
 def jdbc_upsert(df: DataFrame, url: str, target: str, keys: list[str], values: list[str],
-                execute: Callable[[str], None], staging: str | None = None,
-                options: dict[str, str] | None = None, batch_rows: int = 1000) -> None:
+                execute: Callable[[str], None], options: dict[str, str] | None = None, batch_rows: int = 1000) -> None:
     """Upsert ``df`` (one row per key) into ``target``.
 
-    The rows go to ``staging`` in parallel with ``batchsize`` inserts; ``execute``
-    runs the merge statement on the database (a connection owned by the caller).
+    The rows go to a staging table of their own, which is dropped once ``execute``, which runs
+    a statement on the database, has applied it.
     """
-    staging = staging or f"{target}_staging"
-    writer = df.select(*keys, *values).write.format("jdbc").option("url", url).option("dbtable", staging)
-    writer = writer.option("batchsize", str(batch_rows)).option("truncate", "true")
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.mode("overwrite").save()
-    execute(merge_sql(target, staging, keys, values))
+    staging = f"{target}_staging_{uuid.uuid4().hex[:8]}"
+    (df.select(*keys, *values).write.format("jdbc").option("url", url).option("dbtable", staging)
+     .option("batchsize", str(batch_rows)).options(**(options or {})).mode("errorifexists").save())
+    execute(merge_sql(target, staging, keys, values, mysql=url.startswith("jdbc:mysql:")))
+    execute(f"DROP TABLE {staging}")
 
 
-class RejectedChange(Exception):
-    """A change that violates the target's limits."""
+def upsert_rows(rows: Iterable, connect: Callable, sql: str, flush_rows: int = FLUSH_ROWS, retries: int = RETRIES) -> int:
+    """Apply rows in order through a connection, ``flush_rows`` at a time, and count them.
 
-
-def buffered_upsert_partition(rows: Iterable, connect: Callable, upsert_sql: str, flush_rows: int = 10,
-                              flush_seconds: float = 2.0, retries: int = 2, clock=time.monotonic) -> int:
-    """Apply upserts from one task through a DB-API connection in order.
-
-    Statements are buffered and flushed (``executemany`` plus commit) every
-    ``flush_rows`` rows or ``flush_seconds``, whichever comes first; a failed flush
-    is retried up to ``retries`` more times on a fresh connection before the task
-    fails (Spark then retries the task; upserts are idempotent). Returns the rows
-    written.
+    A failed flush is retried up to ``retries`` times on a new connection; then its error ends
+    the task, which Spark repeats. The last rows are flushed when the task has no more, so
+    none waits for others to come.
     """
-    conn = connect()
-    buf: list[tuple] = []
-    last = clock()
-    written = 0
-
-    def flush():
-        nonlocal conn, buf, last, written
-        if not buf:
-            return
+    connection, held, written = connect(), [], 0
+
+    def flush() -> None:
+        nonlocal connection
         for attempt in range(retries + 1):
             try:
-                cur = conn.cursor()
-                cur.executemany(upsert_sql, buf)
-                conn.commit()
-                break
+                connection.cursor().executemany(sql, held)
+                connection.commit()
+                return
             except Exception:
+                connection.close()
                 if attempt == retries:
                     raise
-                try:
-                    conn.close()
-                except Exception:
-                    pass
-                conn = connect()
-        written += len(buf)
-        buf = []
-        last = clock()
+                connection = connect()
 
     for row in rows:
-        buf.append(tuple(row))
-        if len(buf) >= flush_rows or clock() - last >= flush_seconds:
+        held.append(tuple(row))
+        if len(held) == flush_rows:
             flush()
-    flush()
-    conn.close()
-    return written
-
-
-def ordered_changes(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Changes hash-partitioned by key and sorted in apply order inside each task,
-    so one key's changes are applied by one writer in order."""
-    return df.repartition(key).sortWithinPartitions(key, *order)
-
+            written, held = written + len(held), []
+    if held:
+        flush()
+    connection.close()
+    return written + len(held)
+
+
+def buffered_upsert(df: DataFrame, connect: Callable, target: str, keys: list[str], values: list[str], order: list[str]) -> None:
+    """Apply all changes of ``df``, each key's in ``order`` and through one task."""
+    sql = row_upsert_sql(target, keys, values)
+    changes = df.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, *values)
+    changes.foreachPartition(lambda rows: upsert_rows(rows, connect, sql) and None)

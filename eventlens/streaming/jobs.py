@@ -377,17 +377,16 @@ def channel_counts_stream(spark: SparkSession, source: str, out: str) -> DataFra
                           "channel", "behavior", F.col("count").cast("bigint"))
 
 
-def word_count_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Word totals in Spark's checkpointed streaming state; each trigger writes the
-    changed totals, and the last value per word is final."""
+def word_count_stream(spark: SparkSession, source: str, out: str, upsert=None) -> DataFrame:
+    """Word totals in Spark's checkpointed streaming state. Each trigger writes the changed
+    totals, and ``upsert`` applies them to a table keyed by word; a word's last value is final."""
     tables, ckpt = _setup(spark, out)
-    stream = file_stream(spark, source, T.StructType([
-        T.StructField("line_no", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
-        T.StructField("line", T.StringType())]))
-    totals = tx.word_totals(tx.tokenize(stream))
+    totals = tx.word_totals(tx.tokenize(file_stream(spark, source, SENSOR_LINE_SCHEMA)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tables.write("totals", batch_id, batch)
+        if upsert:
+            upsert(spark.read.parquet(tables.path("totals", batch_id)))
 
     query = (totals.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", ckpt)
              .trigger(availableNow=True).start())
