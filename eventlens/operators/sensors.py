@@ -252,6 +252,34 @@ def count_window_min(readings: DataFrame, n: int = 10, num_ranges: int | None =
     )
 
 
+def alarm_episodes(readings: DataFrame, threshold: float = 35.0) -> DataFrame:
+    """Runs of successive alarm readings per sensor in event-time order:
+    ``(id, first_line_no, start_ts, last_ts, cleared_ts, readings, peak)``.
+
+    Rows are numbered by the normal readings before them. The alarms between two normal
+    readings share a number, and the reading that clears them has it too.
+    """
+    routed = threshold_route(readings, threshold=threshold).withColumn("normal", F.when(F.col("route") == "alarm", 0).otherwise(1))
+    numbered = running(routed, ["id"], ["ts", "arrival_ts", "line_no"], [Agg("normals", "sum", "normal")])
+    alarm = F.col("normal") == 0
+    position = F.when(alarm, F.struct("ts", "arrival_ts", "line_no"))
+    return numbered.groupBy("id", (F.col("normals") - F.col("normal")).alias("run")).agg(
+        F.min(position).alias("first"), F.max(position).alias("last"), F.max(F.when(~alarm, F.col("ts"))).alias("cleared_ts"),
+        F.count_if(alarm).alias("readings"), F.max(F.when(alarm, F.col("temperature"))).alias("peak"),
+    ).filter("readings > 0").select("id", F.col("first.line_no").alias("first_line_no"), F.col("first.ts").alias("start_ts"),
+                                    F.col("last.ts").alias("last_ts"), "cleared_ts", "readings", "peak")
+
+
+def temperatures_audit(target: DataFrame, readings: DataFrame) -> DataFrame:
+    """Compare the temperatures table ``(sensor, temp)`` with each sensor's last reading:
+    ``(sensor, stored, latest, last_ts, status)``; see the statuses below."""
+    stored = target.select("sensor", F.col("temp").alias("stored"), F.lit(True).alias("in_table"))
+    last = latest_per_sensor(readings).select(F.col("id").alias("sensor"), F.col("temperature").alias("latest"), F.col("ts").alias("last_ts"))
+    status = (F.when(F.col("in_table").isNull(), "missing").when(F.col("last_ts").isNull(), "silent")
+              .when(F.col("stored") == F.col("latest"), "current").otherwise("outdated"))
+    return stored.join(last, "sensor", "full_outer").select("sensor", "stored", "latest", "last_ts", status.alias("status"))
+
+
 # --- delivery shapes -------------------------------------------------------------
 
 def reading_messages(readings: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import broadcast_if_small
+from eventlens.operators.scan import Agg, running
 
 IDX = "_wm_idx"
 CLOSES = "_wm_closes"
@@ -77,3 +78,16 @@ def missed(position: Column, closes: str = CLOSES) -> Column:
     first = F.get(closes, 0)
     return F.when(first.isNull() | (position <= first), 0).otherwise(
         F.size(F.filter(closes, lambda close: close.isNotNull() & (position > close))))
+
+
+def delay_profile(events: DataFrame) -> DataFrame:
+    """How late events arrive: ``(feed, delay_s, events, covered)``.
+
+    ``events`` has ``(feed, arrival, line_no, t)`` with ``t`` in seconds. An event's delay is the
+    highest time among the events that arrived before it less its own, at least 0.
+    ``covered`` is the share of a feed's events with that delay or less.
+    """
+    highest = running(events, ["feed"], ["arrival", "line_no"], [Agg("highest", "max", "t")])
+    counts = highest.groupBy("feed", (F.col("highest") - F.col("t")).alias("delay_s")).agg(F.count(F.lit(1)).alias("events"))
+    feed = Window.partitionBy("feed")
+    return counts.withColumn("covered", F.sum("events").over(feed.orderBy("delay_s")) / F.sum("events").over(feed))

@@ -167,6 +167,16 @@ def sensor_count_window_min(spark: SparkSession, folder: str, n: int = 10) -> Da
     return so.count_window_min(readings(spark, folder, trim=False), n).select("id", "block", "temperature", "ts")
 
 
+def sensor_alarm_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's alarms joined into episodes, with the reading that cleared them."""
+    return so.alarm_episodes(readings(spark, folder, trim=False))
+
+
+def temperatures_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sensors are current, outdated, missing or silent in the temperatures table."""
+    return so.temperatures_audit(read_table(spark, folder, "sensor_temps"), readings(spark, folder))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 _T = "WITH " + sensor_valid_sql(True)
@@ -282,3 +292,20 @@ SENSOR_JDBC_UPSERT_SQL = _T + """, latest AS (
 )
 SELECT coalesce(s.sensor, l.sensor) AS sensor, CASE WHEN l.sensor IS NOT NULL THEN l.t ELSE s.temp END AS temp
 FROM sensor_temps s FULL OUTER JOIN latest l ON s.sensor = l.sensor"""
+
+SENSOR_ALARM_EPISODES_SQL = _R + """, a AS (
+  SELECT *, CASE WHEN temperature >= 35 AND NOT isnan(temperature) THEN 0 ELSE 1 END AS normal FROM valid
+), n AS (
+  SELECT *, sum(normal) OVER (PARTITION BY id ORDER BY ts, arrival_ts, line_no ROWS UNBOUNDED PRECEDING) - normal AS run FROM a
+)
+SELECT id, arg_min(line_no, (ts, arrival_ts, line_no)) FILTER (normal = 0) AS first_line_no, min(ts) FILTER (normal = 0) AS start_ts,
+       max(ts) FILTER (normal = 0) AS last_ts, max(ts) FILTER (normal = 1) AS cleared_ts, count_if(normal = 0) AS readings,
+       max(temperature) FILTER (normal = 0) AS peak
+FROM n GROUP BY id, run HAVING count_if(normal = 0) > 0"""
+
+TEMPERATURES_AUDIT_SQL = _T + """, l AS (
+  SELECT id, arg_max(temperature, (arrival_ts, line_no)) AS latest, arg_max(ts, (arrival_ts, line_no)) AS last_ts FROM valid GROUP BY id
+)
+SELECT coalesce(sensor, id) AS sensor, temp AS stored, latest, last_ts,
+       CASE WHEN sensor IS NULL THEN 'missing' WHEN id IS NULL THEN 'silent' WHEN temp = latest THEN 'current' ELSE 'outdated' END AS status
+FROM sensor_temps FULL JOIN l ON sensor = id"""

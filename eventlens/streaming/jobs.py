@@ -135,6 +135,18 @@ def sensor_kafka_stream(spark: SparkSession, source: str, out: str, publish=None
     return spark.read.parquet(tables.path("published")).select("line_no", "value").distinct()
 
 
+def topic_line_stream(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
+    """One row per message of a topic with its text: ``(offset, arrival_ts, value)``.
+
+    ``messages`` is a stream of Kafka's schema, such as ``runner.topic_messages`` gives. The
+    checkpoint keeps the position read. Nothing is trimmed or split.
+    """
+    tables, ckpt = _setup(spark, out)
+    lines = messages.select("offset", F.col("timestamp").alias("arrival_ts"), F.decode("value", "UTF-8").alias("value"))
+    run_batches(lines, lambda batch, batch_id: tables.write("lines", batch_id, batch), ckpt)
+    return tables.read("lines").drop("batch_id")
+
+
 # --- running aggregates with carried state ------------------------------------------
 
 def running_sum_stream(spark: SparkSession, source: str, out: str) -> DataFrame:

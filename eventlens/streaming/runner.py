@@ -31,20 +31,11 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return reader.load(folder)
 
 
-def topic_lines(spark: SparkSession, servers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
-    """The messages of a Kafka topic as lines ``(line_no, arrival_ts, line)``.
-
-    ``line_no`` numbers a partition's messages by offset, with the partition in the lowest
-    bits, so it is unique. The topic can be replayed, which a socket can't.
-    """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-    return message_lines(reader.options(**{"startingOffsets": "earliest", **(options or {})}).load())
-
-
-def message_lines(messages: DataFrame) -> DataFrame:
-    """Lines from rows of Kafka's schema; a message without a value is an empty line."""
-    return messages.select((F.col("offset") * 4096 + F.col("partition")).alias("line_no"), F.col("timestamp").alias("arrival_ts"),
-                           F.coalesce(F.col("value").cast("string"), F.lit("")).alias("line"))
+def topic_messages(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """The messages of a Kafka topic as a stream, read through the caller's connection options
+    (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``). Unlike a socket, a topic can
+    be read again after a failure."""
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

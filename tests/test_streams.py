@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import clickstream as cs
 from eventlens.sources.ingest import BEHAVIOR_COLUMNS, parse_user_behavior, valid_rows
 from eventlens.streaming import jobs
-from eventlens.streaming.runner import CLOCK, BatchTables, message_lines
+from eventlens.streaming.runner import CLOCK, BatchTables
 
 # Made-up views: (event time in minutes, user, item), in order of arrival.
 VIEWS = [[(1, 1, 7), (30, 2, 7), (59, 3, 8)], [(61, 1, 7), (40, 9, 9), (70, 2, 8)], [(200, 1, 7), (65, 4, 7)]]
@@ -82,12 +82,6 @@ def test_snapshots_do_not_pile_up(spark, tmp_path):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-def test_messages_become_lines(spark):
-    messages = spark.createDataFrame([(bytearray(b"a,1"), 3, 7), (None, 3, 8)], "value binary, partition int, offset long").withColumn(
-        "timestamp", F.current_timestamp())
-    assert [(r.line_no, r.line) for r in message_lines(messages).orderBy("line_no").collect()] == [(7 * 4096 + 3, "a,1"), (8 * 4096 + 3, "")]
-
-
 def test_repeated_messages_across_batches(spark, tmp_path):
     rows = [(i, f"2024-03-04 00:00:0{i}", "u", "x") for i in range(7)]  # made-up messages of one user
     os.makedirs(f"{tmp_path}/source")
