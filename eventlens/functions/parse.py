@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what the JVM's String.trim removes. Spark's own
 # trim only removes spaces, so tabs would survive it.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL = "".join(map(chr, range(0x21)))
 # Optional sign, then ASCII digits only.
 _INTEGER = r"^[+-]?[0-9]+$"
 # A decimal number with optional fraction and exponent, or NaN / Infinity with a sign.
@@ -21,7 +21,7 @@ _DECIMAL = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
 
 def strip_control(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020 (spaces, tabs, newlines)."""
-    return F.regexp_replace(col, _CONTROL_EDGES, "")
+    return F.btrim(col, F.lit(_CONTROL))
 
 
 def split_fields(col: Column, sep: str, drop_trailing_empty: bool = False) -> Column:
