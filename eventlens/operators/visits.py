@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import Agg, running
+from eventlens.session import checkpointed
 
 EVENT = ["user_id", "item_id", "category_id", "behavior", "ts"]
 # How much each behaviour says about a user's taste.
@@ -67,9 +68,9 @@ def recommend_items(rows: DataFrame, n: int = 5, factors: int = 8, rounds: int =
     interest = rows.select("user_id", "item_id", weight.alias("w")).filter("w is not null").groupBy("user_id", "item_id").agg(
         F.log1p(F.sum("w")).cast("float").alias("interest"), (F.max("w") == INTEREST["buy"]).alias("bought"))
     # The factorisation needs 32-bit ids, so users and items are numbered.
-    numbers = {key: running(interest.select(key).distinct(), [], [key], [Agg("n", "count")]).select(
-        key, F.col("n").cast("int").alias(f"{key}_n")).checkpoint() for key in ("user_id", "item_id")}
-    numbered = interest.join(numbers["user_id"], "user_id").join(numbers["item_id"], "item_id").checkpoint()
+    numbers = {key: checkpointed(running(interest.select(key).distinct(), [], [key], [Agg("n", "count")]).select(
+        key, F.col("n").cast("int").alias(f"{key}_n"))) for key in ("user_id", "item_id")}
+    numbered = checkpointed(interest.join(numbers["user_id"], "user_id").join(numbers["item_id"], "item_id"))
     if numbered.isEmpty():
         return rows.sparkSession.createDataFrame([], "user_id long, rank int, item_id long, score double")
     model = ALS(rank=factors, maxIter=rounds, implicitPrefs=True, seed=7, userCol="user_id_n", itemCol="item_id_n", ratingCol="interest").fit(numbered)

@@ -6,7 +6,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -43,6 +43,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, its lineage cut there."""
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def local_session(app: str = "eventlens", cores: int | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for (tests, benchmarks)."""
     n = cores or int(os.environ.get("EVENTLENS_CORES", "8"))
