@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import checkpointed
+
 
 def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
     """Hang neighbours of each node on the least node around it.
@@ -32,11 +34,10 @@ def components(links: DataFrame) -> DataFrame:
     of steps grows with the logarithm of the longest chain. Steps are checkpointed to the
     shared checkpoint folder. Links of a node to itself and repeated links are ignored.
     """
-    links = links.filter("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = checkpointed(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
-        links = _towards_least(_towards_least(links, True), False).checkpoint()
+        links = checkpointed(_towards_least(_towards_least(links, True), False))
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
