@@ -2,12 +2,14 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import clickstream as cs
 from eventlens.operators import patterns as pt
 from eventlens.operators import sensors as so
 from eventlens.operators import text as tx
+from eventlens.session import checkpoint_root
 from eventlens.sources.ingest import (BEHAVIOR_COLUMNS, SENSOR_COLUMNS, parse_grades, parse_keyed_ticks,
                                       parse_sensor_readings, parse_user_behavior, rejected_rows, valid_rows)
 
@@ -207,3 +209,27 @@ def test_repeat_runs_time_bound_and_nulls(spark):
         .withColumn("arrival_ts", F.to_timestamp("arrival_ts")).withColumn("ip", F.lit("1.1.1.1"))
     firsts = sorted(r.first_msg_id for r in pt.repeated_message_alerts(pt.repeat_runs(df)).collect())
     assert firsts == [1]
+
+
+def test_extreme_times_neither_fail_nor_wrap(spark):
+    low, high = -2 ** 63, 2 ** 63 - 1
+    parsed = parse_user_behavior(_lines(spark, [f"1,2,3,pv,{low}", f"1,2,3,pv,{high}", "1,2,3,pv,0"], "recv_ts"))
+    assert [r.line_no for r in valid_rows(parsed, BEHAVIOR_COLUMNS).collect()] == [3]
+    lines = ["s,100,1", f"s,{low},2", f"s,{high},3", "s,101,4"]
+    classes = {r.line_no: (r["class"], r.t_ms) for r in so.lateness_classes(_readings(spark, lines), 15000, 3000, 60000).collect()}
+    assert classes[1] == ("on_time", 100_000) and classes[2][0] == "too_late" and classes[4][0] == "too_late"
+    assert classes[3] == ("on_time", so.LAST_SECOND * 1000)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    class Context:
+        master = "spark://somewhere:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext, conf = Context(), {}
+
+    with pytest.raises(ValueError):
+        checkpoint_root(Session())
