@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.plans import account_jobs, sensor_jobs
 from eventlens.sinks import jdbc
