@@ -6,9 +6,11 @@ shingles under one hash function and keeps them in text order; two documents agr
 only if they share those shingles in the same order. Every document has ``SKETCHES``
 sketches, and documents that agree on any of them become candidates.
 
-Equal word sequences are put together before that, and the members of a sketch's group
-are linked to two members, not to each other, so work grows with the group's size and
-not with its square. Candidates are verified by aligning the two shingle sequences.
+Equal word sequences are put together before that. Members of a sketch's group are first
+compared with two members, then with the one that most others agree with, and at last with
+all members that are still in another class. So no candidates are left out, but within a
+class work grows with its size and not with its square. Candidates are verified by aligning
+the two shingle sequences.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
 from eventlens.llm.words import mix, runs, slices, words
-from eventlens.session import scratch_path
+from eventlens.session import checkpointed, scratch_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -32,6 +34,8 @@ DRAWN = 5
 # Two documents of similarity 0.8 agree on a sketch with probability 0.8 ** 5 = 0.33, so
 # they miss all 24 once in 14,000 pairs; at 0.9, once in 10 ** 9.
 SKETCHES = 24
+# Bits in a document's bitmap, by which most unlike pairs are told without their texts.
+BITS = 256
 _FACTORS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -68,6 +72,16 @@ def sketch(shingles: np.ndarray, sketches: int = SKETCHES, drawn: int = DRAWN) -
     return out
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``BITS`` places, as 64-bit integers.
+
+    A shingle that only one of two documents has changes one bit, so their bitmaps never
+    differ in more bits than the documents differ in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Aligned shingles over all shingles of two labelled sequences; 0 if below ``least``.
 
@@ -96,34 +110,38 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY
 
 
 def sketches(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, content, keys): a digest of the word sequence, and the sketches.
+    """(doc_id, content, keys, size, bits): a digest of the word sequence, and the sketches.
 
     ``content`` is null without words; ``keys`` is empty below ``shingle`` words, where only
-    equal sequences are similar.
+    equal sequences are similar. ``size`` counts shingles and ``bits`` is their bitmap.
     """
 
     def scan(batches):
         for batch in slices(batches, "text"):
             found = words(batch.column("text"))
-            content, keys = [], []
+            content, keys, size, bits = [], [], [], []
             for i in range(len(batch)):
                 own = found.hash[found.text(i)]
+                shingles = labelled(own, shingle) if len(own) >= shingle else own[:0]
                 content.append(hashlib.md5(own.tobytes()).digest() if len(own) else None)
-                keys.append(sketch(labelled(own, shingle)).view(np.int64) if len(own) >= shingle else [])
+                keys.append(sketch(shingles).view(np.int64) if len(shingles) else [])
+                size.append(len(shingles))
+                bits.append(bitmap(shingles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "content", "keys"])
+                [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(size, pa.int32()), pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "content", "keys", "size", "bits"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, content binary, keys array<long>")
+        scan, "doc_id long, content binary, keys array<long>, size int, bits array<long>")
 
 
 def candidates(keyed: DataFrame) -> DataFrame:
     """Pairs (a < b) to verify among the documents of (doc_id, keys).
 
     In each group of documents that agree on a sketch, every one is paired with the one of
-    least id and with one drawn by the sketch's own hash. The groups of the other sketches
-    draw others, so a pair that one group leaves out meets in the next.
+    least id and with one drawn by the sketch's own hash. That connects most classes; the
+    pairs left out are found by ``divided_groups``.
     """
     rows = keyed.select("doc_id", F.explode("keys").alias("key"))
     groups = rows.groupBy("key").agg(
@@ -134,6 +152,47 @@ def candidates(keyed: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
+def divided_groups(keyed: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, members, main, own) for the members of all sketch groups with several classes.
+
+    ``roots`` (node, root) has the classes so far. ``members`` is the group's size, ``main``
+    its most frequent class, and ``own`` the member: struct(doc_id, class_id, size, bits).
+    """
+    known = keyed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    own = F.struct("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "size", "bits").alias("own")
+    rows = known.select(own, F.explode("keys").alias("key"))
+    groups = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.min("own.class_id").alias("least"), F.max("own.class_id").alias("most"),
+        F.mode("own.class_id").alias("main")).filter("least < most").select("key", "members", "main")
+    return rows.join(groups, "key")
+
+
+def _open_pairs(groups: DataFrame, others: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a < b) of ``groups`` and ``others`` (key, other) in different classes that can be similar."""
+    size, other = F.col("own.size"), F.col("other.size")
+    unlike = sum(F.bit_count(F.col("own.bits")[k].bitwiseXOR(F.col("other.bits")[k])) for k in range(BITS // 64))
+    possible = (F.least(size, other) >= similarity * F.greatest(size, other)) & (
+        unlike <= (size + other) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+    pairs = groups.join(others, (groups.key == others.key) & (F.col("own.class_id") != F.col("other.class_id")) & possible)
+    return pairs.select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b")).distinct()
+
+
+def pairs_with_busiest(groups: DataFrame) -> DataFrame:
+    """Open pairs of each group's members with the one that agrees with most documents.
+
+    An original agrees with its copies more often than they do with each other.
+    """
+    met = groups.groupBy("own.doc_id").agg(F.sum("members").alias("met"))
+    busiest = groups.join(met, F.col("own.doc_id") == met.doc_id).groupBy("key").agg(
+        F.max_by("own", F.struct("met", "own.doc_id")).alias("other"))
+    return _open_pairs(groups, busiest)
+
+
+def all_open_pairs(groups: DataFrame) -> DataFrame:
+    """All open pairs: one of two different classes at least isn't the group's main class."""
+    return _open_pairs(groups, groups.filter("own.class_id <> main").select("key", F.col("own").alias("other")))
+
+
 def verified(pairs: DataFrame, documents: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) whose documents align with at least ``similarity``."""
 
@@ -169,8 +228,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     firsts = spark.read.parquet(f"{folder}/firsts")
     distinct = keyed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     candidates(distinct).write.parquet(f"{folder}/pairs")
-    links = verified(spark.read.parquet(f"{folder}/pairs"), documents)
-    roots = components(links).withColumnRenamed("node", "first")
+    roots = components(verified(spark.read.parquet(f"{folder}/pairs"), documents))
+    for step in (pairs_with_busiest, all_open_pairs):
+        divided_groups(distinct, roots).write.parquet(f"{folder}/{step.__name__}/groups")
+        step(spark.read.parquet(f"{folder}/{step.__name__}/groups")).write.parquet(f"{folder}/{step.__name__}/pairs")
+        links = checkpointed(verified(spark.read.parquet(f"{folder}/{step.__name__}/pairs"), documents))
+        if not links.isEmpty():
+            roots = components(roots.toDF("a", "b").union(links))
+    roots = roots.withColumnRenamed("node", "first")
     classes = firsts.join(roots, "first", "left").select("content", F.coalesce("root", "first").alias("class_id"))
     return own.join(classes, "content", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).withColumn("kept", F.expr("doc_id = class_id"))

@@ -48,6 +48,18 @@ def test_classes_equal_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(root))
 
 
+def test_copies_of_an_original_that_comes_last(spark):
+    rng = random.Random(3)
+    original, texts = [f"w{i}" for i in range(300)], []
+    for i in range(300):  # like the original, but mostly not like each other
+        copy = list(original)
+        for k in rng.sample(range(5, 295), 4):
+            copy[k] = f"x{i}"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, original])], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(30000))
     docs = spark.createDataFrame(
