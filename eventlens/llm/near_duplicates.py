@@ -4,7 +4,8 @@ Documents are sequences of five-word shingles, each labelled with how often it o
 before, so that all labelled shingles of a document differ. A sketch draws several least
 shingles under one hash function and keeps them in text order; two documents agree on it
 only if they share those shingles in the same order. Every document has ``SKETCHES``
-sketches, and documents that agree on any of them become candidates.
+sketches, of fewer shingles if it is short, and documents that agree on any of them become
+candidates.
 
 Equal word sequences are put together before that. Members of a sketch's group are first
 compared with two members, then with the one that most others agree with, and at last with
@@ -31,9 +32,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Shingles in a sketch: more keep documents apart that only share a passage.
 DRAWN = 5
-# Two documents of similarity 0.8 agree on a sketch with probability 0.8 ** 5 = 0.33, so
-# they miss all 24 once in 14,000 pairs; at 0.9, once in 10 ** 9.
+# Two documents of similarity 0.8 agree on a sketch with probability 0.31 to 0.33, so they
+# miss all 24 once in 7,000 pairs at most; at 0.9, once in 10 ** 8.
 SKETCHES = 24
+# Texts of few shingles draw fewer: five of five and five of six would seldom or never agree.
+# Three of them agree with probability 0.4 or more, and miss all 24 once in 200,000 pairs.
+SHORT, SHORT_DRAWN = 40, 3
 # Bits in a document's bitmap, by which most unlike pairs are told without their texts.
 BITS = 256
 _FACTORS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
@@ -72,6 +76,15 @@ def sketch(shingles: np.ndarray, sketches: int = SKETCHES, drawn: int = DRAWN) -
     return out
 
 
+def sketch_keys(shingles: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """A document's sketches of either kind; similar documents always have one kind in common.
+
+    Those a little longer than ``SHORT`` have both, as they can resemble shorter and longer ones.
+    """
+    kinds = [sketch(shingles, drawn=SHORT_DRAWN)] if len(shingles) * similarity <= SHORT else []
+    return np.concatenate(kinds + ([sketch(shingles)] if len(shingles) > SHORT else []))
+
+
 def bitmap(shingles: np.ndarray) -> np.ndarray:
     """Whether an odd number of shingles falls on each of ``BITS`` places, as 64-bit integers.
 
@@ -124,7 +137,7 @@ def sketches(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
                 own = found.hash[found.text(i)]
                 shingles = labelled(own, shingle) if len(own) >= shingle else own[:0]
                 content.append(hashlib.md5(own.tobytes()).digest() if len(own) else None)
-                keys.append(sketch(shingles).view(np.int64) if len(shingles) else [])
+                keys.append(sketch_keys(shingles).view(np.int64) if len(shingles) else [])
                 size.append(len(shingles))
                 bits.append(bitmap(shingles))
             yield pa.RecordBatch.from_arrays(

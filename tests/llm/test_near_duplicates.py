@@ -60,6 +60,12 @@ def test_copies_of_an_original_that_comes_last(spark):
     assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_short_texts_with_a_word_more(spark):
+    texts = [" ".join(f"t{n}x{i}w{k}" for k in range(size)) for n, size in enumerate((8, 9, 10, 44, 54)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(i + 1000, t + " more") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {i + more: i for i in range(len(texts)) for more in (0, 1000)}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(30000))
     docs = spark.createDataFrame(
