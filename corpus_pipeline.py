@@ -16,7 +16,7 @@ from eventlens.llm.jobs import TOKENIZER
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import drop_near_duplicates
 from eventlens.llm.quality import fit_quality, keep_good
-from eventlens.llm.token_files import read_token_files, write_token_files
+from eventlens.llm.token_files import read_token_files, stored_order, write_token_files
 from eventlens.session import scratch_path
 from eventlens.sources.tables import read_table
 
@@ -42,9 +42,9 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write token files and list the documents in them."""
+    """Write token files in the order that the mix gave the documents, and list what they hold."""
     out = scratch_path(spark, "corpus-tokens")
-    write_token_files(docs, out, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(docs, out, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=stored_order())
     return read_token_files(spark, out)
 
 

@@ -1,6 +1,6 @@
 """Token ids of documents in compact binary files, and reading them back.
 
-A file is a row of segments. A segment holds whole documents, in ascending doc_id order:
+A file is a row of segments. A segment holds whole documents, in the order of the corpus:
 
     magic       4 bytes   ``PFR1``
     counts      3 x u32   documents, token ids, bytes of packed blocks
@@ -22,11 +22,11 @@ import functools
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.words import slices, span_hashes
@@ -242,11 +242,17 @@ def shared_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Write every document's ids, each closed by ``end_id``, to ``folder`` in doc_id order.
+def stored_order() -> list[Column]:
+    """The order in which the rows of a table read from files were written."""
+    path = F.col("_metadata.file_path")
+    return [F.length(path), path, F.col("_metadata.row_index")]
 
-    A null or empty text is its end id alone. Repeated doc_ids are written one after the
-    other. ``tokenizer`` is the path of a tokenizers file that every executor can open.
+
+def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, order: Sequence[Column] = ()) -> None:
+    """Write every document's ids, each closed by ``end_id``, to ``folder``, sorted by ``order``.
+
+    Without an ``order`` they are sorted by doc_id. A null or empty text is its end id alone.
+    ``tokenizer`` is the path of a tokenizers file that every executor can open.
     """
 
     def encode(batches):
@@ -270,7 +276,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         if held:
             yield closed()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    places = [column.alias(f"place{k}") for k, column in enumerate(order or [F.col("doc_id").cast("long")])]
+    keys = [f"place{k}" for k in range(len(places))]
+    ordered = (documents.select(F.col("doc_id").cast("long"), "text", *places).repartitionByRange(*keys)
+               .sortWithinPartitions(*keys, "text").select("doc_id", "text"))
     # A line of text is any bytes and a line feed, which here is the segment's last byte.
     (ordered.mapInArrow(encode, "segment binary")
      .select(F.expr("substring(segment, 1, length(segment) - 1)").cast("string"))
@@ -301,6 +310,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     found = files.mapInArrow(scan, "path string, doc_id long, start long, n_tokens long, ids_crc32 long")
-    totals = found.groupBy("path").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size"))
-    before = totals.select("path", (F.sum("size").over(Window.orderBy("first", "path")) - F.col("size")).alias("before"))
+    totals = found.groupBy("path").agg(F.sum("n_tokens").alias("size"))
+    before = totals.select("path", (F.sum("size").over(Window.orderBy(F.length("path"), "path")) - F.col("size")).alias("before"))
     return found.join(before, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
