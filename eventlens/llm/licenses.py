@@ -1,7 +1,8 @@
 """Finding licence notices: phrases by place, and templates by exact set similarity.
 
-A template is the set of words of a licence notice. A block of text (a line) matches if it
-holds at least ``CONTAINMENT`` of them. All matches are found without comparing every block
+A template is the set of words of a licence notice. A block of text matches if it holds at
+least ``CONTAINMENT`` of them. Blocks are lines, and for notices wrapped over several lines
+the words around each place where a notice may stand. All matches are found without comparing every block
 with every template: words are ordered by how rare they are in the corpus, and a block that
 matches must share one of the template's rarest words, must hold enough template words at
 all, and must still have enough of them from that word on.
@@ -24,6 +25,8 @@ from eventlens.llm.words import WORD_PATTERN
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # The part of a template's different words that a block must hold.
 CONTAINMENT = 0.9
+# Words that may stand between those of a wrapped notice, such as comment marks of each line.
+SLACK = 4
 # Sentences that name or open common licences.
 TEMPLATES = (
     ("agpl", "GNU Affero General Public License"),
@@ -58,6 +61,11 @@ def _different_words(text: str) -> list[str]:
     return sorted(set(re.findall(WORD_PATTERN, text.lower())))
 
 
+def _reach(text: str) -> int:
+    """How far from any of its words a template's notice may extend, in words."""
+    return len(re.findall(WORD_PATTERN, text.lower())) + SLACK
+
+
 def phrase_places(text: Column, phrase: str) -> Column:
     """The first word's number, from 0, of each place where the phrase's words stand in a row."""
     parts = phrase.split()
@@ -86,16 +94,13 @@ def template_index(documents: DataFrame, containment: float = CONTAINMENT) -> tu
         template = sorted(_different_words(text), key=ordered.index)
         needed = math.ceil(containment * len(template) - 1e-9)
         rows += [F.struct(F.lit(word).alias("word"), F.lit(place).alias("template_place"), F.lit(label).alias("label"),
-                          F.lit(needed).alias("needed"), F.lit(template).alias("template"))
+                          F.lit(needed).alias("needed"), F.lit(_reach(text)).alias("reach"), F.lit(template).alias("template"))
                  for place, word in enumerate(template[:len(template) - needed + 1])]
     return ordered, documents.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def matching_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, line, label, containment) for every line and template that match.
-
-    ``line`` counts from 0. A line that matches two templates of a label gives two rows.
-    """
+    """(doc_id, label, containment) for every template that a line or a wrapped notice matches."""
     ordered, index = template_index(documents, containment)
     prefixes = [r.word for r in index.select("word").distinct().collect()]
     possible = functools.reduce(Column.__or__, (F.col("block").contains(word) for word in sorted(prefixes)))
@@ -107,8 +112,28 @@ def matching_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> D
     # Words shared before this one, and those that still can be shared after it.
     most = F.least("place", "template_place") + 1 + F.least(length - F.col("place"), size - F.col("template_place")) - 1
     shared = F.size(F.array_intersect("template", "held"))
-    return (found.filter((length >= F.col("needed")) & (most >= F.col("needed"))).filter(shared >= F.col("needed"))
-            .select("doc_id", "line", "label", (shared / size).alias("containment"), "template").distinct().drop("template"))
+    lines = (found.filter((length >= F.col("needed")) & (most >= F.col("needed"))).filter(shared >= F.col("needed"))
+             .select("doc_id", "label", (shared / size).alias("containment")))
+    return lines.union(wrapped_notices(documents, index, prefixes)).distinct()
+
+
+def wrapped_notices(documents: DataFrame, index: DataFrame, prefixes: list[str]) -> DataFrame:
+    """(doc_id, label, containment) for every template found among neighbouring words, whatever the lines.
+
+    A notice holds one of its template's ``prefixes`` and lies within the template's reach of it.
+    """
+    most = max(_reach(text) for _, text in TEMPLATES)
+    possible = functools.reduce(Column.__or__, (folded(F.col("text")).contains(word) for word in sorted(prefixes)))
+    texts = documents.filter(F.col("text").contains("\n") & possible).select("doc_id", text_words(F.col("text")).alias("words"))
+    # Each prefix word with the words around it; ``before`` counts those ahead of it.
+    around = F.transform("words", lambda word, i: F.when(word.isin(prefixes), F.struct(
+        word.alias("word"), F.least(i, F.lit(most)).alias("before"),
+        F.slice("words", F.greatest(i - most, F.lit(0)) + 1, F.lit(2 * most + 1)).alias("near"))))
+    found = texts.select("doc_id", F.inline(F.array_compact(around))).join(F.broadcast(index), "word")
+    before = F.least("before", "reach")
+    notice = F.slice("near", F.col("before") - before + 1, before + F.col("reach") + 1)
+    shared = F.size(F.array_intersect("template", notice))
+    return found.filter(shared >= F.col("needed")).select("doc_id", "label", (shared / F.size("template")).alias("containment"))
 
 
 def license_scan(documents: DataFrame) -> DataFrame:
@@ -117,7 +142,7 @@ def license_scan(documents: DataFrame) -> DataFrame:
     ``n_base`` counts the places of all ``PHRASES``; ``first_word`` and ``last_word`` are the
     least and greatest of their word numbers. ``labels`` adds those of matching templates to
     the phrases' own. ``score`` is 1 with a phrase, else the greatest part of a template that
-    a line holds, else 0. A null or empty text has no words and no labels. Rows that repeat a
+    a block holds, else 0. A null or empty text has no words and no labels. Rows that repeat a
     doc_id share the templates found in any of them.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

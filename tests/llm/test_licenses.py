@@ -18,6 +18,19 @@ def test_phrases_and_templates(spark):
     assert license_scan(docs).count() == 10 and license_scan(docs.limit(0)).count() == 0
 
 
+def test_notices_wrapped_as_published(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    narrow = "\n".join(f" * {word}" for word in bsd.split())
+    far = mit.replace("\n", "\n" + "other words " * 20)
+    docs = spark.createDataFrame(list(enumerate([mit, bsd, "x y\n" * 50 + mit + "\n\n" + bsd, narrow, far])), "doc_id long, text string")
+    rows = {r.doc_id: (r.labels, r.score) for r in license_scan(docs).collect()}
+    assert rows == {0: ("mit", 1.0), 1: ("bsd", 1.0), 2: ("bsd,mit", 1.0), 3: ("bsd", 1.0), 4: ("", 0.0)}
+
+
 def test_filters_lose_no_matching_line(spark):
     import re
 
