@@ -6,6 +6,8 @@ behavior, ts)``. None of these results depends on the order of arrival but ``fir
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,12 @@ def recommend_items(rows: DataFrame, n: int = 5, factors: int = 8, rounds: int =
     if numbered.isEmpty():
         return rows.sparkSession.createDataFrame([], "user_id long, rank int, item_id long, score double")
     model = ALS(rank=factors, maxIter=rounds, implicitPrefs=True, seed=7, userCol="user_id_n", itemCol="item_id_n", ratingCol="interest").fit(numbered)
-    found = model.recommendForAllUsers(3 * n).select("user_id_n", F.inline("recommendations")).withColumnRenamed("rating", "score")
+    # Bought items can fill the top of a user's list, so it is longer than n by more than their
+    # number; doubling the length from one group of users to the next keeps the groups few.
+    users = checkpointed(numbered.groupBy("user_id_n").agg(F.count_if("bought").alias("items")).select(
+        "user_id_n", F.greatest(F.lit(2 * n), F.expr("shiftleft(1, length(bin(items)))")).alias("more")))
+    lists = [model.recommendForUserSubset(users.filter(F.col("more") == r.more), n + r.more) for r in users.select("more").distinct().collect()]
+    found = functools.reduce(DataFrame.union, lists).select("user_id_n", F.inline("recommendations")).withColumnRenamed("rating", "score")
     fresh = found.join(numbered.filter("bought").select("user_id_n", "item_id_n"), ["user_id_n", "item_id_n"], "left_anti")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     return (fresh.join(numbers["user_id"], "user_id_n").join(numbers["item_id"], "item_id_n").withColumn("rank", F.row_number().over(best))
