@@ -7,7 +7,9 @@ with every template: words are ordered by how rare they are in the corpus, and a
 matches must share one of the template's rarest words, must hold enough template words at
 all, and must still have enough of them from that word on.
 
-Only DataFrame functions are used, so everything runs inside the JVM.
+Texts are cut into words once. That pass finds the phrases, and keeps the few texts that hold
+enough words of any template for the search in blocks. Only DataFrame functions are used, so
+everything runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.words import WORD_PATTERN
+from eventlens.session import scratch_path
 
 # Phrases that name a licence wherever their words stand one after the other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -45,16 +48,13 @@ TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License"),
 )
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def folded(text: Column) -> Column:
-    return F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-
-
 def text_words(text: Column) -> Column:
     """The words of a text after A-Z were lower-cased; none for null."""
-    return F.regexp_extract_all(folded(text), F.lit(WORD_PATTERN), F.lit(0))
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), BETWEEN_WORDS), "")
 
 
 def _different_words(text: str) -> list[str]:
@@ -66,45 +66,59 @@ def _reach(text: str) -> int:
     return len(re.findall(WORD_PATTERN, text.lower())) + SLACK
 
 
-def phrase_places(text: Column, phrase: str) -> Column:
-    """The first word's number, from 0, of each place where the phrase's words stand in a row."""
+def _needed(template: list[str], containment: float) -> int:
+    return math.ceil(containment * len(template) - 1e-9)
+
+
+def phrase_places(phrase: str) -> Column:
+    """The first word's number, from 0, of each place in ``words`` where the phrase's words stand in a row."""
     parts = phrase.split()
-    words = text_words(text)
-    # Each word beside those that follow it; only texts with all parts somewhere get that far.
-    rows = F.arrays_zip(*(F.slice(words, k + 1, F.greatest(F.size(words), F.lit(1))).alias(f"w{k}") for k in range(len(parts))))
-    here = F.transform(rows, lambda row, i: F.when(
-        functools.reduce(Column.__and__, (row[f"w{k}"] == part for k, part in enumerate(parts))), i))
-    possible = functools.reduce(Column.__and__, (folded(text).contains(part) for part in parts))
-    return F.when(possible, F.array_compact(here)).otherwise(F.array().cast("array<int>"))
+    here = F.transform("words", lambda word, i: F.when(
+        functools.reduce(Column.__and__, [word == parts[0], *(F.get("words", i + k) == part for k, part in enumerate(parts[1:], 1))]), i))
+    held = functools.reduce(Column.__and__, (F.array_contains("words", part) for part in parts))
+    return F.when(held, F.array_compact(here)).otherwise(F.array().cast("array<int>"))
+
+
+def scanned(documents: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """(doc_id, n_words, a column of places per phrase label, held, text) from one pass over the texts.
+
+    ``held`` lists the template words of a text. ``text`` is null unless some template could match.
+    """
+    templates = [_different_words(text) for _, text in TEMPLATES]
+    every = sorted({word for template in templates for word in template})
+    cut = documents.select("doc_id", "text", text_words(F.col("text")).alias("words"))
+    found = cut.select("doc_id", "text", F.size("words").cast("long").alias("n_words"), F.array_intersect(F.lit(every), "words").alias("held"),
+                       *(phrase_places(phrase).alias(label) for phrase, label in PHRASES.items()))
+    enough = functools.reduce(Column.__or__, (
+        F.size(F.array_intersect(F.lit(template), "held")) >= _needed(template, containment) for template in templates))
+    return found.withColumn("text", F.when(enough, F.col("text")))
 
 
-def template_index(documents: DataFrame, containment: float = CONTAINMENT) -> tuple[list[str], DataFrame]:
+def template_index(texts: DataFrame, containment: float = CONTAINMENT) -> tuple[list[str], DataFrame]:
     """All template words from rare to common, and the rows by which blocks find templates.
 
-    Words are ordered by the number of texts that hold them. A block that misses none but
+    Words are ordered by the number of ``texts`` (held) that hold them. A block that misses none but
     the allowed words must share one of as many rarest ones and one more: the prefix. The
     index has a row per template and prefix word, so its size depends on the templates only.
     """
     every = sorted({w for _, text in TEMPLATES for w in _different_words(text)})
-    held = documents.select(F.explode(F.array_intersect(F.lit(every), text_words(F.col("text")))).alias("word"))
-    frequency = {r.word: r["count"] for r in held.groupBy("word").count().collect()}
+    frequency = {r.word: r["count"] for r in texts.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     ordered = sorted(every, key=lambda w: (frequency.get(w, 0), w))
     rows = []
     for label, text in TEMPLATES:
         template = sorted(_different_words(text), key=ordered.index)
-        needed = math.ceil(containment * len(template) - 1e-9)
+        needed = _needed(template, containment)
         rows += [F.struct(F.lit(word).alias("word"), F.lit(place).alias("template_place"), F.lit(label).alias("label"),
                           F.lit(needed).alias("needed"), F.lit(_reach(text)).alias("reach"), F.lit(template).alias("template"))
                  for place, word in enumerate(template[:len(template) - needed + 1])]
-    return ordered, documents.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    return ordered, texts.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
-def matching_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, label, containment) for every template that a line or a wrapped notice matches."""
-    ordered, index = template_index(documents, containment)
-    prefixes = [r.word for r in index.select("word").distinct().collect()]
-    possible = functools.reduce(Column.__or__, (F.col("block").contains(word) for word in sorted(prefixes)))
-    blocks = documents.select("doc_id", F.posexplode(F.split(folded(F.col("text")), "\n")).alias("line", "block")).filter(possible)
+def template_matches(texts: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """(doc_id, label, containment) for every template that a line or a wrapped notice of ``scanned`` texts matches."""
+    ordered, index = template_index(texts, containment)
+    possible = texts.filter("text is not null").select("doc_id", "text")
+    blocks = possible.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
     # The block's template words, in the common order.
     tokens = blocks.select("doc_id", "line", F.array_intersect(F.lit(ordered), text_words(F.col("block"))).alias("held"))
     found = tokens.select("*", F.posexplode("held").alias("place", "word")).join(F.broadcast(index), "word")
@@ -114,22 +128,26 @@ def matching_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> D
     shared = F.size(F.array_intersect("template", "held"))
     lines = (found.filter((length >= F.col("needed")) & (most >= F.col("needed"))).filter(shared >= F.col("needed"))
              .select("doc_id", "label", (shared / size).alias("containment")))
-    return lines.union(wrapped_notices(documents, index, prefixes)).distinct()
+    return lines.union(wrapped_notices(possible, index)).distinct()
+
+
+def matching_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """(doc_id, label, containment) for every template that a block of ``documents`` (doc_id, text) matches."""
+    return template_matches(scanned(documents, containment), containment)
 
 
-def wrapped_notices(documents: DataFrame, index: DataFrame, prefixes: list[str]) -> DataFrame:
+def wrapped_notices(texts: DataFrame, index: DataFrame) -> DataFrame:
     """(doc_id, label, containment) for every template found among neighbouring words, whatever the lines.
 
-    A notice holds one of its template's ``prefixes`` and lies within the template's reach of it.
+    A notice holds one of its template's prefix words and lies within the template's reach of it.
     """
-    most = max(_reach(text) for _, text in TEMPLATES)
-    possible = functools.reduce(Column.__or__, (folded(F.col("text")).contains(word) for word in sorted(prefixes)))
-    texts = documents.filter(F.col("text").contains("\n") & possible).select("doc_id", text_words(F.col("text")).alias("words"))
+    most, prefixes = max(_reach(text) for _, text in TEMPLATES), sorted({r.word for r in index.select("word").collect()})
+    cut = texts.filter(F.col("text").contains("\n")).select("doc_id", text_words(F.col("text")).alias("words"))
     # Each prefix word with the words around it; ``before`` counts those ahead of it.
     around = F.transform("words", lambda word, i: F.when(word.isin(prefixes), F.struct(
         word.alias("word"), F.least(i, F.lit(most)).alias("before"),
         F.slice("words", F.greatest(i - most, F.lit(0)) + 1, F.lit(2 * most + 1)).alias("near"))))
-    found = texts.select("doc_id", F.inline(F.array_compact(around))).join(F.broadcast(index), "word")
+    found = cut.select("doc_id", F.inline(F.array_compact(around))).join(F.broadcast(index), "word")
     before = F.least("before", "reach")
     notice = F.slice("near", F.col("before") - before + 1, before + F.col("reach") + 1)
     shared = F.size(F.array_intersect("template", notice))
@@ -145,15 +163,14 @@ def license_scan(documents: DataFrame) -> DataFrame:
     a block holds, else 0. A null or empty text has no words and no labels. Rows that repeat a
     doc_id share the templates found in any of them.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    places = {label: phrase_places(F.col("text"), phrase) for phrase, label in PHRASES.items()}
-    scanned = documents.select("doc_id", F.regexp_count(folded(F.col("text")), F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
-                               *(column.alias(label) for label, column in places.items()))
-    every = F.concat(*(F.col(f"`{label}`") for label in places))
-    base = F.array_compact(F.array(*(F.when(F.size(F.col(f"`{label}`")) > 0, F.lit(label)) for label in sorted(places))))
-    matches = matching_blocks(documents).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("part"))
+    folder = scratch_path(documents.sparkSession, "licenses")
+    scanned(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).write.parquet(folder)
+    texts = documents.sparkSession.read.parquet(folder)
+    every = F.concat(*(F.col(f"`{label}`") for label in PHRASES.values()))
+    base = F.array_compact(F.array(*(F.when(F.size(F.col(f"`{label}`")) > 0, F.lit(label)) for label in sorted(PHRASES.values()))))
+    matches = template_matches(texts).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("part"))
     none = F.array().cast("array<string>")
-    return scanned.select("doc_id", "n_words", every.alias("places"), base.alias("base")).join(matches, "doc_id", "left").select(
+    return texts.select("doc_id", "n_words", every.alias("places"), base.alias("base")).join(matches, "doc_id", "left").select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").cast("long").alias("first_word"),
         F.array_max("places").cast("long").alias("last_word"), F.array_join("base", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", F.coalesce("more", none))), ",").alias("labels"),

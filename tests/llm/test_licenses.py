@@ -47,3 +47,39 @@ def test_filters_lose_no_matching_line(spark):
                 if len(template & held) / len(template) >= least:
                     want.add((i, label))
         assert {(r.doc_id, r.label) for r in matching_blocks(docs, least).collect()} == want
+
+
+def test_phrases_and_wrapped_notices_equal_brute_force(spark):
+    import math
+    import random
+    import re
+
+    from eventlens.llm.licenses import CONTAINMENT, PHRASES, SLACK
+
+    cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    rng, texts = random.Random(8), []
+    pool = [w for t in [*PHRASES, *(t for _, t in TEMPLATES)] for w in t.split()]
+    for _ in range(250):  # made-up mixtures of whole notices, parts of them and other words
+        words = []
+        for _ in range(rng.randint(1, 5)):
+            words += rng.choice([rng.choice(TEMPLATES)[1].split(), rng.choice(list(PHRASES)).upper().split(), rng.sample(pool, 3), ["é", "x"] * rng.randint(1, 9)])
+            if rng.random() < 0.3:
+                words.pop(rng.randrange(len(words)))
+        texts.append("".join(w + rng.choice([" ", " ", " ", "\n", "\n * "]) for w in words))
+    rows = {r.doc_id: r for r in license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = cut(text)
+        places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        labels = {label for _, label in places}
+        for label, template in TEMPLATES:
+            needed, reach = math.ceil(CONTAINMENT * len(set(cut(template))) - 1e-9), len(cut(template)) + SLACK
+            blocks = [cut(line) for line in text.split("\n")]
+            if any(len(set(cut(template)) & set(block)) >= needed for block in blocks):
+                labels.add(label)
+            # A notice that lies within as many words as the template has is always found.
+            elif any(len(set(cut(template)) & set(words[k:k + reach - SLACK])) >= needed for k in range(len(words))):
+                assert label in rows[i].labels.split(","), text
+        row = rows[i]
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert (row.first_word, row.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places})) and labels <= set(filter(None, row.labels.split(",")))
