@@ -8,10 +8,11 @@ sketches, of fewer shingles if it is short, and documents that agree on any of t
 candidates.
 
 Equal word sequences are put together before that. Members of a sketch's group are first
-compared with two members, then with the one that most others agree with, and at last with
-all members that are still in another class. So no candidates are left out, but within a
-class work grows with its size and not with its square. Candidates are verified by aligning
-the two shingle sequences.
+compared with two members, then with its centre, the one that most others agree with. Members
+that are still in different classes can only be similar if they differ from the centre in the
+same places, so they meet over the rarest of their differences. No candidates are left out, but
+work grows with the size of a group and not with its square. Candidates are verified by
+aligning the two shingle sequences.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SKETCHES = 24
 SHORT, SHORT_DRAWN = 40, 3
 # Bits in a document's bitmap, by which most unlike pairs are told without their texts.
 BITS = 256
+# In documents of n and m shingles that are similar enough, this part of n + m differs at most.
+APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 _FACTORS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -166,44 +169,94 @@ def candidates(keyed: DataFrame) -> DataFrame:
 
 
 def divided_groups(keyed: DataFrame, roots: DataFrame) -> DataFrame:
-    """(key, members, main, own) for the members of all sketch groups with several classes.
+    """(key, members, doc_id) for the members of all sketch groups with several classes.
 
-    ``roots`` (node, root) has the classes so far. ``members`` is the group's size, ``main``
-    its most frequent class, and ``own`` the member: struct(doc_id, class_id, size, bits).
+    ``roots`` (node, root) has the classes so far; ``members`` is the group's size.
     """
     known = keyed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    own = F.struct("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "size", "bits").alias("own")
-    rows = known.select(own, F.explode("keys").alias("key"))
-    groups = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("members"), F.min("own.class_id").alias("least"), F.max("own.class_id").alias("most"),
-        F.mode("own.class_id").alias("main")).filter("least < most").select("key", "members", "main")
-    return rows.join(groups, "key")
-
+    rows = known.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), F.explode("keys").alias("key"))
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    return rows.drop("class_id").join(groups.filter("least < most").select("key", "members"), "key")
 
-def _open_pairs(groups: DataFrame, others: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a < b) of ``groups`` and ``others`` (key, other) in different classes that can be similar."""
-    size, other = F.col("own.size"), F.col("other.size")
-    unlike = sum(F.bit_count(F.col("own.bits")[k].bitwiseXOR(F.col("other.bits")[k])) for k in range(BITS // 64))
-    possible = (F.least(size, other) >= similarity * F.greatest(size, other)) & (
-        unlike <= (size + other) * ((1 - similarity) / (1 + similarity)) + 1e-6)
-    pairs = groups.join(others, (groups.key == others.key) & (F.col("own.class_id") != F.col("other.class_id")) & possible)
-    return pairs.select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b")).distinct()
 
-
-def pairs_with_busiest(groups: DataFrame) -> DataFrame:
-    """Open pairs of each group's members with the one that agrees with most documents.
+def spokes(groups: DataFrame) -> DataFrame:
+    """(a, b): each member of ``divided_groups`` with the centre of its group, which most documents agree with.
 
     An original agrees with its copies more often than they do with each other.
     """
-    met = groups.groupBy("own.doc_id").agg(F.sum("members").alias("met"))
-    busiest = groups.join(met, F.col("own.doc_id") == met.doc_id).groupBy("key").agg(
-        F.max_by("own", F.struct("met", "own.doc_id")).alias("other"))
-    return _open_pairs(groups, busiest)
+    met = groups.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    centres = groups.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    return groups.join(centres, "key").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
+def _with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+
+
+def differences(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """(centre, doc_id, similar, centre_size, size, changes, places) for each spoke (a, b).
 
+    ``changes`` counts the shingles that only one of the two documents has. ``places`` lists them in
+    an order that all spokes of a centre share: those the centre lacks first, as they are rare.
+    It stops where no similar document has to be found any more.
+    """
 
-def all_open_pairs(groups: DataFrame) -> DataFrame:
-    """All open pairs: one of two different classes at least isn't the group's main class."""
-    return _open_pairs(groups, groups.filter("own.class_id <> main").select("key", F.col("own").alias("other")))
+    def compare(batches):
+        for whole in batches:
+            for part in slices([whole], "text_b"):
+                one, two = words(part.column("text_a")), words(part.column("text_b"))
+                similar, sizes, changes, places = [], [], [], []
+                for i in range(len(part)):
+                    centre, own = labelled(one.hash[one.text(i)]), labelled(two.hash[two.text(i)])
+                    apart = np.concatenate([np.setdiff1d(own, centre), np.setdiff1d(centre, own)])
+                    most = max(len(own) * APART * (1 + 1 / SIMILARITY), len(apart) / 2 + APART * max(0, len(own) - len(centre)) / 2) + 2
+                    similar.append(alignment_similarity(centre, own) > 0)
+                    sizes.append((len(centre), len(own)))
+                    changes.append(len(apart))
+                    places.append(apart[:int(most)].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(similar, pa.bool_()), *(pa.array([s[k] for s in sizes], pa.int32()) for k in (0, 1)),
+                     pa.array(changes, pa.int32()), pa.array(places, pa.list_(pa.int64()))],
+                    names=["centre", "doc_id", "similar", "centre_size", "size", "changes", "places"])
+
+    return _with_texts(pairs, documents).mapInArrow(
+        compare, "centre long, doc_id long, similar boolean, centre_size int, size int, changes int, places array<long>")
+
+
+def meeting_pairs(compared: DataFrame, roots: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Pairs (a < b) in different classes that can be similar, from ``differences`` around common centres.
+
+    Let x and y differ from their centre in d and e shingles. They differ from each other in d + e
+    less twice those in common, so similar documents must have ``least`` of them in common, and then
+    share one among the first d - least + 1 and e - least + 1. One of them, y, isn't in the
+    centre's class, so e is large, and half of x's differences are enough. Where e is small
+    although the order of shingles kept y apart, y meets all others (place 0).
+    """
+    classes = roots.toDF("doc_id", "root")
+    of_centre = roots.toDF("centre", "centre_root")
+    known = compared.join(classes, "doc_id", "left").join(of_centre, "centre", "left").join(keyed.select("doc_id", "bits"), "doc_id").select(
+        "*", F.coalesce("root", "doc_id").alias("class_id"), (F.coalesce("root", "doc_id") != F.coalesce("centre_root", "centre")).alias("outside"))
+    close = F.col("changes") <= APART * (F.col("size") + F.col("centre_size")) + 1e-6
+    half = F.col("changes") - F.ceil((F.col("changes") + APART * (F.col("centre_size") - F.col("size"))) / 2 - 1e-6) + 1
+    far = F.floor(F.col("size") * APART * (1 + 1 / SIMILARITY) + 1e-6) + 1
+
+    def met(rows: DataFrame, length, everyone) -> DataFrame:
+        own = F.struct("doc_id", "class_id", "size", "changes", "bits").alias("own")
+        places = F.concat(F.when(everyone, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<long>")),
+                          F.slice("places", 1, F.greatest(length, F.lit(0)).cast("int")))
+        # Place 0 comes before all others, whoever has it.
+        return rows.select("centre", own, F.posexplode(places).alias("at", "place"), F.when(everyone, 0).otherwise(1).alias("first"))
+
+    x, y = met(known, half, F.lit(True)).alias("x"), met(known.filter("outside"), far, close).alias("y")
+    a, b = F.col("x.own"), F.col("y.own")
+    apart = APART * (a["size"] + b["size"]) + 1e-6
+    least = F.ceil((a["changes"] + b["changes"] - apart) / 2)
+    unlike = sum(F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k])) for k in range(BITS // 64))
+    possible = ((F.col("x.centre") == F.col("y.centre")) & (F.col("x.place") == F.col("y.place")) & (a["class_id"] != b["class_id"])
+                & (F.least(a["size"], b["size"]) >= SIMILARITY * F.greatest(a["size"], b["size"])) & (unlike <= apart)
+                & (F.col("x.at") + F.col("x.first") <= a["changes"] - least + 1) & (F.col("y.at") + F.col("y.first") <= b["changes"] - least + 1))
+    return x.join(y, possible).select(F.least(a["doc_id"], b["doc_id"]).alias("a"), F.greatest(a["doc_id"], b["doc_id"]).alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, documents: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
@@ -218,9 +271,7 @@ def verified(pairs: DataFrame, documents: DataFrame, shingle: int = SHINGLE, sim
                         for i in range(len(part))]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"))
+    return _with_texts(pairs, documents).mapInArrow(check, "a long, b long")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -229,8 +280,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     A class is a set of documents connected by links of similarity 0.8 or more; its id is
     its least doc_id, and that document is ``kept``. Documents without words (null, empty,
     punctuation only) are each a class of their own. Documents of under five words are
-    similar only if their words are equal. Repeated rows of one doc_id give one row.
+    similar only if their words are equal. Repeated rows of one doc_id give one row. Rows without
+    a doc_id can't be linked: each gives a row without a class, and is kept.
     """
+    nameless = documents.filter("doc_id is null").select(F.lit(None).cast("long"), F.lit(None).cast("long"), F.lit(True))
+    documents = documents.filter("doc_id is not null")
     spark = documents.sparkSession
     folder = scratch_path(spark, "near-duplicates")
     sketches(documents).write.parquet(f"{folder}/sketches")
@@ -242,19 +296,27 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     distinct = keyed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     candidates(distinct).write.parquet(f"{folder}/pairs")
     roots = components(verified(spark.read.parquet(f"{folder}/pairs"), documents))
-    for step in (pairs_with_busiest, all_open_pairs):
-        divided_groups(distinct, roots).write.parquet(f"{folder}/{step.__name__}/groups")
-        step(spark.read.parquet(f"{folder}/{step.__name__}/groups")).write.parquet(f"{folder}/{step.__name__}/pairs")
-        links = checkpointed(verified(spark.read.parquet(f"{folder}/{step.__name__}/pairs"), documents))
-        if not links.isEmpty():
-            roots = components(roots.toDF("a", "b").union(links))
+    divided_groups(distinct, roots).write.parquet(f"{folder}/groups")
+    differences(spokes(spark.read.parquet(f"{folder}/groups")), documents).write.parquet(f"{folder}/differences")
+    compared = spark.read.parquet(f"{folder}/differences")
+    roots = components(roots.toDF("a", "b").union(compared.filter("similar").select("centre", "doc_id")))
+    meeting_pairs(compared, roots, distinct).write.parquet(f"{folder}/meetings")
+    links = checkpointed(verified(spark.read.parquet(f"{folder}/meetings"), documents))
+    if not links.isEmpty():
+        roots = components(roots.toDF("a", "b").union(links))
     roots = roots.withColumnRenamed("node", "first")
     classes = firsts.join(roots, "first", "left").select("content", F.coalesce("root", "first").alias("class_id"))
     return own.join(classes, "content", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).withColumn("kept", F.expr("doc_id = class_id"))
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).withColumn("kept", F.expr("doc_id = class_id")).union(nameless)
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each near-duplicate class, in the same columns."""
+    """``documents`` with one document of each near-duplicate class, in the same columns.
+
+    Of several rows with its doc_id the one of least text stays (null before others). Rows without a
+    doc_id all stay.
+    """
     kept = near_duplicate_classes(documents).filter("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    least = F.min_by(F.struct(*documents.columns), F.struct(F.col("text").isNotNull(), "text")).alias("row")
+    one = documents.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(least)
+    return one.select("row.*").union(documents.filter("doc_id is null"))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from eventlens.llm.components import components
+from eventlens.llm import near_duplicates as nd
 from eventlens.llm.near_duplicates import alignment_similarity, drop_near_duplicates, labelled, near_duplicate_classes
 
 
@@ -60,6 +61,45 @@ def test_copies_of_an_original_that_comes_last(spark):
     assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {0}
 
 
+def _copies(count, length, most, seed=5):
+    """Texts made from one original that isn't among them, each with a few words changed or the end cut."""
+    rng, original = random.Random(seed), [f"w{i}" for i in range(length)]
+    texts = []
+    for i in range(count):
+        copy = list(original)
+        for k in rng.sample(range(length), rng.randint(1, most)):
+            copy[k] = f"x{rng.randrange(count)}"
+        texts.append(copy[:length - rng.choice([0, 0, 0, 6])])
+    return texts
+
+
+def _classes(texts):
+    """The class of each text by comparing all pairs."""
+    shingles, root = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts], list(range(len(texts)))
+    pairs = [(a, b) for a in root for b in root[:a] if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    while True:
+        before = list(root)
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            return root
+
+
+def test_copies_of_an_absent_original(spark):
+    texts = _copies(160, 40, 3) + _copies(160, 120, 6, 6)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(_classes(texts)))
+
+
+def test_pairs_grow_with_the_group_and_not_its_square(spark, monkeypatch):
+    counts, checked = [], nd.verified
+    monkeypatch.setattr(nd, "verified", lambda pairs, docs: counts.append(pairs.count()) or checked(pairs, docs))
+    for count in (250, 1000):
+        texts = [t for t in _copies(count, 60, 4)]
+        near_duplicate_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert len(counts) == 4 and counts[2] < 6 * counts[0] and counts[3] < 6 * max(counts[1], 100)
+
+
 def test_short_texts_with_a_word_more(spark):
     texts = [" ".join(f"t{n}x{i}w{k}" for k in range(size)) for n, size in enumerate((8, 9, 10, 44, 54)) for i in range(40)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(i + 1000, t + " more") for i, t in enumerate(texts)], "doc_id long, text string")
@@ -74,4 +114,7 @@ def test_odd_rows(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7, 8: 7}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 7]
+    nameless = docs.union(docs.limit(0).sparkSession.createDataFrame([(None, "one two", "i"), (None, None, "j"), (6, "a text", "k")], docs.schema))
+    assert near_duplicate_classes(nameless).filter("kept").count() == 8
+    assert {(r.doc_id, r.class_id) for r in drop_near_duplicates(nameless).filter("doc_id is null or doc_id = 6").collect()} == {(None, "i"), (None, "j"), (6, "k")}
     assert near_duplicate_classes(docs.limit(0)).count() == 0
