@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.session import checkpointed
 
+# Links in a file of each step's checkpoint.
+FILE_LINKS = 20_000
+
 
 def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
     """Hang neighbours of each node on the least node around it.
@@ -35,10 +38,27 @@ def components(links: DataFrame) -> DataFrame:
     shared checkpoint folder. Links of a node to itself and repeated links are ignored.
     """
     links = checkpointed(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    # A step never has more links than nodes or links before it, so files stay this full or emptier.
+    count, state = links.count(), None
+    if not count:
+        return links.toDF("node", "root")
+    files = count // FILE_LINKS + 1
     while True:
-        links = checkpointed(_towards_least(_towards_least(links, True), False))
+        links = checkpointed(_towards_least(_towards_least(links, True), False).coalesce(files))
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = now
+
+
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root), as ``components`` gives them, after more ``links`` (a long, b long).
+
+    Only the components that the links join are looked at again, each as a single node.
+    """
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(roots.toDF(end, f"{end}_root"), end, "left")
+    higher = components(ends.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
+    moved = roots.join(higher.toDF("root", "higher"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+    return moved.union(higher)

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import components
+from eventlens.llm.components import components, joined_components
 from eventlens.llm.words import mix, runs, slices, words
-from eventlens.session import checkpointed, scratch_path
+from eventlens.session import scratch_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -299,11 +299,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     divided_groups(distinct, roots).write.parquet(f"{folder}/groups")
     differences(spokes(spark.read.parquet(f"{folder}/groups")), documents).write.parquet(f"{folder}/differences")
     compared = spark.read.parquet(f"{folder}/differences")
-    roots = components(roots.toDF("a", "b").union(compared.filter("similar").select("centre", "doc_id")))
+    roots = joined_components(roots, compared.filter("similar").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
     meeting_pairs(compared, roots, distinct).write.parquet(f"{folder}/meetings")
-    links = checkpointed(verified(spark.read.parquet(f"{folder}/meetings"), documents))
-    if not links.isEmpty():
-        roots = components(roots.toDF("a", "b").union(links))
+    roots = joined_components(roots, verified(spark.read.parquet(f"{folder}/meetings"), documents))
     roots = roots.withColumnRenamed("node", "first")
     classes = firsts.join(roots, "first", "left").select("content", F.coalesce("root", "first").alias("class_id"))
     return own.join(classes, "content", "left").select(

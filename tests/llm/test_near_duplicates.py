@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from eventlens.llm.components import components
+from eventlens.llm.components import components, joined_components
 from eventlens.llm import near_duplicates as nd
 from eventlens.llm.near_duplicates import alignment_similarity, drop_near_duplicates, labelled, near_duplicate_classes
 
@@ -16,6 +16,9 @@ def test_components(spark):
             root[a] = root[b] = min(root[a], root[b])
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {x: r for x, r in root.items() if x != r}
+    first, more = (spark.createDataFrame(part, "a long, b long") for part in (links[::2], links[1::2]))
+    assert {r.node: r.root for r in joined_components(components(first), more).collect()} == {x: r for x, r in root.items() if x != r}
+    assert joined_components(components(first), more.limit(0)).count() == components(first).count()
 
 
 def test_alignment_respects_order():
