@@ -237,28 +237,41 @@ def unique_visitors_sketch(valid: DataFrame, lg_config_k: int = 16, size: int =
     return est.select(hour_text(F.col("window_end")).alias("window_end"), F.col("uv_estimate").cast("bigint"))
 
 
+def overlapping_counts(panes: DataFrame, keys: list[str], size: int, slide: int) -> DataFrame:
+    """``(*keys, end, count)`` of sliding windows from counts ``(*keys, pane, n)``, for windows with any row.
+
+    A pane's rows enter at the window that ends with it and leave ``size / slide`` windows later. The
+    running sum of these changes is the count of all windows up to the next change, so a window costs
+    its output row only, however many panes it covers. A key has one row here per pane and change.
+    """
+    if size % slide:
+        raise ValueError("size must be a multiple of slide")
+    enters = panes.select(*keys, (F.col("pane") + slide).alias("end"), "n")
+    leaves = panes.select(*keys, (F.col("pane") + slide + size).alias("end"), (-F.col("n")).alias("n"))
+    changes = enters.union(leaves).groupBy(*keys, "end").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy(*keys).orderBy("end")
+    held = changes.select(*keys, "end", F.sum("n").over(order).alias("count"), F.lead("end").over(order).alias("next"))
+    ends = F.sequence(F.col("end"), F.col("next") - slide, F.lit(slide).cast("bigint"))
+    return held.filter("count > 0").select(*keys, F.explode(ends).alias("end"), "count")
+
+
 def channel_behavior_counts(events: DataFrame, size_ms: int = 3_600_000, slide_ms: int = 10_000,
                             drop: str = "UNINSTALL") -> DataFrame:
     """Rows per channel, behaviour and sliding window, without ``drop`` behaviours.
 
-    With 360 windows per row, copying rows into windows is the cost. Rows are
-    first counted per ``slide``-long pane; each pane count then goes to the
-    ``size / slide`` windows that contain the pane and is summed there. Every
-    row is counted; null channel or behaviour is its own group.
+    Rows are counted per ``slide``-long pane first, and windows by how they change from
+    one to the next. Every row is counted; null channel or behaviour is its own group.
     Returns ``(window_start, window_end, channel, behavior, count)`` with times as
     'yyyy-MM-dd HH:mm:ss.S' text.
     """
-    if size_ms % slide_ms:
-        raise ValueError("size must be a multiple of slide")
     kept = drop_behavior(events.select("channel", "behavior", "ts"), drop)
-    pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_ms).cast("bigint"))
-    panes = kept.groupBy("channel", "behavior", pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
-    ends = F.sequence(F.col("pane") + slide_ms, F.col("pane") + size_ms, F.lit(slide_ms).cast("bigint"))
-    windows = (
-        panes.select("channel", "behavior", "n", F.explode(ends).alias("end_ms"))
-        .groupBy("end_ms", "channel", "behavior")
-        .agg(F.sum("n").alias("count"))
-    )
+    panes = kept.groupBy("channel", "behavior", pane_start(F.col("ts"), slide_ms).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    return channel_windows(panes, size_ms, slide_ms)
+
+
+def channel_windows(panes: DataFrame, size_ms: int = 3_600_000, slide_ms: int = 10_000) -> DataFrame:
+    """Channel counts per sliding window, with its bounds as text, from those per pane."""
+    windows = overlapping_counts(panes, ["channel", "behavior"], size_ms, slide_ms).withColumnRenamed("end", "end_ms")
     return windows.select(
         java_timestamp_text(F.timestamp_millis(F.col("end_ms") - size_ms)).alias("window_start"),
         java_timestamp_text(F.timestamp_millis("end_ms")).alias("window_end"),

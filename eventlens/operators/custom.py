@@ -13,7 +13,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,20 +67,11 @@ def _in_windows(df: DataFrame, ts: str, size: int, slide: int) -> DataFrame:
     return df.withColumn("window_end", F.explode(ends))
 
 
-def window_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide: int,
-                     create: Callable[[], object], add: Callable[[object, dict], object],
-                     merge: Callable[[object, object], object], result: Callable[[object], object],
-                     result_type: T.DataType) -> DataFrame:
-    """A caller-defined mergeable aggregate per key and sliding event-time window.
+def folded(df: DataFrame, group: list[str], create: Callable[[], object], add: Callable[[object, dict], object]) -> DataFrame:
+    """``(*group, _acc)``: each task's rows folded into one accumulator per group, or a few.
 
-    ``ts`` is in epoch units (``size`` and ``slide`` in the same units). Each task folds its
-    rows into one accumulator per (key, window) with ``create``/``add`` and passes them on
-    whenever ``TASK_ACCUMULATORS`` have gathered; ``merge`` combines them after the shuffle.
-    Returns ``(*keys, window_end, value)``.
+    A task passes its accumulators on whenever ``TASK_ACCUMULATORS`` have gathered.
     """
-    windows = _in_windows(df, ts, size, slide)
-    group = [*keys, "window_end"]
-    fields = [windows.schema[c] for c in group]
 
     def fold(rows):
         held: dict = {}
@@ -96,15 +87,49 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide:
         for key, found in held.items():
             yield {**dict(zip(group, key)), "_acc": pickle.dumps(found)}
 
+    return _map_rows(df, fold, T.StructType([*(df.schema[c] for c in group), T.StructField("_acc", T.BinaryType())]))
+
+
+def merged(partial: DataFrame, group: list[str], merge: Callable[[object, object], object],
+           result: Callable[[object], object] | None = None, result_type: T.DataType | None = None) -> DataFrame:
+    """One row per group of ``(*group, _acc)``: its accumulators merged, or with ``result`` its ``value``."""
+    out = T.StructField("value", result_type) if result else T.StructField("_acc", T.BinaryType())
+
     def combine(rows):
         for key, parts in groupby(rows, lambda row: tuple(row[c] for c in group)):
             found = pickle.loads(next(parts)["_acc"])
             for part in parts:
                 found = merge(found, pickle.loads(part["_acc"]))
-            yield {**dict(zip(group, key)), "value": result(found)}
+            yield {**dict(zip(group, key)), out.name: result(found) if result else pickle.dumps(found)}
+
+    return _map_rows(_together(partial.select(*group, "_acc"), group, []), combine, T.StructType([*(partial.schema[c] for c in group), out]))
+
 
-    partial = _map_rows(windows, fold, T.StructType([*fields, T.StructField("_acc", T.BinaryType())]))
-    return _map_rows(_together(partial, group, []), combine, T.StructType([*fields, T.StructField("value", result_type)]))
+def window_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide: int,
+                     create: Callable[[], object], add: Callable[[object, dict], object],
+                     merge: Callable[[object, object], object], result: Callable[[object], object],
+                     result_type: T.DataType) -> DataFrame:
+    """A caller-defined mergeable aggregate per key and sliding event-time window.
+
+    ``ts`` is in epoch units (``size`` and ``slide`` in the same units). Rows are folded with
+    ``create``/``add`` per key and pane of ``slide`` units; a window merges the accumulators of
+    its panes. Returns ``(*keys, window_end, value)``.
+    """
+    panes = df.withColumn("pane", pane_start(F.col(ts).cast("bigint"), slide))
+    return windows_of_panes(folded(panes, [*keys, "pane"], create, add), keys, size, slide, merge, result, result_type)
+
+
+def windows_of_panes(panes: DataFrame, keys: list[str], size: int, slide: int, merge: Callable[[object, object], object],
+                     result: Callable[[object], object], result_type: T.DataType, missed: str | None = None,
+                     wanted: Callable[[str], Column] | None = None) -> DataFrame:
+    """``(*keys, window_end, value)`` from accumulators ``(*keys, pane, _acc)``.
+
+    The column ``missed`` counts the first windows of a pane that its rows came too late for.
+    ``wanted`` picks windows by their end.
+    """
+    ends = pane_window_ends(F.col("pane"), size, slide, F.col(missed) if missed else None)
+    windows = panes.select(*keys, "_acc", F.explode(ends).alias("window_end"))
+    return merged(windows.filter(wanted("window_end")) if wanted else windows, [*keys, "window_end"], merge, result, result_type)
 
 
 def window_process(df: DataFrame, keys: list[str], ts: str, size: int, slide: int,

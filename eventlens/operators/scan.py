@@ -2,11 +2,11 @@
 
 ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to one task, and an
 unkeyed running total sends the whole table to one task. Here a key with many rows is cut
-into stretches of its order first. The cut points come from one sample of fixed size, so
-every part of the plan sees the same stretches and nothing has to be cached. Each stretch
+into stretches of its order first. The cut points are fetched once, so every part of the plan
+sees the same stretches and nothing has to be cached. Each stretch
 is aggregated by a window of its own; what earlier stretches of the key contribute, the
-carry, comes from a grouped aggregate per stretch. There are at most ``num_ranges`` cut
-points, so the carry table is small whatever the number of rows, and it is broadcast.
+carry, comes from a grouped aggregate per stretch. There is at most one cut point for every
+``STRETCH_ROWS`` rows, whatever the number of tasks, so the carry table is small and is broadcast.
 
 Supported operations (``op``):
 
@@ -20,15 +20,14 @@ Supported operations (``op``):
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Sampled rows per range: a key is cut after every so many of its own.
-SAMPLE_PER_RANGE = 50
+# A key is cut after about every so many of its rows.
+STRETCH_ROWS = 250_000
 _OPS = ("count", "sum", "max", "min", "first", "prev")
 _CUTS, _PART, _SOME = "_scan_cuts", "_scan_part", "_scan_some"
 
@@ -53,16 +52,28 @@ def _out_type(agg: Agg, schema: T.StructType) -> T.DataType:
     return source
 
 
-def _cut_points(df: DataFrame, keys: list[str], order: list[str], place: Column, ranges: int) -> dict[tuple, list]:
-    """Where to cut each key that has more than one range's share of the rows."""
-    drawn = df.select(*keys, place.alias("_place")).filter("_place is not null") if len(order) == 1 else df.select(
-        *keys, place.alias("_place"), *[F.col(o).alias(f"_order{i}") for i, o in enumerate(order)]).filter("_place is not null")
-    sample = drawn.orderBy(F.xxhash64(*drawn.columns)).limit(ranges * SAMPLE_PER_RANGE).select(*keys, "_place").collect()
-    places = defaultdict(list)
-    for row in sample:
-        places[tuple(row)[:-1]].append(row[-1])
-    cuts = {key: sorted(set(sorted(found)[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE])) for key, found in places.items()}
-    return {key: found for key, found in cuts.items() if found}
+def _cut_points(df: DataFrame, keys: list[str], place: Column, stretch: int) -> dict[tuple, list]:
+    """Where to cut each key that has more than ``stretch`` rows, by approximate quantiles of its places.
+
+    Tables without such a key are counted once and no more.
+    """
+    placed = df.select(*keys, place.alias("_place")).filter("_place is not null")
+    counts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > stretch).collect()
+    if not counts:
+        return {}
+    parts = max(row._n for row in counts) // stretch + 1
+    names = [f"_hot{i}" for i in range(len(keys))]
+    same = F.lit(True)
+    for key, name in zip(keys, names):
+        same = same & F.col(key).eqNullSafe(F.col(name))
+    fields = [T.StructField(n, placed.schema[k].dataType) for n, k in zip(names, keys)]
+    hot = df.sparkSession.createDataFrame([tuple(row) for row in counts], T.StructType([*fields, T.StructField("_n", T.LongType())]))
+    # Every key gets as many quantiles as the largest needs and keeps those that it needs itself.
+    quantiles = F.percentile_approx("_place", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))
+    step = F.greatest(F.lit(1), F.expr(f"bigint({parts}) div (_n div {stretch} + 1)"))
+    found = (placed.join(F.broadcast(hot), same).groupBy(*keys, "_n").agg(quantiles.alias("_cuts"))
+             .select(*keys, F.array_distinct(F.filter("_cuts", lambda x, i: (i + 1) % step == 0)).alias("_cuts")).collect())
+    return {tuple(row)[:-1]: sorted(row._cuts) for row in found if row._cuts}
 
 
 def _segment(agg: Agg, order: list[str]) -> Column:
@@ -96,26 +107,17 @@ def _total(agg: Agg, ordered, row: Column) -> Column:
     return F.when(earlier & (row == 1), carry).otherwise(F.lag(agg.col).over(ordered))
 
 
-def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], num_ranges: int | None = None) -> DataFrame:
-    """Add inclusive running aggregates per key in ``order`` (which must be unique per key).
-
-    ``keys`` may be empty for one running aggregate over the whole table. Null keys are a
-    key of their own.
-    """
-    spark, schema = df.sparkSession, df.schema
-    ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first = F.col(order[0])
-    place = F.unix_micros(first) if isinstance(schema[order[0]].dataType, T.TimestampType) else first
-    place_type = T.LongType() if isinstance(schema[order[0]].dataType, T.TimestampType) else schema[order[0]].dataType
-    cuts = _cut_points(df, keys, order, place, ranges)
+def _with_carries(df: DataFrame, keys: list[str], order: list[str], place: Column, aggs: list[Agg], cuts: dict[tuple, list]) -> DataFrame:
+    """``df`` with the stretch of each row and what the key's earlier stretches contribute to it."""
     names = [f"_scan_key{i}" for i in range(len(keys))]
+    place_type = T.LongType() if isinstance(df.schema[order[0]].dataType, T.TimestampType) else df.schema[order[0]].dataType
     same = F.lit(True)
     for key, name in zip(keys, names):
         same = same & F.col(key).eqNullSafe(F.col(name))
-    types = [T.StructField(n, schema[k].dataType) for n, k in zip(names, keys)] + [T.StructField(_CUTS, T.ArrayType(place_type))]
+    types = [T.StructField(n, df.schema[k].dataType) for n, k in zip(names, keys)] + [T.StructField(_CUTS, T.ArrayType(place_type))]
     if keys:
         # At most one row per cut point, since only keys with one are listed.
-        hot = spark.createDataFrame([(*key, found) for key, found in cuts.items()], T.StructType(types))
+        hot = df.sparkSession.createDataFrame([(*key, found) for key, found in cuts.items()], T.StructType(types))
         marked = df.join(F.broadcast(hot), same, "left").drop(*names)
     else:
         marked = df.withColumn(_CUTS, F.lit(cuts.get((), [])).cast(T.ArrayType(place_type)))
@@ -126,7 +128,27 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], n
         parted.filter(F.col(_CUTS).isNotNull()).groupBy(*keys, _PART).agg(*[_segment(a, order) for a in aggs])
         .select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(_PART).alias("_carry_part"), F.max(F.lit(True)).over(before).alias(_SOME),
                 *[_over(a.op, F.col(f"_seg_{a.out}"), before).alias(f"_carry_{a.out}") for a in aggs]))
-    joined = parted.join(F.broadcast(carry), same & (F.col(_PART) == F.col("_carry_part")), "left")
+    return parted.join(F.broadcast(carry), same & (F.col(_PART) == F.col("_carry_part")), "left")
+
+
+def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], num_ranges: int | None = None) -> DataFrame:
+    """Add inclusive running aggregates per key in ``order`` (which must be unique per key and begin
+    with a number or a time).
+
+    ``keys`` may be empty for one running aggregate over the whole table. Null keys are a
+    key of their own. ``num_ranges`` cuts the table into about so many stretches instead of
+    those of ``STRETCH_ROWS`` rows.
+    """
+    schema = df.schema
+    stretch = max(1, df.count() // num_ranges) if num_ranges else STRETCH_ROWS
+    first = F.col(order[0])
+    place = F.unix_micros(first) if isinstance(schema[order[0]].dataType, T.TimestampType) else first
+    cuts = _cut_points(df, keys, place, stretch)
+    if cuts:
+        joined = _with_carries(df, keys, order, place, aggs, cuts)
+    else:
+        none = [F.lit(None).cast(_out_type(a, schema)).alias(f"_carry_{a.out}") for a in aggs]
+        joined = df.select("*", F.lit(0).alias(_PART), F.lit(None).cast("boolean").alias(_SOME), *none)
     ordered = Window.partitionBy(*keys, _PART).orderBy(*order)
     row = F.row_number().over(ordered).cast("long")
     return joined.select(*df.columns, *[_total(a, ordered, row).cast(_out_type(a, schema)).alias(a.out) for a in aggs])

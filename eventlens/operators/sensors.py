@@ -213,27 +213,44 @@ def arrival_sliding_min(readings: DataFrame, size: str = "15 seconds", slide: st
     ).select("id", F.col("w.start").alias("window_start"), "temperature", "ts")
 
 
-def session_min(readings: DataFrame, gap_s: int = 10, num_ranges: int | None = None) -> DataFrame:
-    """Lowest temperature per sensor session; a reading at most ``gap_s`` after the
-    previous one (by event time) joins its session.
+def _sessions(rows: DataFrame, order: list[str], first: str, reach: str, gap_s: int, num_ranges: int | None) -> DataFrame:
+    """Number each sensor's ``rows``, in ``order``, by the sessions they belong to.
 
-    Session boundaries come from two running scans per sensor in event-time order
-    (previous ts, then a running count of session starts), so a busy sensor is
-    spread over many tasks instead of being sorted in one.
+    A row begins a session if its ``first`` second lies more than ``gap_s`` after the ``reach`` of the row
+    before. Both scans are spread over many tasks for a busy sensor.
     """
+    with_prev = running(rows, ["id"], order, [Agg("before", "prev", reach)], num_ranges)
+    is_start = F.when(F.col("before").isNull() | (F.col(first) - F.col("before") > gap_s), 1).otherwise(0)
+    return running(with_prev.withColumn("is_start", is_start), ["id"], order, [Agg("session", "sum", "is_start")], num_ranges)
+
+
+def session_pieces(readings: DataFrame, gap_s: int = 10, num_ranges: int | None = None) -> DataFrame:
+    """The sessions of some of the readings, with what it takes to join them with those of others:
+    ``(id, first, last, nan, low, newest)``."""
     base = readings.select("line_no", "arrival_ts", "id", "ts", "temperature")
-    order = ["ts", "arrival_ts", "line_no"]
-    with_prev = running(base, ["id"], order, [Agg("prev_ts", "prev", "ts")], num_ranges)
-    starts = with_prev.withColumn(
-        "is_start", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_s), 1).otherwise(0)
-    )
-    numbered = running(starts, ["id"], order, [Agg("session", "sum", "is_start")], num_ranges)
-    return numbered.groupBy("id", "session").agg(
-        F.min("ts").alias("session_start"),
-        (F.max("ts") + F.lit(gap_s)).alias("session_end"),
-        nan_min("temperature").alias("temperature"),
-        F.max_by(F.col("ts"), arrival()).alias("ts"),
-    ).drop("session")
+    return _sessions(base, ["ts", "arrival_ts", "line_no"], "ts", "ts", gap_s, num_ranges).groupBy("id", "session").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.max(F.isnan("temperature").cast("int")).alias("nan"),
+        F.min("temperature").alias("low"), F.max(F.struct("arrival_ts", "line_no", "ts")).alias("newest")).drop("session")
+
+
+def finished_sessions(pieces: DataFrame) -> DataFrame:
+    """``(id, session_start, session_end, temperature, ts)`` of pieces that are whole sessions; ends are ``last``."""
+    value = F.when(F.col("nan") == 1, float("nan")).otherwise(F.col("low"))
+    return pieces.select("id", F.col("first").alias("session_start"), F.col("last").alias("session_end"), value.alias("temperature"), "newest.ts")
+
+
+def joined_sessions(pieces: DataFrame, gap_s: int = 10, num_ranges: int | None = None) -> DataFrame:
+    """Pieces that lie at most ``gap_s`` apart, or overlap, put together."""
+    order = ["first", "last", "newest"]
+    reached = running(pieces, ["id"], order, [Agg("reach", "max", "last")], num_ranges)
+    return _sessions(reached, order, "first", "reach", gap_s, num_ranges).groupBy("id", "session").agg(
+        *(f(c).alias(c) for c, f in (("first", F.min), ("last", F.max), ("nan", F.max), ("low", F.min), ("newest", F.max)))).drop("session")
+
+
+def session_min(readings: DataFrame, gap_s: int = 10, num_ranges: int | None = None) -> DataFrame:
+    """Lowest temperature per sensor session; a reading at most ``gap_s`` after the
+    previous one (by event time) joins its session, which ends ``gap_s`` after its last."""
+    return finished_sessions(session_pieces(readings, gap_s, num_ranges)).withColumn("session_end", F.col("session_end") + gap_s)
 
 
 def count_window_min(readings: DataFrame, n: int = 10, num_ranges: int | None = None) -> DataFrame:

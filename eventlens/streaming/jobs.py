@@ -15,12 +15,17 @@ boundaries:
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.hashing import DEFAULT_BITMAP_BITS, bitmap_offset
 from eventlens.operators import clickstream as cs
+from eventlens.operators import custom
 from eventlens.operators import feeds as fd
 from eventlens.operators import patterns as pt
 from eventlens.operators import sensors as so
@@ -41,6 +46,7 @@ from eventlens.sources.ingest import (
     valid_rows,
     write_ingest,
 )
+from eventlens.streaming import keyed
 from eventlens.streaming.runner import CLOCK, BatchTables, Windows, closing, file_stream, run_batches, run_windows
 
 LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("recv_ts", T.TimestampType()),
@@ -380,13 +386,7 @@ def channel_counts_stream(spark: SparkSession, source: str, out: str) -> DataFra
              .trigger(availableNow=True).start())
     query.awaitTermination()
     latest = tables.read("panes").groupBy("channel", "behavior", "pane").agg(F.max("n").alias("n"))
-    ends = F.sequence(F.col("pane") + 10_000, F.col("pane") + 3_600_000, F.lit(10_000).cast("bigint"))
-    windows = latest.select("channel", "behavior", "n", F.explode(ends).alias("end_ms")).groupBy(
-        "end_ms", "channel", "behavior").agg(F.sum("n").alias("count"))
-    from eventlens.functions.render import java_timestamp_text
-    return windows.select(java_timestamp_text(F.timestamp_millis(F.col("end_ms") - 3_600_000)).alias("window_start"),
-                          java_timestamp_text(F.timestamp_millis("end_ms")).alias("window_end"),
-                          "channel", "behavior", F.col("count").cast("bigint"))
+    return cs.channel_windows(latest)
 
 
 def word_count_stream(spark: SparkSession, source: str, out: str, upsert=None) -> DataFrame:
@@ -487,6 +487,135 @@ def sensor_window_max_stream(spark: SparkSession, source: str, out: str) -> Data
     return _sensor_windows(spark, source, out, True, 5, 1, 0, partial, Windows(_SENSOR_WINDOW, merge, results))
 
 
+def sensor_session_min_stream(spark: SparkSession, source: str, out: str, gap_s: int = 10) -> DataFrame:
+    """Lowest temperature per sensor session. No reading is too late for one.
+
+    Each batch appends the sessions of its own readings to the table ``pieces`` and rewrites
+    nothing. Reading joins them, so a late reading may extend a session or make one of two.
+    """
+    tables, ckpt = _setup(spark, out)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        r = _ingested(tables, batch_id, parse_sensor_readings(batch, trim=False), SENSOR_COLUMNS)
+        tables.write("pieces", batch_id, so.session_pieces(r, gap_s))
+
+    run_batches(file_stream(spark, source, SENSOR_LINE_SCHEMA), process, ckpt)
+    sessions = so.joined_sessions(tables.read("pieces").drop("batch_id"), gap_s)
+    return so.finished_sessions(sessions).withColumn("session_end", F.col("session_end") + gap_s)
+
+
+# --- state per key, and callers' functions ---------------------------------------------
+
+_READING = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("id", T.StringType()),
+                         T.StructField("ts", T.LongType()), T.StructField("temperature", T.DoubleType())])
+
+
+def _lower(a: float, b: float) -> float:
+    return a if math.isnan(a) else b if math.isnan(b) else min(a, b)
+
+
+def _readings_in_order(spark: SparkSession, source: str) -> DataFrame:
+    lines = file_stream(spark, source, SENSOR_LINE_SCHEMA)
+    valid = valid_rows(parse_sensor_readings(lines, trim=False), SENSOR_COLUMNS)
+    return valid.select(*_READING.fieldNames(), F.unix_micros("arrival_ts").alias("arrival_us"))
+
+
+def _appended(spark: SparkSession, out: str, stream: DataFrame) -> DataFrame:
+    """The rows of ``stream``, written batch by batch and read back."""
+    tables, ckpt = _setup(spark, out)
+    run_batches(stream, lambda batch, batch_id: tables.write("rows", batch_id, batch), ckpt)
+    return tables.read("rows").drop("batch_id")
+
+
+def lowest_so_far(held: dict, row: dict) -> dict:
+    """A reading with the lowest temperature up to it; NaN once there was one."""
+    return {**row, "temperature": _lower(held["temperature"], row["temperature"])}
+
+
+def keyed_reduce_stream(spark: SparkSession, source: str, out: str, fn=lowest_so_far, key: str = "id") -> DataFrame:
+    """``fn(value so far, reading)`` after every reading of a ``key``, by default each sensor's lowest temperature."""
+    return _appended(spark, out, keyed.keyed_reduce_stream(_readings_in_order(spark, source), [key], ["arrival_us", "line_no"], fn, _READING))
+
+
+def sensor_count_window_min_stream(spark: SparkSession, source: str, out: str, n: int = 10) -> DataFrame:
+    """Lowest temperature of every ``n`` successive readings of a sensor, emitted with the last of them."""
+    state = T.StructType([T.StructField("readings", T.LongType()), T.StructField("low", T.DoubleType())])
+    result = T.StructType([T.StructField("id", T.StringType()), T.StructField("block", T.LongType()),
+                           T.StructField("temperature", T.DoubleType()), T.StructField("ts", T.LongType())])
+
+    def step(held, row):
+        count = held["readings"] if held else 0
+        low = _lower(held["low"], row["temperature"]) if count % n else row["temperature"]
+        full = {"id": row["id"], "block": count // n, "temperature": low, "ts": row["ts"]} if (count + 1) % n == 0 else None
+        return {"readings": count + 1, "low": low}, full
+
+    return _appended(spark, out, keyed.keyed_steps(_readings_in_order(spark, source), ["id"], ["arrival_us", "line_no"], step, state, result))
+
+
+@dataclass(frozen=True)
+class Aggregate:
+    """A caller's mergeable aggregate: an empty value, adding a row, merging two values, and the result."""
+
+    create: Callable[[], object]
+    add: Callable[[object, dict], object]
+    merge: Callable[[object, object], object]
+    result: Callable[[object], object]
+    result_type: T.DataType
+
+
+ROW_COUNT = Aggregate(lambda: 0, lambda held, row: held + 1, lambda a, b: a + b, lambda held: held, T.LongType())
+
+
+def window_aggregate_stream(spark: SparkSession, source: str, out: str, aggregate: Aggregate = ROW_COUNT, key: str = "item_id",
+                            size: int = cs.HOUR, slide: int = 300) -> DataFrame:
+    """``(key, window_end, value)``: a caller's aggregate over admitted page views, emitted once a window has closed.
+
+    Open panes keep an accumulator per key; a window merges those of its panes.
+    """
+    group = [key, "pane", "missed"]
+
+    def with_end(panes: DataFrame) -> DataFrame:
+        return panes.withColumn("until", F.col("pane") + size)
+
+    def partial(valid: DataFrame, moves: DataFrame) -> DataFrame:
+        views = cs.with_missed_windows(cs.keep_behavior(valid), moves.select("recv_ts", "line_no", "ts"), size, slide)
+        return with_end(custom.folded(views.filter(F.col("missed") < size // slide), group, aggregate.create, aggregate.add))
+
+    def values(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        found = custom.windows_of_panes(state, [key], size, slide, aggregate.merge, aggregate.result, aggregate.result_type,
+                                        "missed", lambda end: closing(end, low, high))
+        return found.withColumn("window_end", F.timestamp_seconds("window_end"))
+
+    return _behavior_windows(spark, source, out, partial, Windows(
+        group, lambda state: with_end(custom.merged(state, group, aggregate.merge)), values))
+
+
+def median_deviations(key: tuple, start: int, end: int, rows: Iterator[dict]) -> Iterator[dict]:
+    """Each reading less the lower median of its window; NaN ranks above all numbers."""
+    rows = list(rows)
+    ranked = sorted((row["temperature"] for row in rows), key=lambda t: (math.isnan(t), t))
+    median = ranked[(len(ranked) - 1) // 2]
+    for row in rows:
+        yield {"line_no": row["line_no"], "id": key[0], "window_start": start, "temperature": row["temperature"], "deviation": row["temperature"] - median}
+
+
+DEVIATION = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("id", T.StringType()), T.StructField("window_start", T.LongType()),
+                          T.StructField("temperature", T.DoubleType()), T.StructField("deviation", T.DoubleType())])
+
+
+def window_process_stream(spark: SparkSession, source: str, out: str, fn=median_deviations, schema: T.StructType = DEVIATION, key: str = "id",
+                          size_s: int = 5, delay_s: int = 1) -> DataFrame:
+    """``fn(key, start, end, rows)`` over the on-time readings of every window, once it has closed."""
+
+    def on_time(classified: DataFrame) -> DataFrame:
+        return classified.filter(F.col("class") == so.ON_TIME).select("line_no", "id", "ts", "temperature", "t_ms", "window_start")
+
+    def results(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return custom.window_process(state.filter(closing("until", low, high)), [key], "t_ms", size_s * 1000, size_s * 1000, fn, schema)
+
+    return _sensor_windows(spark, source, out, True, size_s, delay_s, 0, on_time, Windows([], lambda state: state, results))
+
+
 def grade_lists_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Each user's grades per five-second window of arrival, emitted once the window is over."""
     tables, ckpt = _setup(spark, out)

@@ -115,7 +115,7 @@ class Windows:
     """
 
     keys: list[str]
-    merge: dict[str, Column]
+    merge: dict[str, Column] | Callable[[DataFrame], DataFrame]
     emit: Callable[[DataFrame, int | None, int | None], DataFrame]
 
 
@@ -138,8 +138,12 @@ def run_windows(tables: BatchTables, stream: DataFrame, checkpoint: str,
         low = clock and clock.m
         new, high = prepare(batch, batch_id, low)
         old = tables.previous("state", batch_id, new.schema).filter(closing("until", low, None))
-        merges = [column.alias(name) for name, column in windows.merge.items()]
-        merged = old.unionByName(new).groupBy(*windows.keys).agg(F.count(F.lit(1)), *merges)
+        merged = old.unionByName(new)
+        if callable(windows.merge):
+            merged = windows.merge(merged)
+        else:
+            merges = [column.alias(name) for name, column in windows.merge.items()]
+            merged = merged.groupBy(*windows.keys).agg(F.count(F.lit(1)), *merges)
         state = tables.snapshot("state", batch_id, merged.select(new.columns))
         if high is not None:
             tables.write("result", batch_id, windows.emit(state, low, high))
