@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import scratch_path
 from eventlens.sinks.jdbc import buffered_upsert, last_per_key
-from eventlens.sources.jdbc import jdbc_scan, sql_table_query
+from eventlens.sources.jdbc import balanced_jdbc_scan, sql_table_query
 from eventlens.sources.tables import read_table
 
 NAME_LIMIT = 45
@@ -21,14 +21,14 @@ def user_table(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.select(F.col("id").cast("int").alias("id"), F.col("name").cast("string").alias("name"))
 
 
-def user_table_scan_job(spark: SparkSession, folder: str, url: str | None = None, last_id: int = 10_000_000,
+def user_table_scan_job(spark: SparkSession, folder: str, url: str | None = None,
                         partitions: int = 32, options: dict[str, str] | None = None) -> DataFrame:
     """``SELECT *`` over the declared users table, every row once.
 
     With a JDBC ``url`` the table is read from that database, by ``partitions`` tasks that
-    share the ids up to ``last_id``; without one the accounts of ``folder`` stand in for it.
+    each read a range of ids with as many rows; without one the accounts of ``folder`` stand in for it.
     """
-    table = jdbc_scan(spark, url, "user1", "id INT, name STRING", "id", 0, last_id, partitions, options) if url else user_table(spark, folder)
+    table = balanced_jdbc_scan(spark, url, "user1", "id INT, name STRING", "id", partitions, options) if url else user_table(spark, folder)
     return sql_table_query(spark, "SELECT * FROM user1", {"user1": table})
 
 

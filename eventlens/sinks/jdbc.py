@@ -10,6 +10,9 @@ Replaying either is harmless: the last change of a key wins again.
 
 from __future__ import annotations
 
+import queue
+import threading
+import time
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FLUSH_ROWS = 10
+FLUSH_SECONDS = 2.0
 RETRIES = 2
 
 
@@ -62,37 +66,78 @@ def jdbc_upsert(df: DataFrame, url: str, target: str, keys: list[str], values: l
     execute(f"DROP TABLE {staging}")
 
 
-def upsert_rows(rows: Iterable, connect: Callable, sql: str, flush_rows: int = FLUSH_ROWS, retries: int = RETRIES) -> int:
-    """Apply rows in order through a connection, ``flush_rows`` at a time, and count them.
+def _arrivals(rows: Iterable, most: int, stopped: threading.Event) -> queue.Queue:
+    """Read ``rows`` in a thread of their own into a queue: (row, None), at last (None, error or None)."""
+    arrived: queue.Queue = queue.Queue(maxsize=most)
 
-    A failed flush is retried up to ``retries`` times on a new connection; then its error ends
-    the task, which Spark repeats. The last rows are flushed when the task has no more, so
-    none waits for others to come.
+    def put(item: tuple) -> bool:
+        while not stopped.is_set():
+            try:
+                arrived.put(item, timeout=0.2)
+                return True
+            except queue.Full:
+                continue
+        return False
+
+    def read() -> None:
+        try:
+            for row in rows:
+                if not put((tuple(row), None)):
+                    return
+            put((None, None))
+        except Exception as error:
+            put((None, error))
+
+    threading.Thread(target=read, daemon=True).start()
+    return arrived
+
+
+def upsert_rows(rows: Iterable, connect: Callable, sql: str, flush_rows: int = FLUSH_ROWS, retries: int = RETRIES,
+                flush_seconds: float = FLUSH_SECONDS) -> int:
+    """Apply rows in order through a connection and count them.
+
+    They are flushed when ``flush_rows`` have gathered or the first of them has waited for
+    ``flush_seconds``, also while no others come. A failed flush is retried up to ``retries`` times
+    on a new connection; then its error ends the task, which Spark repeats.
     """
-    connection, held, written = connect(), [], 0
+    connection, held, written, due, stopped = connect(), [], 0, 0.0, threading.Event()
 
     def flush() -> None:
-        nonlocal connection
+        nonlocal connection, held, written
         for attempt in range(retries + 1):
             try:
                 connection.cursor().executemany(sql, held)
                 connection.commit()
-                return
+                break
             except Exception:
                 connection.close()
                 if attempt == retries:
                     raise
                 connection = connect()
+        written, held = written + len(held), []
 
-    for row in rows:
-        held.append(tuple(row))
-        if len(held) == flush_rows:
+    arrived = _arrivals(rows, flush_rows, stopped)
+    try:
+        while True:
+            try:
+                row, error = arrived.get(timeout=max(0.0, due - time.monotonic()) if held else None)
+            except queue.Empty:
+                flush()
+                continue
+            if error:
+                raise error
+            if row is None:
+                break
+            due = due if held else time.monotonic() + flush_seconds
+            held.append(row)
+            if len(held) == flush_rows or time.monotonic() >= due:
+                flush()
+        if held:
             flush()
-            written, held = written + len(held), []
-    if held:
-        flush()
+    finally:
+        stopped.set()
     connection.close()
-    return written + len(held)
+    return written
 
 
 def buffered_upsert(df: DataFrame, connect: Callable, target: str, keys: list[str], values: list[str], order: list[str]) -> None:
