@@ -1,8 +1,11 @@
+import math
 import random
+import zlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventlens.llm.url_filter import judge_urls, url_parts
+from eventlens.llm.url_filter import BACKING, ORDER, judge_urls, url_parts, url_scores
 
 
 def test_host_and_path(spark):
@@ -34,3 +37,33 @@ def test_rules_and_model(spark):
 def test_without_ruled_urls(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, None)], "page_id long, url string")
     assert judge_urls(pages).count() == 2 and judge_urls(pages.limit(0)).count() == 0
+
+
+def test_scores_equal_exact_counts(spark):
+    rng = random.Random(9)
+    urls = [("http://" + "".join(rng.choice("abcdé/%0123") for _ in range(rng.randint(0, 30))), rng.choice(["allow", "block", None])) for _ in range(300)]
+    urls += [("", "allow"), (None, "block"), ("x", None), ("x", "allow")]
+    seen = {(verdict, half): (Counter(), Counter()) for verdict in ("allow", "block") for half in (0, 1)}
+    steps = lambda url: [(k, tuple(chars[i - k:i]), chars[i]) for chars in [[None] * ORDER + list(url.encode()) + ["end"]]
+                         for i in range(ORDER, len(chars)) for k in range(ORDER + 1)]
+    for url, verdict in urls:
+        if url and verdict:
+            before, here = seen[verdict, zlib.crc32(url.encode()) % 2]
+            for k, context, char in steps(url):
+                before[context] += 1
+                here[context, char] += 1
+
+    def score(url, halves):
+        total = 0
+        for verdict, sign in (("allow", 1), ("block", -1)):
+            for k, context, char in steps(url):
+                chance = 1 / 257 if k == 0 else chance
+                counts = [seen[verdict, half] for half in halves]
+                chance = (sum(h[context, char] for _, h in counts) + BACKING * chance) / (sum(b[context] for b, _ in counts) + BACKING)
+                total += sign * math.log(chance) if k == ORDER else 0
+        return total / (len(url.encode()) + 1)
+
+    frame = spark.createDataFrame([(i, u, v) for i, (u, v) in enumerate(urls)], "id long, url string, verdict string").repartition(3)
+    found = {r.id: (r.score, r.cross_score) for r in url_scores(frame).collect()}
+    want = {i: (score(u, (0, 1)), score(u, (1 - zlib.crc32(u.encode()) % 2,))) for i, (u, _) in enumerate(urls) if u}
+    assert found.keys() == want.keys() and all(math.isclose(a, b, abs_tol=1e-9) for i in want for a, b in zip(found[i], want[i]))
