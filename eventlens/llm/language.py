@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.words import slices
 
-# Trigrams are counted under this many hash values.
-SLOTS = 1 << 17
 # A change of language must gain this much log likelihood.
 SWITCH = 12.0
 # A language is a candidate for a script that at least this part of its letters is in.
@@ -38,6 +36,9 @@ SCRIPTS = (
 _SCRIPT_START = np.array([start for start, _ in SCRIPTS])
 _SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
+# Scripts of thousands of letters. Their trigrams only tell whether a letter has neighbours, so
+# the number of different trigrams depends on the alphabets and not on the amount of text.
+_LARGE = np.isin(_SCRIPT_NAMES, ("Han", "Hangul", "Kana", "Ethiopic", "other"))
 
 
 @functools.cache
@@ -55,9 +56,9 @@ def _letters() -> np.ndarray:
 
 @dataclass
 class Letters:
-    """The letters of several texts: trigram slots, scripts, and where words and texts begin."""
+    """The letters of several texts: trigrams, scripts, and where words and texts begin."""
 
-    slot: np.ndarray
+    trigram: np.ndarray
     script: np.ndarray
     word: np.ndarray
     first_word: np.ndarray
@@ -74,63 +75,65 @@ def letters(texts: list[str | None]) -> Letters:
     stray = np.flatnonzero((kind[1:] == 1) & ~inside[:-1]) + 1
     inside[stray] = False
     place = np.flatnonzero(inside)
-    codes = np.where(inside, codes, 0)
-    mixed = codes[place - 1] * np.uint32(0x9E3779B1) ^ codes[place] * np.uint32(0x85EBCA77) ^ codes[place + 1] * np.uint32(0xC2B2AE3D)
-    mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    codes = np.where(inside, codes, 0).astype(np.int64)
+    script = _SCRIPT[np.searchsorted(_SCRIPT_START, codes[place], "right") - 1]
+    large = _LARGE[script]
+    before, after = (np.where(large, np.minimum(codes[near], 1), codes[near]) for near in (place - 1, place + 1))
     word = np.flatnonzero(~inside[place - 1])
     first_letter = np.searchsorted(place, at)
-    return Letters((mixed >> np.uint32(15)) % SLOTS, _SCRIPT[np.searchsorted(_SCRIPT_START, codes[place], "right") - 1],
-                   word, np.searchsorted(word, first_letter), first_letter)
+    return Letters(before << 42 | codes[place] << 21 | after, script, word, np.searchsorted(word, first_letter), first_letter)
 
 
 @dataclass
 class LanguageModel:
-    """Log likelihoods of trigrams per language, and the languages that each script leaves."""
+    """Log likelihoods per language of the ``known`` trigrams (sorted) and, last, of any other one;
+    and the languages that each script leaves."""
 
     names: list[str]
+    known: np.ndarray
     trigrams: np.ndarray
     scripts: np.ndarray
 
     def word_scores(self, found: Letters) -> np.ndarray:
         if not len(found.word):
             return np.empty((0, len(self.names)), np.float32)
-        return np.add.reduceat(self.trigrams[found.slot], found.word, axis=0) + self.scripts[found.script[found.word]]
+        row = np.searchsorted(self.known, found.trigram)
+        row[np.append(self.known, -1)[row] != found.trigram] = len(self.known)
+        return np.add.reduceat(self.trigrams[row], found.word, axis=0) + self.scripts[found.script[found.word]]
 
 
 def fit_languages(documents: DataFrame) -> LanguageModel:
     """Count the trigrams of every text of ``documents`` (text, lang) by language.
 
-    Rows without a language are left out. Each task sums its own counts first, and the
-    model has at most ``SLOTS`` values per language, whatever the number of texts.
+    Rows without a language are left out. Every trigram is counted as it is; what comes back is
+    one row per language and different trigram or script.
     """
 
     def count(batches):
-        totals: dict[str, np.ndarray] = {}
         for batch in slices(batches, "text"):
             found, langs = letters(batch.column("text").to_pylist()), np.array(batch.column("lang").to_pylist())
             owner = np.repeat(np.arange(len(batch)), np.diff(found.first_letter))
             for lang in np.unique(langs):
                 own = (langs == lang)[owner]
-                seen = np.concatenate([np.bincount(found.slot[own], minlength=SLOTS),
-                                       np.bincount(found.script[own], minlength=len(_SCRIPT_NAMES))])
-                totals[str(lang)] = totals.get(str(lang), 0) + seen
-        for lang, seen in totals.items():
-            slot = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot), pa.string()), pa.array(slot), pa.array(seen[slot])],
-                                             names=["lang", "slot", "n"])
-
-    counts = (documents.filter("lang is not null").select("text", "lang").mapInArrow(count, "lang string, slot long, n long")
-              .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow())
+                # Scripts are counted under negative numbers.
+                parts = [np.unique(values[own], return_counts=True) for values in (found.trigram, -1 - found.script)]
+                code, n = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array([str(lang)] * len(code), pa.string()), pa.array(code), pa.array(n)], names=["lang", "code", "n"])
+
+    counts = (documents.filter("lang is not null").select("text", "lang").mapInArrow(count, "lang string, code long, n long")
+              .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
     names = sorted(set(counts.column("lang").to_pylist()))
-    table = np.zeros((SLOTS + len(_SCRIPT_NAMES), len(names)))
-    if names:
-        table[counts.column("slot").to_numpy(), np.searchsorted(names, counts.column("lang").to_pylist())] = counts.column("n")
-    seen, scripts = table[:SLOTS] + 0.5, table[SLOTS:]
+    code, n = (counts.column(name).to_numpy() for name in ("code", "n"))
+    lang, script = np.searchsorted(names, counts.column("lang").to_pylist()) if names else np.empty(0, int), code < 0
+    known, row = np.unique(code[~script], return_inverse=True)
+    seen, scripts = np.full((len(known) + 1, len(names)), 0.5), np.zeros((len(_SCRIPT_NAMES), len(names)))
+    seen[row, lang[~script]] += n[~script]
+    scripts[-1 - code[script], lang[script]] = n[script]
     writes = scripts >= SCRIPT_SHARE * scripts.sum(axis=0)
     writes &= scripts > 0
     # A script that no language writes says nothing: all stay.
     ruled_out = np.where(writes | ~writes.any(axis=1, keepdims=True), 0, -1e4)
-    return LanguageModel(names, np.log(seen / seen.sum(axis=0)).astype(np.float32), ruled_out.astype(np.float32))
+    return LanguageModel(names, known, np.log(seen / seen.sum(axis=0)).astype(np.float32), ruled_out.astype(np.float32))
 
 
 def best_paths(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -199,7 +202,7 @@ def language_spans(documents: DataFrame, model: LanguageModel, held_words: int =
         for batch in slices(batches, "text"):
             found = letters(batch.column("text").to_pylist())
             scores = model.word_scores(found)
-            held.append((batch.column("doc_id"), scores, np.diff(found.first_word), np.diff(np.append(found.word, len(found.slot)))))
+            held.append((batch.column("doc_id"), scores, np.diff(found.first_word), np.diff(np.append(found.word, len(found.trigram)))))
             cells += scores.size
             if cells > held_words:
                 yield follow(held)

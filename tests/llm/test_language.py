@@ -42,3 +42,25 @@ def test_nothing_learnt(spark):
     model = fit_languages(spark.createDataFrame([], "text string, lang string"))
     rows = language_spans(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), model).collect()
     assert [(r.lang_pred, r.score, r.spans) for r in rows] == [("und", 0.0, [])]
+
+
+def test_trigrams_are_counted_exactly(spark):
+    import math
+    from collections import Counter
+
+    from eventlens.llm.language import letters
+
+    texts = [("Ab abc, d", "x"), ("abd Ünï", "y"), ("漢字 漢 ab", "y"), ("x1y", None)]
+    model = fit_languages(spark.createDataFrame(texts, "text string, lang string"))
+    counts = {lang: Counter() for lang in "xy"}
+    for text, lang in texts[:3]:
+        for word in "".join(c if c.isalpha() else " " for c in text.lower()).split():
+            for i, c in enumerate(word):
+                near = [word[i - 1] if i else "", word[i + 1] if i + 1 < len(word) else ""]
+                counts[lang][tuple(bool(n) for n in near) + (c,) if c > "　" else (*near, c)] += 1
+    known = set(counts["x"]) | set(counts["y"])
+    assert model.names == ["x", "y"] and len(model.known) == len(known)
+    total = [sum(counts[lang].values()) + 0.5 * (len(known) + 1) for lang in "xy"]
+    score = model.word_scores(letters(["d"]))[0]  # a word of one letter that only x has
+    assert math.isclose(score[0], math.log(1.5 / total[0]), rel_tol=1e-5) and math.isclose(score[1], math.log(0.5 / total[1]), rel_tol=1e-5)
+    assert math.isclose(model.word_scores(letters(["q"]))[0][0], math.log(0.5 / total[0]), rel_tol=1e-5)
