@@ -98,8 +98,10 @@ def window_values(windows: DataFrame, counts: DataFrame) -> DataFrame:
     Parts 0 and 1 of the counts are the halves of the allowed URLs, 2 and 3 those of the blocked.
     """
     window = F.col("window")
-    # The runs that end with the character, then those before it, from short to long.
-    runs = F.array(*(_run(window, k + 1) for k in range(ORDER + 1)), *(_run(F.shiftright(window, _BITS), k) for k in range(ORDER + 1)))
+    # The runs that end with the character, then those before it, from short to long. All windows
+    # share the number of all characters, so that is fetched and not joined.
+    runs = F.array(*(_run(window, k + 1) for k in range(ORDER + 1)), *(_run(F.shiftright(window, _BITS), k) for k in range(1, ORDER + 1)))
+    every = counts.filter(F.col("run") == _run(F.lit(0).cast("long"), 0)).first()
     asked = windows.select("window").distinct().select("window", F.posexplode(runs).alias("slot", "run"))
     seen = F.struct("slot", *(F.coalesce(f"n{p}", F.lit(0)).alias(f"n{p}") for p in range(4)))
     found = asked.join(counts, "run", "left").groupBy("window").agg(F.sort_array(F.collect_list(seen)).alias("seen"))
@@ -107,7 +109,8 @@ def window_values(windows: DataFrame, counts: DataFrame) -> DataFrame:
     def chance(parts: tuple[int, ...]) -> Column:
         out = F.lit(1 / 257)
         for k in range(ORDER + 1):
-            here, before = (sum(F.col("seen")[slot][f"n{p}"] for p in parts) for slot in (k, ORDER + 1 + k))
+            here = sum(F.col("seen")[k][f"n{p}"] for p in parts)
+            before = sum(F.col("seen")[ORDER + k][f"n{p}"] if k else F.lit(every[f"n{p}"] if every else 0) for p in parts)
             out = (here + BACKING * out) / (before + BACKING)
         return F.log(out)
 
@@ -126,8 +129,8 @@ def url_scores(urls: DataFrame) -> DataFrame:
     part = F.when(F.col("verdict") == "allow", half).when(F.col("verdict") == "block", half + 2).cast("int").alias("part")
     url_windows(urls).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
-    counts = run_counts(windows.join(urls.select("id", part).filter("part is not null"), "id"))
-    window_values(windows, counts).write.parquet(f"{folder}/values")
+    run_counts(windows.join(urls.select("id", part).filter("part is not null"), "id")).write.parquet(f"{folder}/counts")
+    window_values(windows, spark.read.parquet(f"{folder}/counts")).write.parquet(f"{folder}/values")
     sums = windows.join(spark.read.parquet(f"{folder}/values"), "window").groupBy("id").agg(
         *(F.avg(name).alias(name) for name in ("value", "value0", "value1")))
     return sums.join(urls.select("id", half.alias("half")), "id").select(
