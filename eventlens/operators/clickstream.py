@@ -237,6 +237,36 @@ def unique_visitors_sketch(valid: DataFrame, lg_config_k: int = 16, size: int =
     return est.select(hour_text(F.col("window_end")).alias("window_end"), F.col("uv_estimate").cast("bigint"))
 
 
+def hot_items_sketch(valid: DataFrame, n: int = 5, tracked: int = 10_000, candidates: int = 1_200, size: int = HOUR, slide: int = 300) -> DataFrame:
+    """``hot_items`` from a summary per window that follows ``tracked`` items at most.
+
+    Each pane's admitted views fill a sketch of frequent items, and a window merges those of its
+    panes. Counts are exact for as many items, and beyond that off by less than a thousandth of the
+    window's views. Ranks are given among the ``candidates`` of highest count.
+    """
+    pv = keep_behavior(valid.select("recv_ts", "line_no", "ts", "item_id", "behavior"))
+    found = with_missed_windows(pv, valid.select("recv_ts", "line_no", "ts"), size, slide).filter(F.col("missed") < size // slide)
+    panes = found.groupBy("pane", "missed").agg(F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("views"))
+    ends = F.explode(pane_window_ends(F.col("pane"), size, slide, F.col("missed"))).alias("window_end")
+    windows = panes.select("views", ends).groupBy("window_end").agg(F.expr(f"approx_top_k_combine(views, {tracked})").alias("views"))
+    counts = windows.select("window_end", F.expr(f"inline(approx_top_k_estimate(views, {candidates}))")).toDF("window_end", "item_id", "pv")
+    return top_items(counts, n).select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "item_id", "pv")
+
+
+def returning_visitors_sketch(valid: DataFrame, lg_entries: int = 14, size: int = HOUR) -> DataFrame:
+    """Visitors per hour and how many of them come back in the next: ``(window_end text, visitors, returned)``.
+
+    An hour keeps a theta sketch of ``2 ** lg_entries`` hashed users at most. Two of them intersect, which
+    plain counts don't. Numbers are exact up to that many users, then within a few hundredths.
+    """
+    sketches = admitted_hourly_pv(valid, size=size).groupBy("window_end").agg(F.expr(f"theta_sketch_agg(user_id, {lg_entries})").alias("users"))
+    later = sketches.select((F.col("window_end") - size).alias("window_end"), F.col("users").alias("next"))
+    returned = F.coalesce(F.expr("theta_sketch_estimate(theta_intersection(users, next))"), F.lit(0))
+    return sketches.join(later, "window_end", "left").select(
+        hour_text(F.col("window_end")).alias("window_end"), F.expr("theta_sketch_estimate(users)").cast("bigint").alias("visitors"),
+        returned.cast("bigint").alias("returned"))
+
+
 def overlapping_counts(panes: DataFrame, keys: list[str], size: int, slide: int) -> DataFrame:
     """``(*keys, end, count)`` of sliding windows from counts ``(*keys, pane, n)``, for windows with any row.
 

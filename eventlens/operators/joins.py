@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A derived lookup table beyond either bound is joined by shuffle instead of broadcast.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    """``schema`` with null allowed at every level, as fetched rows of nested columns may hold it."""
+    text = schema.json().replace('"nullable":false', '"nullable":true').replace('"containsNull":false', '"containsNull":true')
+    return T.StructType.fromJson(json.loads(text))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` as a table to broadcast if it keeps within the bounds, else as it is.
 
@@ -20,4 +29,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes:
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > max_bytes:
         return df
-    return F.broadcast(df.sparkSession.createDataFrame(head.to_pylist() if not head.num_rows else head, df.schema))
+    return F.broadcast(df.sparkSession.createDataFrame(head.to_pylist() if not head.num_rows else head, _nullable(df.schema)))

@@ -75,6 +75,16 @@ def unique_visitors_sketch(spark: SparkSession, folder: str) -> DataFrame:
     return cs.unique_visitors_sketch(behavior_rows(spark, folder))
 
 
+def hot_items_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most viewed items per sliding hour, approximately, for hours of too many items to count each."""
+    return cs.hot_items_sketch(behavior_rows(spark, folder))
+
+
+def returning_visitors_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each hour's visitors come back in the next one, approximately."""
+    return cs.returning_visitors_sketch(behavior_rows(spark, folder))
+
+
 def channel_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "channel_events")
 
@@ -117,6 +127,12 @@ SELECT strftime(make_timestamp(end_s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_
 FROM ok GROUP BY end_s"""
 
 
+# Exact counts; the sketch gives the same for hours of few visitors.
+RETURNING_VISITORS_SQL = _HOURLY + """, users AS (SELECT DISTINCT end_s, user_id FROM ok)
+SELECT strftime(make_timestamp(a.end_s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end, count(*) AS visitors, count(b.user_id) AS returned
+FROM users a LEFT JOIN users b ON b.end_s = a.end_s + 3600 AND b.user_id = a.user_id GROUP BY a.end_s"""
+
+
 def _offset_sql(bits: int) -> str:
     return (f"list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)), "
             f"lambda h, c: (h * 61 + c) % {bits}, CAST(0 AS BIGINT))")

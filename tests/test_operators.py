@@ -233,3 +233,19 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError):
         checkpoint_root(Session())
+
+
+def test_sketches_of_more_than_they_hold(spark):
+    from eventlens.operators import clickstream as cs
+
+    # Made-up views of one hour: five items stand out from 20,000 that are viewed once, by as many users.
+    views = spark.range(26_000).selectExpr(
+        "timestamp_seconds(1709510400) AS recv_ts", "id AS line_no", "timestamp_seconds(1709510400 + id % 3600 * 0) AS ts", "id AS user_id",
+        "if(id < 20000, id + 100, id % 5 * (id % 2)) AS item_id", "'pv' AS behavior")
+    exact = {r.item_id: r.pv for r in cs.hot_items(views).collect()}
+    found = cs.hot_items_sketch(views, tracked=3_000, candidates=100).collect()
+    assert len(found) == 60 and {r.item_id for r in found} == set(exact)
+    assert all(abs(r.pv - exact[r.item_id]) <= 0.001 * 26_000 for r in found)
+    again = views.union(views.withColumn("ts", cs.F.expr("ts + interval 1 hour")).withColumn("line_no", cs.F.expr("line_no + 26000")).filter("user_id % 2 = 0"))
+    first = cs.returning_visitors_sketch(again).orderBy("window_end").first()
+    assert abs(first.visitors - 26_000) < 0.05 * 26_000 and abs(first.returned - 13_000) < 0.05 * 26_000
