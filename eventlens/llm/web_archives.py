@@ -29,8 +29,8 @@ ARC_FIELDS = {
     "2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Records in a WARC file, which is read into memory whole.
-FILE_RECORDS = 5_000
+# Bytes in a WARC file before compression, as it is read into memory whole. A larger record has one to itself.
+FILE_BYTES = 64 << 20
 END = b"\r\n\r\n"
 
 
@@ -121,14 +121,16 @@ def _warc_record(row: dict) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
-def convert_arc(files: DataFrame, folder: str, order_field: str = "X-Record-Number") -> None:
+def convert_arc(files: DataFrame, folder: str, order_field: str = "X-Record-Number", file_bytes: int = FILE_BYTES) -> None:
     """Write the records of ARC ``files`` (content binary) to ``folder`` as gzipped WARC files.
 
     Of records with equal payloads, the one with the least number in the HTTP field
     ``order_field`` is the response (without numbers: the least record id) and the others
     revisit it; empty payloads count like any other. A record whose file ends early is kept
-    as far as it goes and marked truncated. Files may be gzipped; an empty one has no
-    records, and one with a malformed header line fails the job.
+    as far as it goes and marked truncated. A record archived twice without any change has
+    the same identifier each time, and both are responses or both revisits. Files may be
+    gzipped; an empty one has no records, and one with a malformed header line fails the job.
+    Each task starts another file, in the next ``volume`` folder, after ``file_bytes``.
     """
     spark = files.sparkSession
     shared = scratch_path(spark, "shared-payloads")
@@ -139,13 +141,20 @@ def convert_arc(files: DataFrame, folder: str, order_field: str = "X-Record-Numb
      .filter("n > 1").select("digest", F.col("first.record_id").alias("first_id")).write.parquet(shared))
 
     def render(batches):
+        volume, held = 0, 0
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([_warc_record(r) for r in batch.to_pylist()], pa.binary())], names=["record"])
-
-    records = _described(files, order_field, True).join(spark.read.parquet(shared), "digest", "left").mapInArrow(render, "record binary")
+            made, volumes = [_warc_record(r) for r in batch.to_pylist()], []
+            for record in made:
+                if held and held + len(record) > file_bytes:
+                    volume, held = volume + 1, 0
+                held += len(record)
+                volumes.append(volume)
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary()), pa.array(volumes, pa.int32())], names=["record", "volume"])
+
+    records = _described(files, order_field, True).join(spark.read.parquet(shared), "digest", "left").mapInArrow(render, "record binary, volume int")
     # A line of text is any bytes and the separator, which here ends the record.
-    (records.select(F.col("record").cast("string")).write.option("lineSep", END.decode())
-     .option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+    (records.select(F.col("record").cast("string"), "volume").write.partitionBy("volume")
+     .option("lineSep", END.decode()).option("compression", "gzip").text(folder))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -191,7 +200,7 @@ def read_warc(spark: SparkSession, folder: str, order_field: str = "X-Record-Num
 
     texts = ("record_id", "record_type", "url", "date", "payload_digest", "refers_to_id")
     shape = pa.schema([("number", pa.int64()), *((n, pa.string()) for n in texts), ("payload_bytes", pa.int64())])
-    files = spark.read.format("binaryFile").load(folder).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("content")
     return files.mapInArrow(parse, "number long, " + ", ".join(f"{n} string" for n in texts) + ", payload_bytes long")
 
 
@@ -199,11 +208,12 @@ def archived_pages(spark: SparkSession, folder: str, order_field: str = "X-Recor
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, url, date) of each record.
 
     ``page_id`` is the record's number; ``refers_to`` is that of the response a revisit refers
-    to, from which it also has its payload's size.
+    to, from which it also has its payload's size. Each record gives one row, also where
+    several responses have the same identifier.
     """
     records = read_warc(spark, folder, order_field)
-    responses = records.filter("record_type <> 'revisit'").select(
-        F.col("record_id").alias("refers_to_id"), F.col("number").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
+    responses = records.filter("record_type <> 'revisit'").groupBy(F.col("record_id").alias("refers_to_id")).agg(
+        F.min("number").alias("refers_to"), F.min("payload_bytes").alias("full_bytes"))
     revisited = records.join(responses, "refers_to_id", "left")
     return revisited.select(F.col("number").alias("page_id"), F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"),
                             "payload_digest", "record_type", "refers_to", "url", "date")

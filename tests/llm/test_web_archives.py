@@ -49,6 +49,18 @@ def test_conversion_round_trip(spark, tmp_path):
     assert read_warc(spark, f"{tmp_path}/warc").select("record_id").distinct().count() == 6
 
 
+def test_repeated_records_and_large_ones(spark, tmp_path):
+    large = b"x" * 5000
+    content = arc(1, [("http://a/1", http(1, b"same"))] * 2 + [("http://a/2", http(2, b"same")), ("http://a/4", http(4, large)), ("http://a/5", http(5, large + b"y"))])
+    files = spark.createDataFrame(pa.table({"content": pa.array([content], pa.binary())})).coalesce(1)
+    convert_arc(files, f"{tmp_path}/warc", file_bytes=4000)
+    rows = archived_pages(spark, f"{tmp_path}/warc").select("page_id", "record_type", "refers_to", "payload_bytes").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (1, "response", None, 4), (1, "response", None, 4), (2, "revisit", 1, 4), (4, "response", None, 5000), (5, "response", None, 5001)]
+    written = [gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").rglob("*.gz")]
+    assert len(written) >= 3 and all(len(w) <= 4000 or w.count(b"WARC-Record-ID") == 1 for w in written)
+
+
 def test_no_archives(spark, tmp_path):
     convert_arc(spark.createDataFrame([], "content binary"), f"{tmp_path}/warc")
     assert archived_pages(spark, f"{tmp_path}/warc").count() == 0
