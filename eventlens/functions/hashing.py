@@ -11,6 +11,16 @@ BITMAP_SEED = 61
 DEFAULT_BITMAP_BITS = 2**29
 
 
+def bitmap_piece(offset: Column) -> Column:
+    """Which piece of a bitmap holds ``offset``; a piece has 32,768 bits, so 4 KB."""
+    return F.bitmap_bucket_number(offset + 1)
+
+
+def bitmap_of(offset: Column) -> Column:
+    """Aggregate: the bitmap of the offsets of one piece."""
+    return F.bitmap_construct_agg(F.bitmap_bit_position(offset + 1))
+
+
 def bitmap_offset(user_id: Column, bits: int = DEFAULT_BITMAP_BITS, seed: int = BITMAP_SEED) -> Column:
     """Offset of a user in a ``bits``-wide bitmap.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.hashing import DEFAULT_BITMAP_BITS, bitmap_offset
+from eventlens.functions.hashing import DEFAULT_BITMAP_BITS, bitmap_of, bitmap_offset, bitmap_piece
 from eventlens.functions.render import java_timestamp_text
 from eventlens.operators import watermark as wm
 from eventlens.operators.scan import Agg, running
@@ -183,14 +183,26 @@ def unique_visitors(valid: DataFrame, size: int = HOUR) -> DataFrame:
 
 
 def bitmap_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, size: int = HOUR) -> DataFrame:
-    """Distinct bitmap offsets of hashed user ids per hour: ``(window_end text, uv_count)``.
+    """Bits set in each hour's bitmap of hashed user ids: ``(window_end text, uv_count)``."""
+    bitmaps = visitor_bitmaps(admitted_hourly_pv(valid, size=size), bits)
+    return bitmap_counts(bitmaps).select(hour_text(F.col("window_end")).alias("window_end"), "uv_count")
 
-    The per-window bitmap is the set of distinct ``(window, offset)`` pairs held by
-    the aggregation; it belongs to this job and starts empty on every run.
+
+def visitor_bitmaps(rows: DataFrame, bits: int = DEFAULT_BITMAP_BITS) -> DataFrame:
+    """Each window's bitmap of hashed user ids, in pieces of 4 KB: ``(window_end, piece, bitmap)``.
+
+    A window has ``bits / 8`` bytes at most, 64 MiB by default, however many visitors it had. Repeated
+    visits go before the shuffle, so a user with a large part of all rows burdens no task, and
+    offsets are moved to their piece rather than pieces to each other.
     """
-    rows = admitted_hourly_pv(valid, size=size)
-    uv = distinct_per_window(rows, bitmap_offset(F.col("user_id"), bits), "uv_count")
-    return uv.select(hour_text(F.col("window_end")).alias("window_end"), "uv_count")
+    offsets = rows.select("window_end", bitmap_offset(F.col("user_id"), bits).alias("offset")).distinct()
+    placed = offsets.withColumn("piece", bitmap_piece(F.col("offset"))).repartition("window_end", "piece")
+    return placed.groupBy("window_end", "piece").agg(bitmap_of(F.col("offset")).alias("bitmap"))
+
+
+def bitmap_counts(bitmaps: DataFrame) -> DataFrame:
+    """``(window_end, uv_count)``: the bits set in all pieces of a window's bitmap."""
+    return bitmaps.groupBy("window_end").agg(F.sum(F.bitmap_count("bitmap")).alias("uv_count"))
 
 
 def running_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, size: int = HOUR,

@@ -18,6 +18,8 @@ from eventlens.operators.scan import Agg, running
 # The furthest second whose milliseconds, and those of the windows after it, fit 64 bits.
 LAST_SECOND = 9_000_000_000_000_000
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
+# Lateness of up to so many windows is looked up together with the windows' own ends.
+SHARED_WINDOWS = 16
 
 
 def arrival(df_alias: str | None = None) -> Column:
@@ -108,13 +110,20 @@ def lateness_classes(readings: DataFrame, size_ms: int, delay_ms: int, lateness_
     t = F.greatest(F.least("ts", F.lit(LAST_SECOND)), F.lit(-LAST_SECOND)) * F.lit(1000).cast("bigint")
     base = readings.withColumn("t_ms", t)
     rows = base.select("t_ms", "arrival_ts", "line_no")
-    delays = {"_on": delay_ms - 1, "_late": delay_ms + lateness_ms - 1}
     tagged = base.withColumn(wm.IDX, wm.grid_index(F.col("t_ms"), size_ms)).withColumn("window_start", F.col(wm.IDX) * size_ms)
-    for name, offset in delays.items():
-        close = wm.close_table(rows, F.col("t_ms"), arrival(), size_ms, offset=offset)
-        tagged = tagged.join(close.withColumnRenamed(wm.CLOSES, name), wm.IDX, "left")
-    found = F.when(wm.missed(arrival(), "_on") == 0, ON_TIME).when(wm.missed(arrival(), "_late") == 0, LATE_UPDATE).otherwise(TOO_LATE)
-    return tagged.withColumn("class", found).drop(wm.IDX, *delays)
+    # A window's lateness ends as a later window closes, if it lasts for whole windows: one lookup has both.
+    later, rest = divmod(lateness_ms, size_ms)
+    shared = rest == 0 and later <= SHARED_WINDOWS
+    close = wm.close_table(rows, F.col("t_ms"), arrival(), size_ms, offset=delay_ms - 1, ahead=later + 1 if shared else 1)
+    tagged = tagged.join(close, wm.IDX, "left")
+    end = F.get(wm.CLOSES, F.lit(later))
+    if not shared:
+        late = wm.close_table(rows, F.col("t_ms"), arrival(), size_ms, offset=delay_ms + lateness_ms - 1)
+        tagged, end = tagged.join(late.withColumnRenamed(wm.CLOSES, "_late"), wm.IDX, "left"), F.get("_late", F.lit(0))
+    found = TOO_LATE
+    for close, name in ((end, LATE_UPDATE), (F.get(wm.CLOSES, F.lit(0)), ON_TIME)):
+        found = F.when(close.isNull() | (arrival() <= close), name).otherwise(found)
+    return tagged.withColumn("class", found).drop(wm.IDX, wm.CLOSES, "_late")
 
 
 def window_sizes(classified: DataFrame) -> DataFrame:
@@ -188,8 +197,12 @@ def window_min_firings(classified: DataFrame, num_ranges: int | None = None) ->
 
 
 def window_min_updates(classified: DataFrame, num_ranges: int | None = None) -> DataFrame:
-    """The window's new minimum after each late update: ``(id, window_start, line_no, temperature, ts)``."""
-    counted = counted_rows(classified).select(
+    """The window's new minimum after each late update: ``(id, window_start, line_no, temperature, ts)``.
+
+    Windows without one are left out before anything is sorted.
+    """
+    updated = classified.filter(F.col("class") == LATE_UPDATE).select("id", "window_start").distinct()
+    counted = counted_rows(classified).join(updated, ["id", "window_start"], "left_semi").select(
         "line_no", "arrival_ts", "id", "window_start", "ts", "temperature", "class",
         F.isnan("temperature").cast("int").alias("_nan"),
     )

@@ -123,10 +123,18 @@ def sensor_lateness_classes(spark: SparkSession, folder: str) -> DataFrame:
     return _classified(spark, folder, False, 15, 3, 60).select("line_no", "id", "window_start", "class")
 
 
-def sensor_window_min_late_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Lowest temperature per sensor in 15 s windows with 3 s delay and 1 min lateness."""
-    return so.window_min_last(_classified(spark, folder, False, 15, 3, 60)).select(
-        "id", "window_start", "temperature", "ts")
+def sensor_window_min_late_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Lowest temperature per sensor in 15 s windows with 3 s delay and 1 min lateness.
+
+    Returns the final results. Below ``out`` the job leaves ``updates``, with a window's new result
+    for each late reading, and ``late``, with the readings that came too late to count.
+    """
+    out = out or scratch_path(spark, "sensor-minimum")
+    columns = ("line_no", "arrival_ts", "id", "ts", "temperature", "window_start", "class")
+    classified = written(_classified(spark, folder, False, 15, 3, 60).select(*columns), f"{out}/readings", "readings")
+    so.window_min_updates(classified).write.parquet(f"{out}/updates")
+    so.too_late_rows(classified).write.parquet(f"{out}/late")
+    return so.window_min_last(classified).select("id", "window_start", "temperature", "ts")
 
 
 def sensor_window_min_firings(spark: SparkSession, folder: str) -> DataFrame:

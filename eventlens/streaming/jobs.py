@@ -316,7 +316,17 @@ def unique_visitors_stream(spark: SparkSession, source: str, out: str) -> DataFr
 
 def bitmap_unique_visitors_stream(spark: SparkSession, source: str, out: str,
                                   bits: int = DEFAULT_BITMAP_BITS) -> DataFrame:
-    return _distinct_stream(spark, source, out, bitmap_offset(F.col("user_id"), bits))
+    """Bits set in each hour's bitmap; an open hour keeps its bitmap, of ``bits / 8`` bytes at most."""
+
+    def count(state: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        closed = state.filter(closing("window_end", low, high))
+        return cs.bitmap_counts(closed).select(cs.hour_text(F.col("window_end")).alias("window_end"), "uv_count")
+
+    def bitmaps(valid: DataFrame, moves: DataFrame) -> DataFrame:
+        return cs.visitor_bitmaps(cs.admitted_hourly_pv(valid, watermark_rows=moves), bits).withColumn("until", F.col("window_end"))
+
+    return _behavior_windows(spark, source, out, bitmaps, Windows(
+        ["window_end", "piece"], {"bitmap": F.bitmap_or_agg("bitmap"), "until": F.max("until")}, count))
 
 
 def running_unique_visitors_stream(spark: SparkSession, source: str, out: str, bits: int = DEFAULT_BITMAP_BITS) -> DataFrame:

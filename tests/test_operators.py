@@ -9,6 +9,7 @@ from eventlens.operators import clickstream as cs
 from eventlens.operators import patterns as pt
 from eventlens.operators import sensors as so
 from eventlens.operators import text as tx
+from eventlens.plans import sensor_jobs
 from eventlens.session import checkpoint_root
 from eventlens.sources.ingest import (BEHAVIOR_COLUMNS, SENSOR_COLUMNS, parse_grades, parse_keyed_ticks,
                                       parse_sensor_readings, parse_user_behavior, rejected_rows, valid_rows)
@@ -93,6 +94,28 @@ def test_late_readings_follow_the_per_row_watermark(spark):
     assert [(r.line_no, r.temperature) for r in firings] == [(5, 20.0)]
 
 
+@pytest.mark.parametrize("lateness", [0, 10, 25, 170])
+def test_lateness_equals_a_replay_row_by_row(spark, lateness):
+    times = [(i * 7919) % 211 + i for i in range(60)]
+    expected, highest = {}, None
+    for line_no, t in enumerate(times, 1):
+        last, mark = (t // 10 + 1) * 10_000 - 1, None if highest is None else highest * 1000 - 3000
+        expected[line_no] = "on_time" if mark is None or mark < last else "late_update" if mark < last + lateness * 1000 else "too_late"
+        highest = t if highest is None else max(highest, t)
+    classified = so.lateness_classes(_readings(spark, [f"s,{t},1" for t in times]), 10_000, 3000, lateness * 1000)
+    assert {r.line_no: r["class"] for r in classified.collect()} == expected
+
+
+def test_windowed_minimum_leaves_updates_and_late_readings(spark, tmp_path):
+    lines = [f"s,{t},{v}" for t, v in [(199, 35.8), (213, 30.0), (200, 20.0), (198, 21.0), (273, 25.0), (201, 10.0)]]
+    _lines(spark, lines).write.parquet(f"{tmp_path}/sensor_log.parquet")
+    final = sensor_jobs.sensor_window_min_late_job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {r.window_start // 1000: (r.temperature, r.ts) for r in final.collect()} == {195: (20.0, 198), 210: (30.0, 213), 270: (25.0, 273)}
+    updates = spark.read.parquet(f"{tmp_path}/out/updates").orderBy("line_no").collect()
+    assert [(r.line_no, r.temperature, r.ts) for r in updates] == [(3, 20.0, 200), (4, 20.0, 198)]
+    assert [r.line_no for r in spark.read.parquet(f"{tmp_path}/out/late").collect()] == [6]
+
+
 def test_windowed_minimum_nan_and_min_by_ties(spark):
     lines = ["s,100,5", "s,101,NaN", "s,102,5", "t,100,3"]
     classified = so.lateness_classes(_readings(spark, lines), 15000, 3000, 60000)

@@ -53,6 +53,16 @@ def test_rankings_come_once_and_survive_a_restart(spark, tmp_path):
     assert spark.read.parquet(f"{out}/tables/state/batch_id=2").filter("until <= 1709510400").count() == 0
 
 
+def test_open_hours_keep_a_bitmap(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    for number in range(3):
+        found = jobs.bitmap_unique_visitors_stream(spark, _source(spark, tmp_path, [number]), out)
+    valid = valid_rows(parse_user_behavior(spark.read.parquet(f"{tmp_path}/source")), BEHAVIOR_COLUMNS)
+    assert _bag(found) == _bag(cs.bitmap_unique_visitors(valid)) and found.count() == 3
+    state = spark.read.parquet(f"{out}/tables/state/batch_id=0")
+    assert [len(r.bitmap) for r in state.collect()] == [4096]  # three visitors share a piece
+
+
 def test_running_counts_span_batches_and_restarts(spark, tmp_path):
     out = f"{tmp_path}/out"
     for number in range(3):
