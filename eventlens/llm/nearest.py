@@ -4,7 +4,9 @@ Vectors stay where they are read. Each task cuts its own into shards and builds
 median splits whose leaves know the tight box around their vectors. Queries come to the
 shards in blocks. For a query, the box gives the highest inner product that a leaf could
 hold; leaves are visited from the best bound down until the bound falls below the query's
-k-th score, which is carried from shard to shard.
+k-th score, which is carried from shard to shard. A part of all vectors is searched first, and
+the k-th scores found there go with the queries to all other tasks. These leave out what lies
+below, so the rows that they return don't multiply with their number.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ LEAF = 256
 SHARD = 100_000
 # Queries sent to the shards at a time.
 QUERY_BLOCK = 50_000
+# One in so many vectors is searched first. Of the others, about this many times k are returned per query.
+FIRST = 16
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -55,14 +59,17 @@ class Tree:
                 high.append(most)
         self.low, self.high = np.array(low), np.array(high)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, best: np.ndarray, best_ids: np.ndarray) -> None:
-        """Improve the queries' highest scores and their ids, sorted by (-score, id), in place."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, best: np.ndarray, best_ids: np.ndarray, least: np.ndarray) -> None:
+        """Improve the queries' highest scores and their ids, sorted by (-score, id), in place.
+
+        Scores below ``least``, one for each query, need not be found.
+        """
         bounds = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
         order, k = np.argsort(-bounds, axis=1), best.shape[1]
         for turn in range(len(self.leaves)):
             leaf = order[:, turn]
             # An equal bound may hide an equal score with a smaller id.
-            open_queries = np.flatnonzero(bounds[np.arange(len(leaf)), leaf] >= best[:, -1])
+            open_queries = np.flatnonzero(bounds[np.arange(len(leaf)), leaf] >= np.maximum(best[:, -1], least))
             if not len(open_queries):
                 break
             open_queries = open_queries[np.argsort(leaf[open_queries], kind="stable")]
@@ -75,17 +82,17 @@ class Tree:
                 best[rows], best_ids[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(ids, top, 1)
 
 
-def _search_block(vectors: DataFrame, length: int, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast((query_ids, queries))
+def _search_block(vectors: DataFrame, length: int, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast((query_ids, queries, least))
 
     def search(batches):
-        names, asked = shared.value
+        names, asked, needed = shared.value
         best, best_ids = np.full((len(names), k), -np.inf), np.full((len(names), k), np.iinfo(np.int64).max)
         held, size = [], 0
 
         def visit():
             ids = np.concatenate([b.column("vec_id").to_numpy(zero_copy_only=False) for b in held])
-            Tree(ids, np.vstack([_matrix(b.column("vector"), length) for b in held]).astype(np.float64)).search(names, asked, best, best_ids)
+            Tree(ids, np.vstack([_matrix(b.column("vector"), length) for b in held]).astype(np.float64)).search(names, asked, best, best_ids, needed)
 
         for batch in batches:
             if len(batch):
@@ -96,7 +103,7 @@ def _search_block(vectors: DataFrame, length: int, query_ids: np.ndarray, querie
                 held, size = [], 0
         if held:
             visit()
-        row, column = np.nonzero(best > -np.inf)
+        row, column = np.nonzero((best > -np.inf) & (best >= needed[:, None]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(names[row]), pa.array(best_ids[row, column]), pa.array(best[row, column].astype(np.int64))],
             names=["query_id", "vec_id", "score"])
@@ -104,6 +111,13 @@ def _search_block(vectors: DataFrame, length: int, query_ids: np.ndarray, querie
     return vectors.mapInArrow(search, "query_id long, vec_id long, score long")
 
 
+def _kth_scores(found: DataFrame, query_ids: np.ndarray, k: int) -> np.ndarray:
+    """Each query's k-th highest score in (query_id, vec_id, score); minus infinity if it has fewer."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    kth = found.select("query_id", "score", place.alias("place")).filter(F.col("place") == k).toPandas()
+    return kth.set_index("query_id")["score"].reindex(query_ids).fillna(-np.inf).to_numpy(np.float64)
+
+
 def highest_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best other vectors for each query.
 
@@ -115,15 +129,21 @@ def highest_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> D
     spark, folder = vectors.sparkSession, scratch_path(vectors.sparkSession, "nearest")
     asked = vectors.filter(F.col("vec_id") % every == 0).dropDuplicates(["vec_id"])
     result = "query_id long, vec_id long, score long"
-    spark.createDataFrame([], result).write.parquet(folder)
+    spark.createDataFrame([], result).write.parquet(f"{folder}/step=0")
+    first, step = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(FIRST)) == 0, 0
     for length, count in asked.groupBy(F.size("vector")).count().collect():
         same, blocks = F.size("vector") == length, -(-count // QUERY_BLOCK)
         for block in range(blocks):
             part = asked.filter(same & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).toArrow().combine_chunks()
             if len(part) and length:
                 queries = _matrix(part.column("vector").combine_chunks(), length).astype(np.float64)
-                found = _search_block(vectors.filter(same), length, part.column("vec_id").to_numpy(), queries, k)
-                found.write.mode("append").parquet(folder)
+                query_ids = part.column("vec_id").to_numpy()
+                least = np.full(len(part), -np.inf)
+                for some in (first, ~first):
+                    step += 1
+                    _search_block(vectors.filter(same & some), length, query_ids, queries, least, k).write.parquet(f"{folder}/step={step}")
+                    if some is first:
+                        least = _kth_scores(spark.read.schema(result).parquet(f"{folder}/step={step}"), query_ids, k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (spark.read.schema(result).parquet(folder).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

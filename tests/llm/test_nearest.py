@@ -1,6 +1,6 @@
 import numpy as np
 
-from eventlens.llm.nearest import highest_inner_products, whole_vectors
+from eventlens.llm.nearest import _search_block, highest_inner_products, whole_vectors
 
 
 def brute(vectors, every, k):
@@ -19,6 +19,18 @@ def test_equals_brute_force_with_ties(spark):
     assert set(map(tuple, highest_inner_products(table, 50, 5).collect())) == brute(vectors, 50, 5)
 
 
+def test_tasks_return_little_beyond_the_first_scores(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-9, 10, (400, 4)).astype(np.float64)
+    ids, queries = np.arange(400), vectors[:3]
+    scores = queries @ vectors.T
+    scores[np.arange(3), np.arange(3)] = -np.inf
+    least = np.sort(scores, axis=1)[:, -2]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.astype(int).tolist())], "vec_id long, vector array<long>").repartition(8)
+    found = set(map(tuple, _search_block(table, 4, ids[:3], queries, least, 5).collect()))
+    assert found == {(q, i, int(scores[q, i])) for q in range(3) for i in range(400) if scores[q, i] >= least[q]}
+
+
 def test_fewer_candidates_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1]), (1, [5]), (50, [2, 2])], "vec_id long, vector array<long>")
     assert set(map(tuple, highest_inner_products(table).collect())) == {(0, 1, 1, 5)}
