@@ -13,17 +13,23 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.words import FOLD, slices, words
+from eventlens.llm.words import FOLD, Words, slices, words
+from eventlens.operators.joins import broadcast_if_small
+from eventlens.session import scratch_path
 
 WINDOW = 13
-# Benchmark words held in one automaton; a larger benchmark is walked in several.
+# A word, upper-case letters included.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Benchmark words held in one automaton; for a larger benchmark documents are read once for each part.
 AUTOMATON_WORDS = 1_000_000
 _TABLE_BITS = 20
 
@@ -114,57 +120,115 @@ class SuffixAutomaton:
 
 
 class Benchmark:
-    """A benchmark shipped to the executors in parts of bounded size."""
+    """Benchmark items, dealt into ``parts`` of about ``automaton_words`` words each.
+
+    The driver and each executor hold one part at a time. Items without an id count as "".
+    """
 
     def __init__(self, items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW,
                  automaton_words: int = AUTOMATON_WORDS):
-        context = items.sparkSession.sparkContext
-        self.name, self.window, self.parts = uuid.uuid4().hex, window, []
-        part, held = [], 0
-        for name, item in items.select(F.col(item_id).cast("string"), text).toLocalIterator():
-            folded = FOLD[np.frombuffer((item or "").encode(), np.uint8)].tobytes().split()
-            if part and held + len(folded) > automaton_words:
-                self.parts.append(context.broadcast(part))
-                part, held = [], 0
-            part.append((name or "", folded))
-            held += len(folded)
-        self.parts.append(context.broadcast(part))
-
-    def automata(self) -> Iterator[SuffixAutomaton]:
-        """The parts' automata, one in memory at a time; the latest is kept for the next batch."""
-        for number, part in enumerate(self.parts):
-            key = (self.name, number)
-            if _built.get("key") != key:
-                _built.clear()
-                _built.update(key=key, automaton=SuffixAutomaton(part.value, self.window))
-            yield _built["automaton"]
-
-
-_built: dict = {}
-
-
-def _hits(found, n: int, benchmark: Benchmark) -> tuple[np.ndarray, dict[int, set[str]]]:
+        self.items, self.window = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(text).alias("text")), window
+        total = self.items.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
+        self.parts = max(1, -(-total // automaton_words))
+
+    def part(self, number: int) -> BenchmarkPart:
+        own = self.items.filter(F.pmod(F.xxhash64("name", "text"), F.lit(self.parts)) == number)
+        folded = [(name, FOLD[np.frombuffer((item or "").encode(), np.uint8)].tobytes().split()) for name, item in own.toLocalIterator()]
+        return BenchmarkPart(uuid.uuid4().hex, self.window, own.sparkSession.sparkContext.broadcast(folded))
+
+
+@dataclass(frozen=True)
+class BenchmarkPart:
+    """Items as tasks get them; each Python process builds their automaton once."""
+
+    name: str
+    window: int
+    items: Broadcast
+
+    def automaton(self) -> SuffixAutomaton:
+        if self.name not in _built:
+            _built.clear()
+            _built[self.name] = SuffixAutomaton(self.items.value, self.window)
+        return _built[self.name]
+
+
+_built: dict[str, SuffixAutomaton] = {}
+
+
+def _hits(found: Words, n: int, automaton: SuffixAutomaton) -> tuple[np.ndarray, dict[int, set[str]]]:
     """Which words of a batch are hit, and the items found in each of its ``n`` texts."""
     hit, items = np.zeros(len(found.hash) + 1, np.int32), {}
-    for automaton in benchmark.automata():
-        known = automaton.known[found.hash >> np.uint64(64 - _TABLE_BITS)]
-        fresh, last = known.copy(), known.copy()
-        fresh[1:] &= ~known[:-1]
-        last[:-1] &= ~known[1:]
-        edge = found.first[(found.first > 0) & (found.first < len(known))]
-        fresh[edge], last[edge - 1] = known[edge], known[edge - 1]
-        start, end = np.flatnonzero(fresh), np.flatnonzero(last) + 1
-        long = end - start >= automaton.least
-        start, end = start[long], end[long]
-        owner = np.searchsorted(found.first, start, "right") - 1
-        for a, b, text in zip(start.tolist(), end.tolist(), owner.tolist()):
-            for first, stop, names in automaton.walk([found.word(k) for k in range(a, b)]):
-                hit[a + first] += 1
-                hit[a + stop] -= 1
-                items.setdefault(text, set()).update(names)
+    known = automaton.known[found.hash >> np.uint64(64 - _TABLE_BITS)]
+    start, end = _stretches(known, found.first)
+    long = end - start >= automaton.least
+    start, end = start[long], end[long]
+    owner = np.searchsorted(found.first, start, "right") - 1
+    for a, b, text in zip(start.tolist(), end.tolist(), owner.tolist()):
+        for first, stop, names in automaton.walk([found.word(k) for k in range(a, b)]):
+            hit[a + first] += 1
+            hit[a + stop] -= 1
+            items.setdefault(text, set()).update(names)
     return np.cumsum(hit[:-1]) > 0, items
 
 
+def _stretches(marked: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of marked words start and end; none goes on into the next text."""
+    fresh, last = marked.copy(), marked.copy()
+    fresh[1:] &= ~marked[:-1]
+    last[:-1] &= ~marked[1:]
+    edge = first[(first > 0) & (first < len(marked))]
+    fresh[edge], last[edge - 1] = marked[edge], marked[edge - 1]
+    return np.flatnonzero(fresh), np.flatnonzero(last) + 1
+
+
+def _hit_texts(documents: DataFrame, part: BenchmarkPart) -> DataFrame:
+    """(digest, spans, names) of each text that ``part`` hits: its hit words, as starts and ends by turns, and the items."""
+
+    def scan(batches):
+        for batch in slices(batches, "text"):
+            found = words(batch.column("text"))
+            hit, items = _hits(found, len(batch), part.automaton())
+            which = sorted(items)
+            spans = [np.stack(_stretches(hit[found.text(i)], np.zeros(1, int)), axis=1).ravel() for i in which]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([hashlib.md5(batch.column("text")[i].as_py().encode()).hexdigest() for i in which], pa.string()),
+                 pa.array(spans, pa.list_(pa.int64())), pa.array([sorted(items[i]) for i in which], pa.list_(pa.string()))],
+                names=["digest", "spans", "names"])
+
+    return documents.select("text").mapInArrow(scan, "digest string, spans array<long>, names array<string>")
+
+
+def _with_hits(documents: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, Callable]:
+    """``documents``, and how tasks learn the hits of a batch of them.
+
+    With one part, its automaton finds them on the way. With several, all documents are searched
+    for one part after the other, and what was found for a text comes with it in two more columns.
+    """
+    if benchmark.parts == 1:
+        part = benchmark.part(0)
+        return documents, lambda batch, found: _hits(found, len(batch), part.automaton())
+    folder = scratch_path(documents.sparkSession, "benchmark-hits")
+    for number in range(benchmark.parts):
+        part = benchmark.part(number)
+        _hit_texts(documents, part).write.parquet(f"{folder}/part={number}")
+        part.items.destroy()
+    # Copies of a text have the same hits, so each part adds one value.
+    hits = documents.sparkSession.read.parquet(folder).groupBy(F.col("digest").alias("__digest")).agg(
+        F.flatten(F.collect_set("spans")).alias("__spans"), F.array_distinct(F.flatten(F.collect_set("names"))).alias("__names"))
+    joined = documents.join(broadcast_if_small(hits), F.md5("text") == F.col("__digest"), "left").drop("__digest")
+
+    def given(batch: pa.RecordBatch, found: Words) -> tuple[np.ndarray, dict[int, set[str]]]:
+        hit, items = np.zeros(len(found.hash), bool), {}
+        for i, (spans, names) in enumerate(zip(batch.column("__spans").to_pylist(), batch.column("__names").to_pylist())):
+            if names:
+                items[i] = set(names)
+                for a, b in zip(spans[::2], spans[1::2]):
+                    hit[found.first[i] + a:found.first[i] + b] = True
+        return hit, items
+
+    return joined, given
+
+
 def _digest(names: set[str]) -> str:
     return hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
 
@@ -182,10 +246,12 @@ def contamination(documents: DataFrame, benchmark: Benchmark, coverage: float =
     table or benchmark gives no hits. Other columns of ``documents`` are not read.
     """
 
+    documents, hits = _with_hits(documents.select(F.col("doc_id").cast("long"), "text"), benchmark)
+
     def scan(batches):
         for batch in slices(batches, "text"):
             found = words(batch.column("text"))
-            hit, items = _hits(found, len(batch), benchmark)
+            hit, items = hits(batch, found)
             counts = np.diff(np.concatenate([[0], np.cumsum(hit)])[found.first])
             n = np.diff(found.first)
             yield pa.RecordBatch.from_arrays([
@@ -195,7 +261,7 @@ def contamination(documents: DataFrame, benchmark: Benchmark, coverage: float =
                 pa.array([_is_contaminated(h, w, coverage) for h, w in zip(counts.tolist(), n.tolist())], pa.bool_()),
             ], names=["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return documents.mapInArrow(
         scan, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
@@ -207,11 +273,13 @@ def decontaminate(documents: DataFrame, benchmark: Benchmark, coverage: float =
     Texts without hits, null and empty ones included, stay as they are.
     """
     columns, schema = documents.columns, documents.schema
+    documents, hits = _with_hits(documents, benchmark)
 
     def cut(batches):
         for batch in slices(batches, "text"):
             found = words(batch.column("text"))
-            hit, items = _hits(found, len(batch), benchmark)
+            hit, items = hits(batch, found)
+            batch = batch.select(columns)
             if not items:
                 yield batch
                 continue

@@ -40,10 +40,11 @@ def tables(spark):
 
 def test_contamination_with_odd_rows(spark):
     docs, items = tables(spark)
-    for words in (10 ** 6, 1):  # one automaton, and one for each item
+    for words in (10 ** 6, 8):  # one automaton, and several
         rows = sorted(map(tuple, contamination(docs, Benchmark(items, automaton_words=words)).drop("items_sha256").collect()))
         assert rows == [(1, 15, 13, 2, True), (2, 415, 13, 2, False), (3, 0, 0, 0, False), (4, 0, 0, 0, False),
                         (5, 2, 2, 1, True), (5, 2, 2, 1, True), (6, 12, 0, 0, False)]
+    assert Benchmark(items).parts == 1 and Benchmark(items, automaton_words=8).parts == 6
     found = {r.doc_id: r.items_sha256 for r in contamination(docs, Benchmark(items)).collect()}
     assert found[3] == NOTHING and found[1] == found[2] != NOTHING
     assert contamination(docs.limit(0), Benchmark(items)).count() == 0
@@ -52,9 +53,10 @@ def test_contamination_with_odd_rows(spark):
 
 def test_passages_are_cut_out(spark):
     docs, items = tables(spark)
-    left = decontaminate(docs, Benchmark(items))
-    assert left.columns == docs.columns
-    rows = {r.doc_id: r for r in left.collect()}
-    assert sorted(rows) == [2, 3, 4, 6]
-    assert rows[2].text.startswith("é f0 f1") and rows[2].text.endswith("f399 . tail")
-    assert rows[2].n_chars == len(rows[2].text) and rows[3].text is None
+    for words in (10 ** 6, 8):
+        left = decontaminate(docs, Benchmark(items, automaton_words=words))
+        assert left.columns == docs.columns
+        rows = {r.doc_id: r for r in left.collect()}
+        assert sorted(rows) == [2, 3, 4, 6]
+        assert rows[2].text.startswith("é f0 f1") and rows[2].text.endswith("f399 . tail")
+        assert rows[2].n_chars == len(rows[2].text) and rows[3].text is None
