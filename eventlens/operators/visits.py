@@ -6,11 +6,10 @@ behavior, ts)``. None of these results depends on the order of arrival but ``fir
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.best_matches import best_matches
 from eventlens.operators.scan import Agg, running
 from eventlens.session import checkpointed
 
@@ -69,20 +68,22 @@ def recommend_items(rows: DataFrame, n: int = 5, factors: int = 8, rounds: int =
     # The logarithm keeps a crawler's thousands of views from outweighing everybody else's.
     interest = rows.select("user_id", "item_id", weight.alias("w")).filter("w is not null").groupBy("user_id", "item_id").agg(
         F.log1p(F.sum("w")).cast("float").alias("interest"), (F.max("w") == INTEREST["buy"]).alias("bought"))
+    interest = checkpointed(interest)
     # The factorisation needs 32-bit ids, so users and items are numbered.
-    numbers = {key: checkpointed(running(interest.select(key).distinct(), [], [key], [Agg("n", "count")]).select(
+    numbers = {key: checkpointed(running(checkpointed(interest.select(key).distinct()), [], [key], [Agg("n", "count")]).select(
         key, F.col("n").cast("int").alias(f"{key}_n"))) for key in ("user_id", "item_id")}
     numbered = checkpointed(interest.join(numbers["user_id"], "user_id").join(numbers["item_id"], "item_id"))
     if numbered.isEmpty():
         return rows.sparkSession.createDataFrame([], "user_id long, rank int, item_id long, score double")
-    model = ALS(rank=factors, maxIter=rounds, implicitPrefs=True, seed=7, userCol="user_id_n", itemCol="item_id_n", ratingCol="interest").fit(numbered)
-    # Bought items can fill the top of a user's list, so it is longer than n by more than their
-    # number; doubling the length from one group of users to the next keeps the groups few.
-    users = checkpointed(numbered.groupBy("user_id_n").agg(F.count_if("bought").alias("items")).select(
-        "user_id_n", F.greatest(F.lit(2 * n), F.expr("shiftleft(1, length(bin(items)))")).alias("more")))
-    lists = [model.recommendForUserSubset(users.filter(F.col("more") == r.more), n + r.more) for r in users.select("more").distinct().collect()]
-    found = functools.reduce(DataFrame.union, lists).select("user_id_n", F.inline("recommendations")).withColumnRenamed("rating", "score")
-    fresh = found.join(numbered.filter("bought").select("user_id_n", "item_id_n"), ["user_id_n", "item_id_n"], "left_anti")
+    blocks = max(10, rows.sparkSession.sparkContext.defaultParallelism)
+    model = ALS(rank=factors, maxIter=rounds, implicitPrefs=True, seed=7, userCol="user_id_n", itemCol="item_id_n", ratingCol="interest",
+                numUserBlocks=blocks, numItemBlocks=blocks).fit(numbered)
+    features = F.col("features").cast("array<double>")
+    bought = numbered.groupBy(F.col("user_id_n").alias("id")).agg(F.collect_list(F.when(F.col("bought"), F.col("item_id_n").cast("long"))).alias("taken"))
+    tastes = model.userFactors.join(bought, "id").select(F.col("id").cast("long").alias("user"), features.alias("taste"), "taken")
+    traits = checkpointed(model.itemFactors.select(F.col("id").cast("long").alias("item"), features.alias("trait")))
+    found = best_matches(tastes, traits, n).select(
+        F.col("user").cast("int").alias("user_id_n"), F.col("item").cast("int").alias("item_id_n"), F.col("score").cast("float"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return (fresh.join(numbers["user_id"], "user_id_n").join(numbers["item_id"], "item_id_n").withColumn("rank", F.row_number().over(best))
+    return (found.join(numbers["user_id"], "user_id_n").join(numbers["item_id"], "item_id_n").withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= n).select("user_id", "rank", "item_id", F.col("score").cast("double")))
