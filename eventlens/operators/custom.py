@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ from eventlens.operators.clickstream import pane_start, pane_window_ends
 # Rows in a batch handed back to Spark; accumulators that a task keeps before passing them on.
 BATCH_ROWS = 10_000
 TASK_ACCUMULATORS = 100_000
+# A key's windows go to one task for so many window sizes at a time.
+STRETCH_WINDOWS = 16
 
 
 def _map_rows(df: DataFrame, fn: Callable[[Iterator[dict]], Iterable[dict]], schema: T.StructType) -> DataFrame:
@@ -90,19 +92,18 @@ def folded(df: DataFrame, group: list[str], create: Callable[[], object], add: C
     return _map_rows(df, fold, T.StructType([*(df.schema[c] for c in group), T.StructField("_acc", T.BinaryType())]))
 
 
-def merged(partial: DataFrame, group: list[str], merge: Callable[[object, object], object],
-           result: Callable[[object], object] | None = None, result_type: T.DataType | None = None) -> DataFrame:
-    """One row per group of ``(*group, _acc)``: its accumulators merged, or with ``result`` its ``value``."""
-    out = T.StructField("value", result_type) if result else T.StructField("_acc", T.BinaryType())
+def merged(partial: DataFrame, group: list[str], merge: Callable[[object, object], object]) -> DataFrame:
+    """One row per group of ``(*group, _acc)``: its accumulators merged."""
 
     def combine(rows):
         for key, parts in groupby(rows, lambda row: tuple(row[c] for c in group)):
             found = pickle.loads(next(parts)["_acc"])
             for part in parts:
                 found = merge(found, pickle.loads(part["_acc"]))
-            yield {**dict(zip(group, key)), out.name: result(found) if result else pickle.dumps(found)}
+            yield {**dict(zip(group, key)), "_acc": pickle.dumps(found)}
 
-    return _map_rows(_together(partial.select(*group, "_acc"), group, []), combine, T.StructType([*(partial.schema[c] for c in group), out]))
+    return _map_rows(_together(partial.select(*group, "_acc"), group, []), combine,
+                     T.StructType([*(partial.schema[c] for c in group), T.StructField("_acc", T.BinaryType())]))
 
 
 def window_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide: int,
@@ -125,11 +126,46 @@ def windows_of_panes(panes: DataFrame, keys: list[str], size: int, slide: int, m
     """``(*keys, window_end, value)`` from accumulators ``(*keys, pane, _acc)``.
 
     The column ``missed`` counts the first windows of a pane that its rows came too late for.
-    ``wanted`` picks windows by their end.
+    ``wanted`` picks windows by their end. Successive windows of a key over the same panes have
+    one value, which is computed once.
     """
     ends = pane_window_ends(F.col("pane"), size, slide, F.col(missed) if missed else None)
-    windows = panes.select(*keys, "_acc", F.explode(ends).alias("window_end"))
-    return merged(windows.filter(wanted("window_end")) if wanted else windows, [*keys, "window_end"], merge, result, result_type)
+    stretch = size * STRETCH_WINDOWS
+    spans = panes.select(*keys, "_acc", ends.alias("_ends")).filter("size(_ends) > 0").select(
+        *keys, "_acc", F.element_at("_ends", 1).alias("_from"), F.element_at("_ends", -1).alias("_to"))
+    start = lambda end: F.col(end) - F.pmod(F.col(end), F.lit(stretch).cast("bigint"))
+    spans = spans.withColumn("_stretch", F.explode(F.sequence(start("_from"), start("_to"), F.lit(stretch).cast("bigint"))))
+    spans = spans.withColumn("_from", F.greatest("_from", "_stretch")).withColumn("_to", F.least("_to", F.col("_stretch") + (stretch - slide)))
+    group = [*keys, "_stretch"]
+
+    def value(held):
+        found = pickle.loads(held[0][2])
+        for _, _, part in held[1:]:
+            found = merge(found, pickle.loads(part))
+        return result(found)
+
+    def sweep(rows):
+        for key, own in groupby(rows, lambda row: tuple(row[c] for c in group)):
+            held, end = [], None  # panes of the window that ends at ``end``
+            for row in chain(own, [None]):
+                while held and (row is None or end < row["_from"]):
+                    last = min(to for _, to, _ in held)
+                    if row is not None:
+                        last = min(last, row["_from"] - slide)
+                    yield {**dict(zip(keys, key)), "_first": end, "_last": last, "value": value(held)}
+                    end = last + slide
+                    held = [part for part in held if part[1] >= end]
+                if row is not None:
+                    end, span = row["_from"], (row["_from"], row["_to"])
+                    if held and held[-1][:2] == span:
+                        held[-1] = (*span, pickle.dumps(merge(pickle.loads(held[-1][2]), pickle.loads(row["_acc"]))))
+                    else:
+                        held.append((*span, row["_acc"]))
+
+    runs = _map_rows(_together(spans, group, ["_from", "_to"]), sweep, T.StructType(
+        [*(panes.schema[c] for c in keys), T.StructField("_first", T.LongType()), T.StructField("_last", T.LongType()), T.StructField("value", result_type)]))
+    windows = runs.select(*keys, F.explode(F.sequence("_first", "_last", F.lit(slide).cast("bigint"))).alias("window_end"), "value")
+    return windows.filter(wanted("window_end")) if wanted else windows
 
 
 def window_process(df: DataFrame, keys: list[str], ts: str, size: int, slide: int,

@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import types as T
+
 from eventlens.operators import custom
 from eventlens.plans import clickstream_jobs, custom_jobs, feed_jobs, sensor_jobs
 
@@ -33,3 +35,19 @@ def test_reduce_keeps_null_and_nan_apart(spark):
     found = custom.keyed_reduce(rows, ["k"], ["o"], lambda acc, row: row, rows.schema)
     values = {(r.k, r.o): r.v for r in found.collect()}
     assert math.isnan(values["a", 1]) and values["a", 2] is None and values["a", 3] == 2.0 and values["b", 1] is None
+
+
+def test_windows_over_the_same_panes_are_computed_once(spark):
+    # Made-up events of two keys; windows of 60 in steps of 10.
+    times = [("a", 5), ("a", 7), ("a", 38), ("a", 955), ("b", -3), (None, 3000)]
+    calls = spark.sparkContext.accumulator(0)
+
+    def result(held):
+        calls.add(1)
+        return sorted(held)
+
+    found = custom.window_aggregate(spark.createDataFrame(times, "k string, t long"), ["k"], "t", 60, 10, list,
+                                    lambda held, row: held + [row["t"]], lambda a, b: a.extend(b) or a, result, T.ArrayType(T.LongType())).collect()
+    expected = {(k, end): sorted(t for own, t in times if own == k and end - 60 <= t < end) for k in ("a", "b", None) for end in range(-60, 3100, 10)}
+    assert {(r.k, r.window_end): r.value for r in found} == {window: own for window, own in expected.items() if own}
+    assert len(found) == 27 and calls.value <= 8
