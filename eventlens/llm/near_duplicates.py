@@ -10,9 +10,9 @@ candidates.
 Equal word sequences are put together before that. Members of a sketch's group are first
 compared with two members, then with its centre, the one that most others agree with. Members
 that are still in different classes can only be similar if they differ from the centre in the
-same places, so they meet over the rarest of their differences. No candidates are left out, but
-work grows with the size of a group and not with its square. Candidates are verified by
-aligning the two shingle sequences.
+same places, so they meet over those of their differences that fewest others in the group have.
+No candidates are left out, but work grows with the size of a group and not with its square.
+Candidates are verified by aligning the two shingle sequences.
 """
 
 from __future__ import annotations
@@ -197,9 +197,7 @@ def _with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def differences(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """(centre, doc_id, similar, centre_size, size, changes, places) for each spoke (a, b).
 
-    ``changes`` counts the shingles that only one of the two documents has. ``places`` lists them in
-    an order that all spokes of a centre share: those the centre lacks first, as they are rare.
-    It stops where no similar document has to be found any more.
+    ``places`` lists the shingles that only one of the two documents has, and ``changes`` counts them.
     """
 
     def compare(batches):
@@ -209,12 +207,11 @@ def differences(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 similar, sizes, changes, places = [], [], [], []
                 for i in range(len(part)):
                     centre, own = labelled(one.hash[one.text(i)]), labelled(two.hash[two.text(i)])
-                    apart = np.concatenate([np.setdiff1d(own, centre), np.setdiff1d(centre, own)])
-                    most = max(len(own) * APART * (1 + 1 / SIMILARITY), len(apart) / 2 + APART * max(0, len(own) - len(centre)) / 2) + 2
+                    apart = np.setxor1d(own, centre, assume_unique=True)
                     similar.append(alignment_similarity(centre, own) > 0)
                     sizes.append((len(centre), len(own)))
                     changes.append(len(apart))
-                    places.append(apart[:int(most)].view(np.int64))
+                    places.append(apart.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("a"), part.column("b"), pa.array(similar, pa.bool_()), *(pa.array([s[k] for s in sizes], pa.int32()) for k in (0, 1)),
                      pa.array(changes, pa.int32()), pa.array(places, pa.list_(pa.int64()))],
@@ -224,18 +221,33 @@ def differences(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         compare, "centre long, doc_id long, similar boolean, centre_size int, size int, changes int, places array<long>")
 
 
+def rarest_first(compared: DataFrame) -> DataFrame:
+    """``compared`` with the ``places`` of each spoke sorted by how many spokes of its centre have them.
+
+    Documents that share a line or a change which the centre lacks have these places last, so they
+    don't all meet there.
+    """
+    # Of two texts under one doc_id each keeps its own places.
+    spoke = [*(name for name in compared.columns if name != "places"), "digest"]
+    each = compared.withColumn("digest", F.xxhash64("places")).select(*spoke, F.explode_outer("places").alias("place"))
+    shared = each.groupBy("centre", "place").agg(F.count(F.lit(1)).alias("having")).filter("having > 1")
+    rank = F.when(F.col("place").isNotNull(), F.struct(F.coalesce("having", F.lit(1)).alias("having"), "place"))
+    ordered = each.join(shared, ["centre", "place"], "left").groupBy(*spoke).agg(F.sort_array(F.collect_set(rank)).alias("ranked"))
+    return ordered.select(*spoke[:-1], F.col("ranked.place").alias("places"))
+
+
 def meeting_pairs(compared: DataFrame, roots: DataFrame, keyed: DataFrame) -> DataFrame:
     """Pairs (a < b) in different classes that can be similar, from ``differences`` around common centres.
 
     Let x and y differ from their centre in d and e shingles. They differ from each other in d + e
     less twice those in common, so similar documents must have ``least`` of them in common, and then
-    share one among the first d - least + 1 and e - least + 1. One of them, y, isn't in the
-    centre's class, so e is large, and half of x's differences are enough. Where e is small
-    although the order of shingles kept y apart, y meets all others (place 0).
+    share one among the first d - least + 1 and e - least + 1, in whatever order all spokes keep. One
+    of them, y, isn't in the centre's class, so e is large, and half of x's differences are enough.
+    Where e is small although the order of shingles kept y apart, y meets all others (place 0).
     """
     classes = roots.toDF("doc_id", "root")
     of_centre = roots.toDF("centre", "centre_root")
-    known = compared.join(classes, "doc_id", "left").join(of_centre, "centre", "left").join(keyed.select("doc_id", "bits"), "doc_id").select(
+    known = rarest_first(compared).join(classes, "doc_id", "left").join(of_centre, "centre", "left").join(keyed.select("doc_id", "bits"), "doc_id").select(
         "*", F.coalesce("root", "doc_id").alias("class_id"), (F.coalesce("root", "doc_id") != F.coalesce("centre_root", "centre")).alias("outside"))
     close = F.col("changes") <= APART * (F.col("size") + F.col("centre_size")) + 1e-6
     half = F.col("changes") - F.ceil((F.col("changes") + APART * (F.col("centre_size") - F.col("size"))) / 2 - 1e-6) + 1

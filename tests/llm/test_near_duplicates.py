@@ -103,6 +103,18 @@ def test_pairs_grow_with_the_group_and_not_its_square(spark, monkeypatch):
     assert len(counts) == 4 and counts[2] < 6 * counts[0] and counts[3] < 6 * max(counts[1], 100)
 
 
+def test_a_common_line_does_not_pair_documents(spark, monkeypatch):
+    # All share a passage, and all but one a line; the rest of each is its own. Every row comes twice.
+    rng, counts, checked = random.Random(8), [], nd.verified
+    monkeypatch.setattr(nd, "verified", lambda pairs, docs: counts.append(pairs.count()) or checked(pairs, docs))
+    passage, line = [f"p{i}" for i in range(600)], [f"c{i}" for i in range(30)]
+    texts = [passage] + [passage + line + [f"d{i}w{k}" for k in range(rng.randint(80, 350))] for i in range(120)]
+    texts += [texts[50] + ["more"], texts[100][:-1]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(_classes(texts)))
+    assert counts[1] < len(texts)
+
+
 def test_short_texts_with_a_word_more(spark):
     texts = [" ".join(f"t{n}x{i}w{k}" for k in range(size)) for n, size in enumerate((8, 9, 10, 44, 54)) for i in range(40)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(i + 1000, t + " more") for i, t in enumerate(texts)], "doc_id long, text string")
