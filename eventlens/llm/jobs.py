@@ -11,7 +11,7 @@ from eventlens.llm.decontamination import Benchmark, contamination
 from eventlens.llm.importance import resample
 from eventlens.llm.language import fit_languages, language_spans
 from eventlens.llm.licenses import license_scan
-from eventlens.llm.mixing import document_shares
+from eventlens.llm.mixing import write_mix
 from eventlens.llm.near_duplicates import near_duplicate_classes
 from eventlens.llm.nearest import highest_inner_products, whole_vectors
 from eventlens.llm.quality import fit_quality, quality_scores
@@ -69,8 +69,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a weighted mix of all sources takes from every document, and when."""
-    return document_shares(read_table(spark, folder, "documents"))
+    """Write a weighted mix of all sources and report how many words it holds of every document, and where."""
+    return write_mix(read_table(spark, folder, "documents"), scratch_path(spark, "source-mix"))
 
 
 def licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from eventlens.llm.mixing import document_shares, mix_sources, source_targets
+from eventlens.llm.mixing import document_shares, mix_sources, source_targets, write_mix
 
 
 def shared_out(sizes):
@@ -55,3 +56,22 @@ def test_mix_keeps_whole_documents(spark):
         assert r.text == texts[r.doc_id]
         seen[r.doc_id] = seen.get(r.doc_id, 0) + 1
     assert seen == {i: n for i, n in readings.items() if n}
+
+
+def test_written_mix_holds_what_is_reported(spark, tmp_path):
+    # Made-up texts; some ids are missing or given twice.
+    docs = corpus(spark).withColumn("text", F.regexp_replace("text", "w ", "w\t\n ")).withColumn("doc_id", F.expr("nullif(doc_id - doc_id % 2, 40)"))
+    report = write_mix(docs, f"{tmp_path}/mix").collect()
+    mix = spark.read.parquet(f"{tmp_path}/mix").select("position", "document.*")
+    assert mix.columns == ["position", *docs.columns]
+    taken, held, files = {}, {}, []
+    for r in report:
+        taken[r.doc_id] = taken.get(r.doc_id, 0) + r.taken
+        assert r.readings == len(r.positions) and r.taken <= r.size * r.readings
+    for r in mix.withColumn("file", F.input_file_name()).collect():
+        held[r.doc_id] = held.get(r.doc_id, 0) + len((r.text or "").split())
+        files.append((r.file.rsplit("/", 1)[1], r.position))
+    assert len(report) == 402 and taken == {i: held.get(i, 0) for i in taken} and sum(held.values()) > 0
+    assert [p for _, p in sorted(files, key=lambda f: f[0])] == sorted(p for _, p in files)
+    plan = document_shares(docs).select("doc_id", "size", "source_size", "target", "taken").collect()
+    assert sorted(map(str, plan)) == sorted(str(Row(**{k: r[k] for k in plan[0].asDict()})) for r in report)
