@@ -29,6 +29,13 @@ def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node of ``links`` is a root or hangs on one by its only link."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    between = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).filter("ups > 1 or (ups = 1 and least = 0)")
+    return between.count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a long, b long) but the roots themselves.
 
@@ -39,16 +46,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     # A step never has more links than nodes or links before it, so files stay this full or emptier.
-    count, state = links.count(), None
-    if not count:
-        return links.toDF("node", "root")
-    files = count // FILE_LINKS + 1
-    while True:
-        links = checkpointed(_towards_least(_towards_least(links, True), False).coalesce(files))
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+    files = links.count() // FILE_LINKS + 1
+    # Few links then need few tasks, and those of a single file no shuffle.
+    links = links.coalesce(files)
+    while not _settled(links):
+        links = checkpointed(_towards_least(_towards_least(links, True), False).coalesce(files)).coalesce(files)
+    return links.toDF("node", "root")
 
 
 def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,4 +64,5 @@ def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
         ends = ends.join(roots.toDF(end, f"{end}_root"), end, "left")
     higher = components(ends.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
     moved = roots.join(higher.toDF("root", "higher"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
-    return moved.union(higher)
+    # Few files, and a short plan for whoever reads the classes several times.
+    return checkpointed(moved.union(higher).coalesce((roots.count() + higher.count()) // FILE_LINKS + 1))

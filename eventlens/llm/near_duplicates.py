@@ -236,8 +236,17 @@ def rarest_first(compared: DataFrame) -> DataFrame:
     return ordered.select(*spoke[:-1], F.col("ranked.place").alias("places"))
 
 
-def meeting_pairs(compared: DataFrame, roots: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Pairs (a < b) in different classes that can be similar, from ``differences`` around common centres.
+def with_classes(compared: DataFrame, roots: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``differences`` with each document's ``bits`` and ``class_id``, and whether that is ``outside`` its centre's class."""
+    classes = roots.toDF("doc_id", "root")
+    of_centre = roots.toDF("centre", "centre_root")
+    return rarest_first(compared).join(classes, "doc_id", "left").join(of_centre, "centre", "left").join(keyed.select("doc_id", "bits"), "doc_id").select(
+        *compared.columns, "bits", F.coalesce("root", "doc_id").alias("class_id"),
+        (F.coalesce("root", "doc_id") != F.coalesce("centre_root", "centre")).alias("outside"))
+
+
+def meeting_pairs(known: DataFrame) -> DataFrame:
+    """Pairs (a < b) in different classes that can be similar, from ``with_classes`` around common centres.
 
     Let x and y differ from their centre in d and e shingles. They differ from each other in d + e
     less twice those in common, so similar documents must have ``least`` of them in common, and then
@@ -245,10 +254,6 @@ def meeting_pairs(compared: DataFrame, roots: DataFrame, keyed: DataFrame) -> Da
     of them, y, isn't in the centre's class, so e is large, and half of x's differences are enough.
     Where e is small although the order of shingles kept y apart, y meets all others (place 0).
     """
-    classes = roots.toDF("doc_id", "root")
-    of_centre = roots.toDF("centre", "centre_root")
-    known = rarest_first(compared).join(classes, "doc_id", "left").join(of_centre, "centre", "left").join(keyed.select("doc_id", "bits"), "doc_id").select(
-        "*", F.coalesce("root", "doc_id").alias("class_id"), (F.coalesce("root", "doc_id") != F.coalesce("centre_root", "centre")).alias("outside"))
     close = F.col("changes") <= APART * (F.col("size") + F.col("centre_size")) + 1e-6
     half = F.col("changes") - F.ceil((F.col("changes") + APART * (F.col("centre_size") - F.col("size"))) / 2 - 1e-6) + 1
     far = F.floor(F.col("size") * APART * (1 + 1 / SIMILARITY) + 1e-6) + 1
@@ -312,7 +317,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     differences(spokes(spark.read.parquet(f"{folder}/groups")), documents).write.parquet(f"{folder}/differences")
     compared = spark.read.parquet(f"{folder}/differences")
     roots = joined_components(roots, compared.filter("similar").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
-    meeting_pairs(compared, roots, distinct).write.parquet(f"{folder}/meetings")
+    # Both sides of the join below read this, so that neither it nor its plan is made twice.
+    with_classes(compared, roots, distinct).write.parquet(f"{folder}/known")
+    meeting_pairs(spark.read.parquet(f"{folder}/known")).write.parquet(f"{folder}/meetings")
     roots = joined_components(roots, verified(spark.read.parquet(f"{folder}/meetings"), documents))
     roots = roots.withColumnRenamed("node", "first")
     classes = firsts.join(roots, "first", "left").select("content", F.coalesce("root", "first").alias("class_id"))

@@ -73,7 +73,7 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
 
     ``prior`` is the share of good documents among ``unlabelled``.
     """
-    x = [np.hstack([part, np.ones((len(part), 1), np.float32)]).astype(np.float32) for part in (trusted, unlabelled)]
+    x = [np.hstack([part, np.ones((len(part), 1), np.float32)]).astype(np.float32, copy=False) for part in (trusted, unlabelled)]
     weights = np.zeros(x[0].shape[1], np.float32)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
@@ -113,6 +113,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, prior: float | None = N
     sample = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("trusted", "text")
               .mapInArrow(describe, "trusted boolean, x binary").collect())
     sides = [np.frombuffer(b"".join(r.x for r in sample if r.trusted == t), np.float32).reshape(-1, FEATURES) for t in (True, False)]
+    del sample
     if prior is None:
         prior = labels.agg(F.avg(F.expr("if(quality = 1, 1.0D, if(quality = 0, 0.0D, null))"))).first()[0]
     if prior is None or not len(sides[0]) or not len(sides[1]):

@@ -5,6 +5,7 @@ import numpy as np
 from eventlens.llm.components import components, joined_components
 from eventlens.llm import near_duplicates as nd
 from eventlens.llm.near_duplicates import alignment_similarity, drop_near_duplicates, labelled, near_duplicate_classes
+from eventlens.session import checkpointed
 
 
 def test_components(spark):
@@ -21,6 +22,14 @@ def test_components(spark):
     assert joined_components(components(first), more.limit(0)).count() == components(first).count()
 
 
+def test_components_take_no_step_once_all_nodes_hang_on_roots(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr("eventlens.llm.components.checkpointed", lambda df: tables.append(df) or checkpointed(df))
+    found = components(spark.createDataFrame([(1, 2), (3, 1), (5, 4), (4, 5)], "a long, b long"))
+    assert {r.node: r.root for r in found.collect()} == {2: 1, 3: 1, 5: 4}
+    assert len(tables) == 1
+
+
 def test_alignment_respects_order():
     a = labelled(np.arange(1, 105, dtype=np.uint64))
     assert alignment_similarity(a, a) == 1 and alignment_similarity(a, a[:60]) == 0
