running_unique_visitors_stream: find each batch's first visits once

Symptom: A batch's typed rows were read again for the clock, the watermark, the stored visitors and
twice for every pass of the running count. The visitors of closed hours were kept and read as well.
Evidence: Over 0.08 GB of lines the job read 70.3 million rows in 1504 CPU seconds a GB. The plans held
15 reused exchanges and 64 in all, most of them for the same first visits.
Fix: One pass now gives the arrivals that move the watermark and the batch's clock. First visits are
written once and read by the running count. Only visitors of hours still open are carried over.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2440 -> 1991 s, shuffle 5.55 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 15.19 -> 11.85 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 206 -> 201 MB; at 6 GB of input CPU 13550 -> 9734 s, shuffle 34.96 -> 23.41 GB, spill 0.00 -> 0.00 GB, read 91.90 -> 71.63 GB, longest task 22 -> 41 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 2406 -> 2023 s, shuffle 5.55 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 15.19 -> 11.85 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 206 -> 201 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.hashing import DEFAULT_BITMAP_BITS, bitmap_of, bitmap_offset, bitmap_piece
 from eventlens.functions.render import java_timestamp_text
 from eventlens.operators import watermark as wm
+from eventlens.operators.joins import broadcast_if_small
 from eventlens.operators.scan import Agg, running
 
 HOUR = 3600
@@ -51,6 +52,17 @@ def _position(arrival: str, seq: str) -> Column:
     return F.struct(F.col(arrival).alias("a"), F.col(seq).alias("s"))
 
 
+def watermark_moves(valid: DataFrame, slide: int) -> DataFrame:
+    """The arrivals that can close windows ending every ``slide`` seconds: ``(recv_ts, line_no, ts)``.
+
+    All rows with event times between two window ends close the same windows, so the first to arrive
+    stands for them. It gets their highest event time, so the feed's highest is in the result.
+    """
+    stretches = valid.groupBy(pane_start(F.unix_seconds("ts"), slide).alias("pane")).agg(
+        F.min(F.struct("recv_ts", "line_no")).alias("first"), F.max("ts").alias("ts"))
+    return broadcast_if_small(stretches.select("first.recv_ts", "first.line_no", "ts"))
+
+
 def with_missed_windows(
     rows: DataFrame,
     valid: DataFrame,
@@ -218,17 +230,22 @@ def running_unique_visitors(valid: DataFrame, bits: int = DEFAULT_BITMAP_BITS, s
     rows = admitted_hourly_pv(valid, size=size).select(
         "window_end", "recv_ts", "line_no", bitmap_offset(F.col("user_id"), bits).alias("offset")
     )
-    return running_distinct(rows, None, num_ranges).select("line_no", hour_text(F.col("window_end")).alias("window_end"), "uv_count")
+    counted = running_distinct(rows, first_visits(rows), num_ranges)
+    return counted.select("line_no", hour_text(F.col("window_end")).alias("window_end"), "uv_count")
 
 
-def running_distinct(rows: DataFrame, seen: DataFrame | None = None, num_ranges: int | None = None) -> DataFrame:
-    """``(line_no, window_end, uv_count)``: distinct offsets per window so far, without those
-    of ``seen (window_end, offset)``."""
+def first_visits(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """``(window_end, offset, recv_ts, line_no)``: the first arrival of each window's offsets, without
+    those of ``seen (window_end, offset)``."""
     firsts = rows.groupBy("window_end", "offset").agg(F.min(F.struct("recv_ts", "line_no")).alias("p"))
     if seen is not None:
         firsts = firsts.join(seen, ["window_end", "offset"], "left_anti")
-    markers = firsts.select("window_end", F.col("p.recv_ts").alias("recv_ts"), F.col("p.line_no").alias("line_no"),
-                            F.lit(0).alias("kind"), F.lit(1).alias("w"))
+    return firsts.select("window_end", "offset", "p.recv_ts", "p.line_no")
+
+
+def running_distinct(rows: DataFrame, firsts: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """``(line_no, window_end, uv_count)``: how many of a window's ``firsts`` had arrived by each row."""
+    markers = firsts.select("window_end", "recv_ts", "line_no", F.lit(0).alias("kind"), F.lit(1).alias("w"))
     views = rows.select("window_end", "recv_ts", "line_no", F.lit(1).alias("kind"), F.lit(0).alias("w"))
     scanned = running(markers.unionByName(views), ["window_end"], ["recv_ts", "line_no", "kind"],
                       [Agg("uv_count", "sum", "w")], num_ranges)

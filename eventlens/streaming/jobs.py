@@ -333,8 +333,8 @@ def bitmap_unique_visitors_stream(spark: SparkSession, source: str | Arrivals, o
 def running_unique_visitors_stream(spark: SparkSession, source: str | Arrivals, out: str, bits: int = DEFAULT_BITMAP_BITS) -> DataFrame:
     """For every admitted page view, its hour's distinct offsets so far.
 
-    The offsets of open hours are carried over. A batch counts the offsets that are new to
-    it in arrival order, on top of how many its hour had before.
+    The offsets of open hours are carried over. A batch finds the first visits that are new to it once,
+    and counts these in arrival order, on top of how many its hour had before.
     """
     tables, ckpt = _setup(spark, out)
     seen_schema = T.StructType([T.StructField("window_end", T.LongType()), T.StructField("offset", T.LongType())])
@@ -343,15 +343,19 @@ def running_unique_visitors_stream(spark: SparkSession, source: str | Arrivals,
         clock = tables.previous("clock", batch_id, CLOCK).first()
         low = clock and clock.m
         valid = _ingested(tables, batch_id, parse_user_behavior(batch), BEHAVIOR_COLUMNS)
-        rows = cs.admitted_hourly_pv(valid, watermark_rows=_with_carry_row(valid, low, "recv_ts", "line_no")).select(
+        moves = cs.watermark_moves(valid, cs.HOUR)
+        high = _later(low, moves, F.unix_seconds("ts"))
+        rows = cs.admitted_hourly_pv(valid, watermark_rows=_with_carry_row(moves, low, "recv_ts", "line_no")).select(
             "window_end", "recv_ts", "line_no", bitmap_offset(F.col("user_id"), bits).cast("bigint").alias("offset"))
         seen = tables.previous("seen", batch_id, seen_schema).filter(closing("window_end", low, None))
         known = seen.groupBy("window_end").agg(F.count(F.lit(1)).alias("known"))
-        counted = cs.running_distinct(rows, seen).join(known, "window_end", "left")
+        firsts = tables.snapshot("firsts", batch_id, cs.first_visits(rows, seen))
+        counted = cs.running_distinct(rows, firsts).join(known, "window_end", "left")
         tables.write("rows", batch_id, counted.select("line_no", cs.hour_text(F.col("window_end")).alias("window_end"),
                                                       (F.col("uv_count") + F.coalesce("known", F.lit(0))).alias("uv_count")))
-        tables.snapshot("seen", batch_id, seen.unionByName(rows.select("window_end", "offset")).distinct())
-        tables.snapshot("clock", batch_id, spark.createDataFrame([(_later(low, valid, F.unix_seconds("ts")),)], CLOCK))
+        # Hours that closed with this batch get no more visits.
+        tables.snapshot("seen", batch_id, seen.unionByName(firsts.select("window_end", "offset")).filter(closing("window_end", high, None)))
+        tables.snapshot("clock", batch_id, spark.createDataFrame([(high,)], CLOCK))
 
     run_batches(file_stream(spark, source, LINE_SCHEMA), process, ckpt)
     return tables.read("rows").drop("batch_id")

@@ -68,6 +68,35 @@ def test_running_counts_span_batches_and_restarts(spark, tmp_path):
     for number in range(3):
         found = jobs.running_unique_visitors_stream(spark, _source(spark, tmp_path, [number]), out)
     assert [(r.line_no, r.uv_count) for r in found.orderBy("line_no").collect()] == [(0, 1), (1, 2), (2, 3), (3, 1), (5, 2), (6, 1)]
+    # A batch keeps its own first visits, and beside them the visitors of hours that are still open.
+    kept = [[spark.read.parquet(f"{out}/tables/{name}/batch_id={n}").count() for n in range(3)] for name in ("firsts", "seen")]
+    assert kept == [[3, 2, 1], [3, 2, 1]]
+
+
+def test_running_counts_equal_the_table_job_on_odd_rows(spark, tmp_path):
+    # Made-up lines: late, repeated and malformed ones, without an arrival time, and a batch without any valid line.
+    rows = [(0, 1, "1,7,1,pv,100"), (1, 2, "2,7,1,buy,3700"), (2, 2, "3,7,1,pv,200"), (3, 3, "1,7,1,pv,3800"), (3, 3, "1,7,1,pv,3800"), (None, 3, "4,7,1,pv,3900"),
+            (4, 4, "broken"), (5, 5, ""), (6, 6, "1,7,1,pv,3950"), (7, 7, "5,7,1,pv,7199"), (8, 8, "6,7,1,pv,-50"), (8, 8, "6,7,1,pv,7100")]
+    lines = spark.createDataFrame(rows, "second long, line_no long, line string").select("line_no", F.timestamp_seconds("second").alias("recv_ts"), "line")
+    os.makedirs(f"{tmp_path}/source")
+    for number, own in enumerate(("line_no <= 3", "line_no in (4, 5)", "line_no >= 6")):
+        lines.filter(own).coalesce(1).write.parquet(f"{tmp_path}/made{number}")
+        name = next(n for n in os.listdir(f"{tmp_path}/made{number}") if n.endswith(".parquet"))
+        shutil.copy(f"{tmp_path}/made{number}/{name}", f"{tmp_path}/source/{number}.parquet")
+        found = jobs.running_unique_visitors_stream(spark, f"{tmp_path}/source", f"{tmp_path}/out")
+    valid = valid_rows(parse_user_behavior(lines), BEHAVIOR_COLUMNS)
+    assert _bag(found) == _bag(cs.running_unique_visitors(valid)) and found.count() == 6
+
+
+def test_few_arrivals_move_the_watermark(spark):
+    # Made-up arrivals: (order of arrival, event time); the views at 290 and 299 close the same windows.
+    rows = [(3, 290), (1, 299), (2, 10), (4, 300), (5, -1), (5, -1), (None, 900), (6, 1000)]
+    valid = spark.createDataFrame([(i, a, t) for i, (a, t) in enumerate(rows)], "line_no long, a long, t long").select(
+        "line_no", F.timestamp_seconds("a").alias("recv_ts"), F.timestamp_seconds("t").alias("ts"))
+    moves = cs.watermark_moves(valid, 300)
+    assert moves.count() == 4 and moves.agg(F.max(F.unix_seconds("ts"))).first()[0] == 1000
+    assert _bag(cs.with_missed_windows(valid, moves, 600, 300)) == _bag(cs.with_missed_windows(valid, valid, 600, 300))
+    assert cs.watermark_moves(valid.filter("false"), 300).count() == 0
 
 
 def test_unreadable_state_fails_the_batch(spark, tmp_path):
