@@ -53,6 +53,15 @@ def test_rankings_come_once_and_survive_a_restart(spark, tmp_path):
     assert spark.read.parquet(f"{out}/tables/state/batch_id=2").filter("until <= 1709510400").count() == 0
 
 
+@pytest.mark.parametrize("stream, module, name", [
+    (jobs.hot_items_stream, cs, "window_item_counts")])
+def test_closed_windows_are_not_computed_again(spark, tmp_path, monkeypatch, stream, module, name):
+    given, compute = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda panes, *rest: given.append(panes.agg(F.min("until")).first()[0]) or compute(panes, *rest))
+    stream(spark, _source(spark, tmp_path, [0, 1, 2]), f"{tmp_path}/out")
+    assert len(given) == 4 and given[-1] > 1709510400 + 200 * 60  # at the end, panes of windows open at 03:20
+
+
 def test_open_hours_keep_a_bitmap(spark, tmp_path):
     out = f"{tmp_path}/out"
     for number in range(3):
@@ -73,7 +82,9 @@ def test_running_counts_span_batches_and_restarts(spark, tmp_path):
     assert kept == [[3, 2, 1], [3, 2, 1]]
 
 
-def test_running_counts_equal_the_table_job_on_odd_rows(spark, tmp_path):
+@pytest.mark.parametrize("stream, table, count", [
+    (jobs.running_unique_visitors_stream, cs.running_unique_visitors, 6), (jobs.hot_items_stream, cs.hot_items, 22)])
+def test_streams_equal_the_table_jobs_on_odd_rows(spark, tmp_path, stream, table, count):
     # Made-up lines: late, repeated and malformed ones, without an arrival time, and a batch without any valid line.
     rows = [(0, 1, "1,7,1,pv,100"), (1, 2, "2,7,1,buy,3700"), (2, 2, "3,7,1,pv,200"), (3, 3, "1,7,1,pv,3800"), (3, 3, "1,7,1,pv,3800"), (None, 3, "4,7,1,pv,3900"),
             (4, 4, "broken"), (5, 5, ""), (6, 6, "1,7,1,pv,3950"), (7, 7, "5,7,1,pv,7199"), (8, 8, "6,7,1,pv,-50"), (8, 8, "6,7,1,pv,7100")]
@@ -83,9 +94,9 @@ def test_running_counts_equal_the_table_job_on_odd_rows(spark, tmp_path):
         lines.filter(own).coalesce(1).write.parquet(f"{tmp_path}/made{number}")
         name = next(n for n in os.listdir(f"{tmp_path}/made{number}") if n.endswith(".parquet"))
         shutil.copy(f"{tmp_path}/made{number}/{name}", f"{tmp_path}/source/{number}.parquet")
-        found = jobs.running_unique_visitors_stream(spark, f"{tmp_path}/source", f"{tmp_path}/out")
+        found = stream(spark, f"{tmp_path}/source", f"{tmp_path}/out")
     valid = valid_rows(parse_user_behavior(lines), BEHAVIOR_COLUMNS)
-    assert _bag(found) == _bag(cs.running_unique_visitors(valid)) and found.count() == 6
+    assert _bag(found) == _bag(table(valid)) and found.count() == count
 
 
 def test_few_arrivals_move_the_watermark(spark):
