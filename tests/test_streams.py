@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import clickstream as cs
+from eventlens.operators import custom
 from eventlens.sources.ingest import BEHAVIOR_COLUMNS, parse_user_behavior, valid_rows
 from eventlens.streaming import jobs
 from eventlens.streaming.runner import CLOCK, BatchTables
@@ -54,7 +55,7 @@ def test_rankings_come_once_and_survive_a_restart(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stream, module, name", [
-    (jobs.hot_items_stream, cs, "window_item_counts")])
+    (jobs.window_aggregate_stream, custom, "windows_of_panes"), (jobs.hot_items_stream, cs, "window_item_counts")])
 def test_closed_windows_are_not_computed_again(spark, tmp_path, monkeypatch, stream, module, name):
     given, compute = [], getattr(module, name)
     monkeypatch.setattr(module, name, lambda panes, *rest: given.append(panes.agg(F.min("until")).first()[0]) or compute(panes, *rest))
